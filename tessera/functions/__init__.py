@@ -10,7 +10,7 @@ from tessera.functions.arrays import array_item, array_length, is_non_empty_arra
 from tessera.functions.emails import email_domain, hash_md5, hash_sha256, is_hex_digest, mask_email
 from tessera.functions.numbers import bucketize, cents, round_ratio
 from tessera.functions.text import is_blank, string_length
-from tessera.functions.time import age_years, days_between, parse_date, parse_timestamp
+from tessera.functions.time import age_years, days_between, parse_date, parse_timestamp, timestamp_literal
 
 __all__ = [
     "age_years",
@@ -31,4 +31,5 @@ __all__ = [
     "round_ratio",
     "string_length",
     "struct_fields",
+    "timestamp_literal",
 ]

@@ -29,6 +29,17 @@ def days_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     return F.datediff(F.to_date(as_col(end)), F.to_date(as_col(start)))
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A fixed instant as a timestamp literal; a naive ``value`` is taken as UTC.
+
+    Built from text with an explicit offset, so neither the Python process's
+    zone nor the session zone shifts it.
+    """
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%dT%H:%M:%S.%f") + "Z").cast("timestamp")
+
+
 def _date_lit(as_of: dt.date | dt.datetime | str) -> Column:
     if isinstance(as_of, dt.datetime):
         as_of = as_of.date()

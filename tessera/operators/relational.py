@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import round_ratio
+from tessera.functions import round_ratio, timestamp_literal
 from tessera.functions._col import ColumnOrName, as_col
 
 # --------------------------------------------------------------------------
@@ -96,7 +96,7 @@ def add_surrogate_id(df: DataFrame, name: str, key: Sequence[str] | None = None)
 
 def add_audit_timestamp(df: DataFrame, name: str, as_of: dt.datetime) -> DataFrame:
     """Stamp every row with one load time, fixed once for the whole run."""
-    return df.withColumn(name, F.lit(as_of).cast("timestamp"))
+    return df.withColumn(name, timestamp_literal(as_of))
 
 
 # --------------------------------------------------------------------------

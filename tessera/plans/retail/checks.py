@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import days_between, parse_timestamp
+from tessera.functions import days_between, parse_timestamp, timestamp_literal
 from tessera.operators.quality import foreign_key_counts, key_repeats, null_profile, rule_counts, schema_report
 from tessera.operators.relational import status
 from tessera.plans.retail.analytics import EXCLUDED_STORE
@@ -43,7 +43,7 @@ def transaction_null_profile(lines: DataFrame) -> DataFrame:
 
 def transaction_rule_checks(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Lines breaking each business rule; a rule on a NULL operand is not broken."""
-    cutoff = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp")
+    cutoff = timestamp_literal(dt.datetime.combine(as_of, dt.time()))
     return rule_counts(
         lines,
         {
