@@ -15,16 +15,33 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# CSV settings used on both sides of a round trip: '' is written as an empty
-# quoted string and NULL as an empty field, so the two stay apart.
+# CSV settings used on both sides of a round trip. '' is written as a quoted
+# empty string and NULL as an empty field; padding spaces are kept. On reading,
+# the null marker is a NUL character that no exported text consists of, so only
+# an unquoted empty field reads as NULL and a quoted one reads as ''.
+CSV_NULL_MARKER = "\u0000"
 
 
 def _csv_write_options() -> dict[str, str]:
-    return {"header": "true", "emptyValue": '""', "escape": '"', "quoteAll": "false"}
+    return {
+        "header": "true",
+        "emptyValue": '""',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
 
 
 def _csv_read_options() -> dict[str, str]:
-    return {"header": "true", "emptyValue": "", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+    return {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "nullValue": CSV_NULL_MARKER,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "FAILFAST",
+    }
 
 
 def _shaped(df: DataFrame, files: int | None) -> DataFrame:
@@ -49,9 +66,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return spark.read.schema(schema).options(**_csv_read_options()).csv(path)
 
 
+# Timestamps keep their microseconds and an explicit offset in JSON text.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one JSON object per line; NULL fields are written as ``null``."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    (
+        df.write.mode(mode)
+        .option("ignoreNullFields", "false")
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .json(path)
+    )
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read JSON lines written by :func:`write_json_lines` with a declared schema."""
+    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def save_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet", mode: str = "overwrite") -> None:
