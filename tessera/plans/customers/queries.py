@@ -220,6 +220,9 @@ def customer_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_customer_job(spark, _docs(spark, folder), out, f"{out}/restricted", AS_OF)
 
 
-def secure_row_ids_unique(secure: DataFrame) -> DataFrame:
-    """Ids held by more than one secure row (none expected)."""
-    return secure.groupBy("customer_id").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quality dimension and overall: checks run, checks passed, score."""
+    from tessera.plans.scorecard import quality_scorecard as score
+    from tessera.plans.scorecard import run_checks
+
+    return score(run_checks(_docs(spark, folder), read_named(spark, folder, "txn_lines"), AS_OF))

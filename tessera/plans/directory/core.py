@@ -348,3 +348,26 @@ def institution_duplicates(institutions: DataFrame) -> DataFrame:
     return per.filter(F.col("copies") > 1).select(
         "name", "country", F.col("copies").cast("bigint"), (F.col("__variants") == 1).alias("exact_copies")
     )
+
+
+def refresh_responses(
+    responses: DataFrame,
+    as_of: dt.datetime,
+    ttl: dt.timedelta,
+    fetch,
+) -> DataFrame:
+    """Reuse each URL's fresh stored response and fetch the others again.
+
+    ``fetch`` takes a DataFrame of URLs and returns fetched responses (url,
+    fetched_at, http_status, body), such as :func:`tessera.sources.http.fetch_json`.
+    Returns one response per URL: the stored one when it is younger than
+    ``ttl`` at ``as_of``, else the new fetch with its fetch time.
+    """
+    decisions = snapshot_refresh(responses, as_of, ttl)
+    reused = responses.join(
+        decisions.filter(F.col("action") == "reuse").select("url", F.col("last_good_at").alias("fetched_at")),
+        ["url", "fetched_at"],
+        "left_semi",
+    ).select("url", "fetched_at", "http_status", "body")
+    fetched = fetch(decisions.filter(F.col("action") == "fetch").select("url"))
+    return reused.unionByName(fetched.select("url", "fetched_at", "http_status", "body"))

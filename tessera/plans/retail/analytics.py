@@ -29,12 +29,13 @@ EXCLUDED_STORE = 443
 PRODUCT_KEYS = ["sku_number", "product_name", "product_type", "product_family"]
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw landed lines to typed, renamed lines.
 
     ``transaction_date`` must match ``yyyy-MM-dd HH:mm:ss.SSS`` exactly or is
     NULL; unit cost and price are rounded half away from zero to cents.
-    Nothing is trimmed or recased; NULL stays NULL.
+    Nothing is trimmed or recased; NULL stays NULL. Columns named in ``keep``
+    are carried unchanged after the typed ones.
     """
     return raw.select(
         parse_timestamp("date").alias("transaction_date"),
@@ -45,6 +46,7 @@ def typed_lines(raw: DataFrame) -> DataFrame:
         cents("price").alias("price_per_unit"),
         F.col("store_key"),
         F.col("cust_key").alias("customer_key"),
+        *keep,
     )
 
 

@@ -129,3 +129,75 @@ def dimension_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def transactions_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return C.transactions_schema_check(spark, _raw(spark, folder))
+
+
+# Declared schemas of the landed retail inputs.
+LINES_SCHEMA = (
+    "date string, order_number bigint, product_name string, sku_number string, quantity int, "
+    "cost double, price double, store_key bigint, cust_key bigint, customer_name string, ingested_at timestamp"
+)
+STORES_SCHEMA = (
+    "store_key bigint, store_name string, store_region string, store_state string, store_city string, "
+    "store_latitude double, store_longitude double"
+)
+PRODUCTS_SCHEMA = "sku_number string, product_name string, product_type string, product_family string"
+
+
+def read_retail_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three retail inputs read with declared schemas.
+
+    For CSV a cell that does not fit its type becomes NULL and the run goes on.
+    """
+    from tessera.sources.files import read_csv_typed
+    from tessera.sources.tables import table_path
+
+    def read(name: str, schema: str) -> DataFrame:
+        if fmt == "csv":
+            return read_csv_typed(spark, f"{folder.rstrip('/')}/{name}.csv", schema)
+        return spark.read.schema(schema).parquet(table_path(folder, name))
+
+    return read("txn_lines", LINES_SCHEMA), read("store_details", STORES_SCHEMA), read("product_catalog", PRODUCTS_SCHEMA)
+
+
+def run_retail_job(
+    spark: SparkSession,
+    raw: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    out: str,
+    exclude_stores: tuple[int, ...] = (A.EXCLUDED_STORE,),
+    min_revenue: float = 500000,
+    top_k: int = 10,
+    regions_k: int = 3,
+) -> DataFrame:
+    """The whole retail run; returns the dataset profile of inputs and results.
+
+    Writes the NULL profile and business-rule counts of the typed lines, the
+    product and region rankings as Parquet tables, and both rankings as CSV
+    exports (from the Parquet copies, so each ranking is computed once).
+    Quality findings are reported, never fatal.
+    """
+    from tessera import sinks
+
+    lines = A.typed_lines(raw)
+    sinks.write_parquet(C.transaction_null_profile(lines), f"{out}/quality/null_profile", files=1)
+    sinks.write_parquet(C.transaction_rule_checks(lines, RULES_AS_OF), f"{out}/quality/rule_checks", files=1)
+    results = {
+        "top_products": A.top_products(lines, products, exclude_stores, min_revenue, top_k),
+        "top_regions": A.top_regions(lines, stores, regions_k),
+    }
+    published = {}
+    for name, df in results.items():
+        sinks.write_parquet(df, f"{out}/{name}")
+        published[name] = spark.read.parquet(f"{out}/{name}")
+        sinks.write_csv(published[name], f"{out}/csv/{name}", files=1)
+    return A.dataset_profile(
+        {"transactions": raw, "stores": stores, "products": products, **published}
+    )
+
+
+def retail_job(spark: SparkSession, folder: str) -> DataFrame:
+    from tessera.session import run_folder
+
+    raw, stores, products = read_retail_inputs(spark, folder)
+    return run_retail_job(spark, raw, stores, products, run_folder(spark, "retail-job"))

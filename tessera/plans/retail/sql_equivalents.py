@@ -223,3 +223,11 @@ SELECT 'product', sku_number, CAST(count(*) AS BIGINT),
        count(DISTINCT (sku_number, product_name, product_type, product_family)) = 1
 FROM product_catalog WHERE sku_number IS NOT NULL GROUP BY sku_number HAVING count(*) > 1
 """
+
+RETAIL_JOB_SQL = f"""
+SELECT 'transactions' AS dataset, CAST(count(*) AS BIGINT) AS row_count FROM txn_lines
+UNION ALL SELECT 'stores', CAST(count(*) AS BIGINT) FROM store_details
+UNION ALL SELECT 'products', CAST(count(*) AS BIGINT) FROM product_catalog
+UNION ALL SELECT 'top_products', CAST(count(*) AS BIGINT) FROM ({TOP_PRODUCTS_SQL})
+UNION ALL SELECT 'top_regions', CAST(count(*) AS BIGINT) FROM ({TOP_REGIONS_SQL})
+"""
