@@ -20,22 +20,21 @@ from tessera.operators.relational import status
 _INTEGRAL_WIDTH = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
 
 
-def null_profile(df: DataFrame, columns: Sequence[str] | None = None, total_label: str = "TOTAL") -> DataFrame:
-    """NULL count and completeness per column, plus a total row, in one scan.
+def null_profile_aggs(columns: Sequence[str]) -> list[Column]:
+    """Aggregate expressions of :func:`null_profile`, to fuse with other checks."""
+    return [F.count(F.lit(1)).alias("__rows")] + [
+        F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null{i}") for i, c in enumerate(columns)
+    ]
 
-    ``''`` is not NULL. The total row sums the NULLs and counts rows times
-    columns. PASS when a row's NULL count is 0.
-    """
-    cols = list(columns or df.columns)
-    agg = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
-    )
-    stack = ", ".join(f"'{c}', n{i}" for i, c in enumerate(cols))
-    per_col = agg.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, null_count)", "__rows as row_count")
-    total = agg.select(
+
+def null_profile_report(counts: DataFrame, columns: Sequence[str], total_label: str = "TOTAL") -> DataFrame:
+    """The NULL profile from a one-row DataFrame of :func:`null_profile_aggs`."""
+    cols = list(columns)
+    stack = ", ".join(f"'{c}', __null{i}" for i, c in enumerate(cols))
+    per_col = counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, null_count)", "__rows as row_count")
+    total = counts.select(
         F.lit(total_label).alias("column_name"),
-        sum((F.col(f"n{i}") for i in range(len(cols))), F.lit(0).cast("bigint")).alias("null_count"),
+        sum((F.col(f"__null{i}") for i in range(len(cols))), F.lit(0).cast("bigint")).alias("null_count"),
         (F.col("__rows") * len(cols)).alias("row_count"),
     )
     rows = per_col.unionByName(total)
@@ -50,16 +49,34 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None, total_labe
     )
 
 
+def null_profile(df: DataFrame, columns: Sequence[str] | None = None, total_label: str = "TOTAL") -> DataFrame:
+    """NULL count and completeness per column, plus a total row, in one scan.
+
+    ``''`` is not NULL. The total row sums the NULLs and counts rows times
+    columns. PASS when a row's NULL count is 0.
+    """
+    cols = list(columns or df.columns)
+    return null_profile_report(df.agg(*null_profile_aggs(cols)), cols, total_label)
+
+
+def rule_count_aggs(rules: Mapping[str, Column]) -> list[Column]:
+    """Aggregate expressions of :func:`rule_counts`, to fuse with other checks."""
+    return [F.count_if(F.coalesce(c, F.lit(False))).alias(f"__rule{i}") for i, c in enumerate(rules.values())]
+
+
+def rule_count_report(counts: DataFrame, names: Sequence[str], name: str = "rule", count: str = "violations") -> DataFrame:
+    """Rule rows from a one-row DataFrame of :func:`rule_count_aggs`."""
+    stack = ", ".join(f"'{r}', __rule{i}" for i, r in enumerate(names))
+    out = counts.selectExpr(f"stack({len(names)}, {stack}) as ({name}, {count})")
+    return out.select(name, F.col(count).cast("bigint"), status(F.col(count) == 0).alias("status"))
+
+
 def rule_counts(df: DataFrame, rules: Mapping[str, Column], name: str = "rule", count: str = "violations") -> DataFrame:
     """Rows breaking each rule, one report row per rule, all from one scan.
 
     A rule evaluating to NULL counts as not broken. PASS at zero.
     """
-    names = list(rules)
-    agg = df.agg(*[F.count_if(F.coalesce(rules[r], F.lit(False))).alias(f"r{i}") for i, r in enumerate(names)])
-    stack = ", ".join(f"'{r}', r{i}" for i, r in enumerate(names))
-    out = agg.selectExpr(f"stack({len(names)}, {stack}) as ({name}, {count})")
-    return out.select(name, F.col(count).cast("bigint"), status(F.col(count) == 0).alias("status"))
+    return rule_count_report(df.agg(*rule_count_aggs(rules)), list(rules), name, count)
 
 
 def _type_name(dt: T.DataType) -> str:

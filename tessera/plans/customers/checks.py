@@ -160,14 +160,17 @@ def schema_check(spark: SparkSession, secure: DataFrame) -> DataFrame:
     return schema_report(spark, secure.schema, SECURE_TYPES, extra_columns_fail=True)
 
 
-def reordered_copy(docs: DataFrame, partitions: int = 7) -> DataFrame:
+def reordered_copy(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     """The same documents in another order and another split.
 
-    The placement is a hash of the whole row, so a retried task places every
-    row exactly where the first attempt did.
+    Round-robin repartitioning spreads even a heavily repeated document over
+    all partitions, and Spark sorts rows before assigning them so a retried
+    task places every row where the first attempt did. Within a partition the
+    rows are then put in the order of a hash of the whole row.
     """
+    n = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     h = F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns])))
-    return docs.repartition(partitions, h).sortWithinPartitions(h.desc())
+    return docs.repartition(n).sortWithinPartitions(h.desc())
 
 
 RERUN_COLUMNS = ["company_id", "customer_name", "email", "email_sha256", "date_of_birth", "age"]

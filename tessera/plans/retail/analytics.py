@@ -202,11 +202,17 @@ def top_regions(lines: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:
 
 
 def region_revenue_share(lines: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue per store region and its percentage of all joined revenue."""
+    """Revenue per store region and its percentage of all joined revenue.
+
+    Lines are summed per store first, so only one row per store and task
+    meets the store dimension, whichever join strategy Spark picks.
+    """
+    per_store = lines.filter(F.col("store_key").isNotNull()).groupBy("store_key").agg(F.sum(revenue()).alias("r"))
+    regions = dimension_copies(stores, ["store_key", "store_region"], "store_key")
     per_region = (
-        _region_lines(lines, stores)
+        per_store.join(regions, "store_key")
         .groupBy("store_region")
-        .agg(F.sum(revenue() * F.col("copies")).alias("r"))
+        .agg(F.sum(F.col("r") * F.col("copies")).alias("r"))
     )
     total = per_region.agg(F.sum("r")).scalar()
     return per_region.select(

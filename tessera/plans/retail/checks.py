@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import days_between, parse_timestamp, timestamp_literal
-from tessera.operators.quality import foreign_key_counts, key_repeats, null_profile, rule_counts, schema_report
+from tessera.operators.quality import (
+    foreign_key_counts,
+    key_repeats,
+    null_profile,
+    null_profile_aggs,
+    null_profile_report,
+    rule_count_aggs,
+    rule_count_report,
+    rule_counts,
+    schema_report,
+)
 from tessera.operators.relational import status
 from tessera.plans.retail.analytics import EXCLUDED_STORE
 
@@ -41,19 +51,34 @@ def transaction_null_profile(lines: DataFrame) -> DataFrame:
     return null_profile(lines, TYPED_COLUMNS)
 
 
+def business_rules(as_of: dt.date) -> dict[str, Column]:
+    """The retail business rules, each true when a line breaks it."""
+    cutoff = timestamp_literal(dt.datetime.combine(as_of, dt.time()))
+    return {
+        "negative_quantity": F.col("quantity") < 0,
+        "negative_price": F.col("price_per_unit") < 0,
+        "price_below_cost": F.col("price_per_unit") < F.col("cost_per_unit"),
+        "negative_cost": F.col("cost_per_unit") < 0,
+        "future_date": F.col("transaction_date") >= cutoff,
+    }
+
+
 def transaction_rule_checks(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Lines breaking each business rule; a rule on a NULL operand is not broken."""
-    cutoff = timestamp_literal(dt.datetime.combine(as_of, dt.time()))
-    return rule_counts(
-        lines,
-        {
-            "negative_quantity": F.col("quantity") < 0,
-            "negative_price": F.col("price_per_unit") < 0,
-            "price_below_cost": F.col("price_per_unit") < F.col("cost_per_unit"),
-            "negative_cost": F.col("cost_per_unit") < 0,
-            "future_date": F.col("transaction_date") >= cutoff,
-        },
-    )
+    return rule_counts(lines, business_rules(as_of))
+
+
+def line_quality_counts(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row holding every count behind the NULL profile and the rule checks.
+
+    Both reports come from this row, so the lines are scanned once.
+    """
+    return lines.agg(*null_profile_aggs(TYPED_COLUMNS), *rule_count_aggs(business_rules(as_of)))
+
+
+def reports_from_counts(counts: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The NULL profile and rule checks from :func:`line_quality_counts`."""
+    return null_profile_report(counts, TYPED_COLUMNS), rule_count_report(counts, list(business_rules(as_of)))
 
 
 def foreign_key_check(raw_lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:

@@ -180,8 +180,10 @@ def run_retail_job(
     from tessera import sinks
 
     lines = A.typed_lines(raw)
-    sinks.write_parquet(C.transaction_null_profile(lines), f"{out}/quality/null_profile", files=1)
-    sinks.write_parquet(C.transaction_rule_checks(lines, RULES_AS_OF), f"{out}/quality/rule_checks", files=1)
+    sinks.write_parquet(C.line_quality_counts(lines, RULES_AS_OF), f"{out}/quality/line_counts", files=1)
+    nulls, rules = C.reports_from_counts(spark.read.parquet(f"{out}/quality/line_counts"), RULES_AS_OF)
+    sinks.write_parquet(nulls, f"{out}/quality/null_profile", files=1)
+    sinks.write_parquet(rules, f"{out}/quality/rule_checks", files=1)
     results = {
         "top_products": A.top_products(lines, products, exclude_stores, min_revenue, top_k),
         "top_regions": A.top_regions(lines, stores, regions_k),
