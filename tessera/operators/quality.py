@@ -189,3 +189,17 @@ def single_check(name_col: str, name: str, observed: Column, reference: Column,
         reference.cast("bigint").alias("reference"),
         status(ok, fail).alias("status"),
     ]
+
+
+def check_unique(df: DataFrame, columns: Sequence[str], name: str, fail: str = "FAIL") -> DataFrame:
+    """Distinct values of ``columns`` (NULL equal to NULL) against the row count.
+
+    One report row: observed distinct count, reference row count, and PASS
+    when they are equal, else ``fail`` (use ``WARNING`` for soft checks such
+    as shared email hashes).
+    """
+    per_value = df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("__n"))
+    a = per_value.agg(F.count(F.lit(1)).alias("observed"), F.coalesce(F.sum("__n"), F.lit(0)).alias("reference"))
+    return a.select(*single_check("check_name", name, F.col("observed"), F.col("reference"),
+                                  F.col("observed") == F.col("reference"), fail))
+

@@ -197,3 +197,28 @@ def observed_write(df: DataFrame, write, name: str = "written") -> int:
 
 def verification_row(target: str, written: int, read_back: int) -> tuple[str, int, int, str]:
     return (target, written, read_back, "PASS" if written == read_back else "FAIL")
+
+
+def write_many(spark: SparkSession, df: DataFrame, root: str, formats: Sequence[str] = ("parquet", "csv", "json")) -> DataFrame:
+    """Publish one dataset in several formats, computing it once.
+
+    The first format is written from ``df`` while its rows are counted; the
+    others are written from that first copy. Each target is read back and its
+    count compared. Returns one verification row per format.
+    """
+    writers = {
+        "parquet": (lambda d, p: write_parquet(d, p), lambda p: spark.read.parquet(p)),
+        "csv": (lambda d, p: write_csv(d, p), lambda p: read_csv(spark, p, df.schema)),
+        "json": (lambda d, p: write_json_lines(d, p), lambda p: read_json_lines(spark, p, df.schema)),
+    }
+    first, *rest = formats
+    write_first, read_first = writers[first]
+    written = observed_write(df, lambda d: write_first(d, f"{root}/{first}"))
+    landed = read_first(f"{root}/{first}")
+    rows = [verification_row(first, written, landed.count())]
+    for fmt in rest:
+        write, read = writers[fmt]
+        write(landed, f"{root}/{fmt}")
+        rows.append(verification_row(fmt, written, read(f"{root}/{fmt}").count()))
+    return spark.createDataFrame(rows, "target string, rows_written bigint, rows_read bigint, status string")
+

@@ -82,3 +82,26 @@ def read_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") ->
     if "/" in name_or_path or ":" in name_or_path:
         return spark.read.format(fmt).load(name_or_path)
     return spark.table(name_or_path)
+
+
+def read_with_fallback(
+    spark: SparkSession,
+    primary: str,
+    snapshot: str | None,
+    schema: T.StructType | str,
+    landing: str,
+) -> DataFrame:
+    """A JSON-array file, or its stored snapshot when the primary cannot be read.
+
+    The primary is read with FAILFAST and landed in full at ``landing``
+    before anything downstream sees it, so a truncated or malformed file is
+    caught here rather than becoming NULL rows later. On any read error the
+    snapshot is used; with no snapshot the error is raised.
+    """
+    try:
+        read_json_array(spark, primary, schema, fail_fast=True).write.mode("overwrite").parquet(landing)
+        return spark.read.parquet(landing)
+    except Exception:
+        if not snapshot:
+            raise
+        return read_json_array(spark, snapshot, schema)

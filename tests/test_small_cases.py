@@ -213,3 +213,39 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     a = rows_of_spark(A.products_over_threshold(A.typed_lines(raw), products, min_revenue=0))
     b = rows_of_spark(A.products_over_threshold(A.typed_lines(raw.repartition(13)), products.repartition(3), min_revenue=0))
     assert sorted(a) == sorted(b)
+
+
+def test_fallback_reader_uses_snapshot_on_truncated_file(spark, scratch):
+    import pathlib
+
+    from tessera.sources.files import read_with_fallback
+
+    # made-up directory files for the test
+    good = pathlib.Path(scratch, "snapshot.json")
+    good.write_text('[{"name": "A", "country": "X"}, {"name": "B"}]')
+    broken = pathlib.Path(scratch, "primary.json")
+    broken.write_text('[{"name": "C", "country": "Y"}, {"name": "D"')
+    schema = "name string, country string"
+    got = read_with_fallback(spark, str(broken), str(good), schema, f"{scratch}/landing")
+    assert sorted(r["name"] for r in got.collect()) == ["A", "B"]
+    ok = read_with_fallback(spark, str(good), None, schema, f"{scratch}/landing2")
+    assert ok.count() == 2
+    with pytest.raises(Exception):
+        read_with_fallback(spark, str(broken), None, schema, f"{scratch}/landing3")
+
+
+def test_write_many_verifies_each_format(spark, scratch):
+    from tessera.sinks import write_many
+
+    # made-up rows for the test, with NULL, '' and a comma
+    df = spark.createDataFrame([("a, b", None), ("", 1), (None, 2)], "s string, n int")
+    report = {r["target"]: (r["rows_written"], r["rows_read"], r["status"]) for r in write_many(spark, df, scratch).collect()}
+    assert report == {"parquet": (3, 3, "PASS"), "csv": (3, 3, "PASS"), "json": (3, 3, "PASS")}
+
+
+def test_check_unique(spark):
+    from tessera.operators.quality import check_unique
+
+    df = spark.createDataFrame([("a",), ("a",), (None,), (None,), ("b",)], "h string")
+    row = check_unique(df, ["h"], "hash_uniqueness", fail="WARNING").collect()[0]
+    assert (row["observed"], row["reference"], row["status"]) == (3, 5, "WARNING")
