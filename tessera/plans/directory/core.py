@@ -371,3 +371,30 @@ def refresh_responses(
     ).select("url", "fetched_at", "http_status", "body")
     fetched = fetch(decisions.filter(F.col("action") == "fetch").select("url"))
     return reused.unionByName(fetched.select("url", "fetched_at", "http_status", "body"))
+
+
+def enrollment_restatements(enrollment: DataFrame) -> DataFrame:
+    """(country, year) pairs reported more than once, with the spread of values."""
+    return (
+        enrollment.groupBy("country", "year")
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min("total_enrolled").alias("enrolled_low"),
+            F.max("total_enrolled").alias("enrolled_high"),
+            F.min("enrollment_rate").alias("rate_low"),
+            F.max("enrollment_rate").alias("rate_high"),
+        )
+        .filter(F.col("versions") > 1)
+    )
+
+
+def response_status_summary(responses: DataFrame) -> DataFrame:
+    """Per URL: fetches, usable fetches, error statuses, latest fetch and latest usable fetch."""
+    ok = usable_body(responses)
+    return responses.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if(ok).alias("usable_fetches"),
+        F.count_if(F.col("http_status") >= 400).alias("error_fetches"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        F.max(F.when(ok, F.col("fetched_at"))).alias("last_usable_at"),
+    )

@@ -119,6 +119,14 @@ def institution_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return D.institution_duplicates(_inst(spark, folder))
 
 
+def enrollment_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return D.enrollment_restatements(_enrollment(spark, folder))
+
+
+def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return D.response_status_summary(_responses(spark, folder))
+
+
 def institutions_filled(spark: SparkSession, folder: str) -> DataFrame:
     return D.institutions_filled(_inst(spark, folder))
 

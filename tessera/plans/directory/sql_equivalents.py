@@ -200,3 +200,16 @@ SELECT 'top_3_countries_universities' AS table_name,
        'PASS' AS status
 UNION ALL SELECT 'uk_france_china_universities', 3, 3, 'PASS'
 """
+
+ENROLLMENT_RESTATEMENTS_SQL = """
+SELECT country, year, CAST(count(*) AS BIGINT) AS versions, min(total_enrolled) AS enrolled_low,
+       max(total_enrolled) AS enrolled_high, min(enrollment_rate) AS rate_low, max(enrollment_rate) AS rate_high
+FROM enrollment_stats GROUP BY country, year HAVING count(*) > 1
+"""
+
+RESPONSE_STATUS_SUMMARY_SQL = f"""
+SELECT url, CAST(count(*) AS BIGINT) AS fetches, CAST(count(*) FILTER (WHERE {USABLE}) AS BIGINT) AS usable_fetches,
+       CAST(count(*) FILTER (WHERE http_status >= 400) AS BIGINT) AS error_fetches,
+       max(fetched_at) AS last_fetched_at, max(fetched_at) FILTER (WHERE {USABLE}) AS last_usable_at
+FROM directory_responses GROUP BY url
+"""

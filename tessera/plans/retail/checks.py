@@ -163,3 +163,60 @@ def dimension_key_check(stores: DataFrame, products: DataFrame) -> DataFrame:
 def transactions_schema_check(spark: SparkSession, raw_lines: DataFrame) -> DataFrame:
     """Required raw columns and types; narrower integers pass for bigint."""
     return schema_report(spark, raw_lines.schema, RAW_LINE_TYPES, narrower_ints_pass=True)
+
+
+def deduplicated_lines(raw_lines: DataFrame) -> DataFrame:
+    """Each sale value once, however often it was delivered.
+
+    Rows equal on every column but the landing time (NULL equal to NULL) are
+    one line; it keeps its first landing time and the number of deliveries.
+    Partial aggregation collapses repeats before the shuffle.
+    """
+    value_cols = [c for c in raw_lines.columns if c != "ingested_at"]
+    return raw_lines.groupBy(*value_cols).agg(
+        F.min("ingested_at").alias("first_ingested_at"), F.count(F.lit(1)).alias("deliveries")
+    )
+
+
+def product_name_drift(raw_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Names typed at the till that match no catalog name of their SKU.
+
+    One row per (SKU, till name) with the number of such lines and the
+    catalog's names for that SKU. Lines are counted per (SKU, name) before
+    any join; SKUs missing from the catalog are left to the orphan check.
+    """
+    typed = (
+        raw_lines.filter(F.col("sku_number").isNotNull() & F.col("product_name").isNotNull())
+        .groupBy("sku_number", F.col("product_name").alias("till_name"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    catalog = products.filter(F.col("sku_number").isNotNull() & F.col("product_name").isNotNull())
+    known = catalog.select("sku_number", F.col("product_name").alias("till_name")).distinct()
+    names = catalog.groupBy("sku_number").agg(F.sort_array(F.collect_set("product_name")).alias("catalog_names"))
+    drift = typed.join(known, ["sku_number", "till_name"], "left_anti")
+    return drift.join(names, "sku_number").select("sku_number", "till_name", "lines", "catalog_names")
+
+
+# Landing delay bands in days after the sale date: (label, low, high), inclusive.
+DELAY_BANDS = [
+    ("negative", None, -1),
+    ("same day", 0, 0),
+    ("1-7 days", 1, 7),
+    ("8-30 days", 8, 30),
+    ("31-400 days", 31, 400),
+    ("over 400 days", 401, None),
+]
+
+
+def landing_delay_profile(raw_lines: DataFrame) -> DataFrame:
+    """Lines per band of days between sale and landing, with percentages.
+
+    Lines without a parseable sale time form the ``unknown`` band. Sizes the
+    look-back window of incremental loads that must not miss late lines.
+    """
+    from tessera.functions import bucketize
+    from tessera.operators.relational import group_share
+
+    delay = F.datediff(F.to_date("ingested_at"), F.to_date(parse_timestamp("date")))
+    banded = raw_lines.select(bucketize(delay, DELAY_BANDS, "unknown").alias("delay_band"))
+    return group_share(banded, "delay_band", "lines", "pct")

@@ -131,6 +131,18 @@ def transactions_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     return C.transactions_schema_check(spark, _raw(spark, folder))
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return C.deduplicated_lines(_raw(spark, folder))
+
+
+def product_name_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return C.product_name_drift(_raw(spark, folder), _products(spark, folder))
+
+
+def landing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return C.landing_delay_profile(_raw(spark, folder))
+
+
 # Declared schemas of the landed retail inputs.
 LINES_SCHEMA = (
     "date string, order_number bigint, product_name string, sku_number string, quantity int, "

@@ -231,3 +231,30 @@ UNION ALL SELECT 'products', CAST(count(*) AS BIGINT) FROM product_catalog
 UNION ALL SELECT 'top_products', CAST(count(*) AS BIGINT) FROM ({TOP_PRODUCTS_SQL})
 UNION ALL SELECT 'top_regions', CAST(count(*) AS BIGINT) FROM ({TOP_REGIONS_SQL})
 """
+
+DEDUPLICATED_LINES_SQL = """
+SELECT date, order_number, product_name, sku_number, quantity, cost, price, store_key, cust_key, customer_name,
+       min(ingested_at) AS first_ingested_at, CAST(count(*) AS BIGINT) AS deliveries
+FROM txn_lines
+GROUP BY date, order_number, product_name, sku_number, quantity, cost, price, store_key, cust_key, customer_name
+"""
+
+PRODUCT_NAME_DRIFT_SQL = """
+WITH t AS (SELECT sku_number, product_name AS till_name, count(*) AS lines FROM txn_lines
+           WHERE sku_number IS NOT NULL AND product_name IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT sku_number, product_name FROM product_catalog WHERE sku_number IS NOT NULL AND product_name IS NOT NULL),
+n AS (SELECT sku_number, list_sort(list(DISTINCT product_name)) AS catalog_names FROM c GROUP BY 1)
+SELECT t.sku_number, t.till_name, CAST(t.lines AS BIGINT) AS lines, n.catalog_names
+FROM t JOIN n ON t.sku_number = n.sku_number
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.sku_number = t.sku_number AND c.product_name = t.till_name)
+"""
+
+LANDING_DELAY_PROFILE_SQL = f"""
+WITH d AS (SELECT date_diff('day', ({sale_time()})::DATE, CAST(ingested_at AS DATE)) AS delay FROM txn_lines),
+b AS (SELECT CASE WHEN delay IS NULL THEN 'unknown' WHEN delay <= -1 THEN 'negative' WHEN delay = 0 THEN 'same day'
+                  WHEN delay <= 7 THEN '1-7 days' WHEN delay <= 30 THEN '8-30 days'
+                  WHEN delay <= 400 THEN '31-400 days' ELSE 'over 400 days' END AS delay_band FROM d)
+SELECT delay_band, CAST(count(*) AS BIGINT) AS lines,
+       {ratio('count(*) * 100', '(SELECT count(*) FROM b)')} AS pct
+FROM b GROUP BY delay_band
+"""

@@ -36,6 +36,8 @@ CASES = [
     (Q.archive_raw_responses, S.ARCHIVE_RAW_RESPONSES_SQL),
     (Q.directory_job, S.DIRECTORY_JOB_SQL),
     (Q.directory_jdbc_publish, S.DIRECTORY_JDBC_PUBLISH_SQL),
+    (Q.enrollment_restatements, S.ENROLLMENT_RESTATEMENTS_SQL),
+    (Q.response_status_summary, S.RESPONSE_STATUS_SUMMARY_SQL),
 ]
 
 

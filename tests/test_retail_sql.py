@@ -29,6 +29,9 @@ CASES = [
     (Q.sales_date_range, S.SALES_DATE_RANGE_SQL),
     (Q.store_exclusion_reconcile, S.STORE_EXCLUSION_RECONCILE_SQL),
     (Q.dimension_key_check, S.DIMENSION_KEY_CHECK_SQL),
+    (Q.deduplicated_lines, S.DEDUPLICATED_LINES_SQL),
+    (Q.product_name_drift, S.PRODUCT_NAME_DRIFT_SQL),
+    (Q.landing_delay_profile, S.LANDING_DELAY_PROFILE_SQL),
 ]
 
 
