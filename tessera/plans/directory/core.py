@@ -95,16 +95,22 @@ def latest_fetch(responses: DataFrame, url: str) -> DataFrame:
     return top_k(responses.filter(F.col("url") == url), [F.col("fetched_at").desc(), F.col("response_id").desc()], 1)
 
 
-def with_fallback(responses: DataFrame, snapshot: DataFrame, url: str) -> DataFrame:
+def with_fallback(responses: DataFrame, snapshot: DataFrame | None, url: str) -> DataFrame:
     """The URL's latest records when that fetch is usable, else the whole snapshot.
 
     The choice is a scalar subquery evaluated once, so the result is either
     all primary rows or all snapshot rows, never a mix, and no data passes
-    through the driver.
+    through the driver. With no readable snapshot (``None``) the latest fetch
+    must be usable, otherwise this raises.
     """
     latest = latest_fetch(responses, url)
-    primary_ok = latest.select(usable_body(latest).alias("ok")).agg(F.coalesce(F.max("ok"), F.lit(False))).scalar()
+    usable = latest.select(usable_body(latest).alias("ok")).agg(F.coalesce(F.max("ok"), F.lit(False)).alias("ok"))
     primary = institutions_from_responses(latest).select(*RECORD_COLUMNS, F.lit("primary").alias("source"))
+    if snapshot is None:
+        if not usable.first()["ok"]:
+            raise RuntimeError(f"the latest fetch of {url} is unusable and there is no snapshot to fall back to")
+        return primary
+    primary_ok = usable.scalar()
     fallback = snapshot.select(*RECORD_COLUMNS, F.lit("snapshot").alias("source"))
     return primary.filter(primary_ok).unionByName(fallback.filter(~primary_ok))
 

@@ -52,7 +52,14 @@ def institutions_from_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directory_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    return D.with_fallback(_responses(spark, folder), _inst(spark, folder), FALLBACK_URL)
+    """The France URL's latest records, or the stored institutions when that fetch is unusable."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        snapshot = _inst(spark, folder)
+    except AnalysisException:
+        snapshot = None
+    return D.with_fallback(_responses(spark, folder), snapshot, FALLBACK_URL)
 
 
 def directory_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:

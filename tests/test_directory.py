@@ -96,6 +96,9 @@ def test_fallback_uses_primary_when_latest_fetch_is_good(spark):
     assert [(r["name"], r["source"]) for r in fallback.collect()] == [("S", "snapshot")]
     never = D.with_fallback(responses, snapshot, "w")
     assert [(r["name"], r["source"]) for r in never.collect()] == [("S", "snapshot")]
+    assert sorted(r["name"] for r in D.with_fallback(responses, None, "u").collect()) == ["B", "C"]
+    with pytest.raises(RuntimeError, match="no snapshot"):
+        D.with_fallback(responses, None, "v")
 
 
 def test_truncated_and_non_array_bodies_give_no_records(spark):
