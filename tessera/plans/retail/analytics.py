@@ -222,12 +222,14 @@ def region_revenue_share(lines: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def approx_region_reach(lines: DataFrame, stores: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_region_reach(lines: DataFrame, stores: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Approximate distinct customers and orders per region (HyperLogLog++).
 
-    ``rsd`` is the target relative standard deviation; the default keeps
-    estimates well within 5% while each task holds only a fixed-size sketch
-    per region instead of every distinct value.
+    Each task keeps one fixed-size sketch per region instead of every
+    distinct value, and only sketches cross the network. The default ``rsd``
+    selects 2^13 registers, a standard error near 1.2%, so estimates stay well
+    within 5% of the exact counts; finer settings make every row update of
+    Spark's sketch noticeably dearer for little gain.
     """
     regions = stores.filter(F.col("store_key").isNotNull()).select("store_key", "store_region").distinct()
     return (

@@ -249,3 +249,18 @@ def test_check_unique(spark):
     df = spark.createDataFrame([("a",), ("a",), (None,), (None,), ("b",)], "h string")
     row = check_unique(df, ["h"], "hash_uniqueness", fail="WARNING").collect()[0]
     assert (row["observed"], row["reference"], row["status"]) == (3, 5, "WARNING")
+
+
+@pytest.mark.parametrize("where", ["odd_dir", "sf_mid"])
+def test_approx_reach_within_five_percent(spark, request, where):
+    folder = request.getfixturevalue(where)
+    approx = {r["store_region"]: r for r in RQ.approx_region_reach(spark, folder).collect()}
+    lines = A.typed_lines(spark.read.parquet(f"{folder}/txn_lines.parquet"))
+    regions = spark.read.parquet(f"{folder}/store_details.parquet").select("store_key", "store_region").distinct()
+    exact = lines.join(regions, "store_key").groupBy("store_region").agg(
+        F.count_distinct("customer_key").alias("c"), F.count_distinct("order_number").alias("o")
+    )
+    for r in exact.collect():
+        a = approx[r["store_region"]]
+        assert abs(a["approx_customers"] - r["c"]) <= 0.05 * r["c"]
+        assert abs(a["approx_orders"] - r["o"]) <= 0.05 * r["o"]
