@@ -8,7 +8,16 @@ plain casts would raise).
 
 from tessera.functions.arrays import array_item, array_length, is_non_empty_array, struct_fields
 from tessera.functions.emails import email_domain, hash_md5, hash_sha256, is_hex_digest, mask_email
-from tessera.functions.numbers import bucketize, cents, round_ratio
+from tessera.functions.numbers import (
+    bucketize,
+    cents,
+    cents_times,
+    double_from_cents,
+    money_from_cents,
+    percent,
+    round_ratio,
+    unit_cents,
+)
 from tessera.functions.text import is_blank, string_length
 from tessera.functions.time import age_years, days_between, parse_date, parse_timestamp, timestamp_literal
 
@@ -18,6 +27,9 @@ __all__ = [
     "array_length",
     "bucketize",
     "cents",
+    "cents_times",
+    "double_from_cents",
+    "money_from_cents",
     "days_between",
     "email_domain",
     "hash_md5",
@@ -28,8 +40,10 @@ __all__ = [
     "mask_email",
     "parse_date",
     "parse_timestamp",
+    "percent",
     "round_ratio",
     "string_length",
     "struct_fields",
     "timestamp_literal",
+    "unit_cents",
 ]

@@ -26,6 +26,38 @@ def cents(c: ColumnOrName, money_type: str = MONEY_TYPE) -> Column:
     return as_col(c).try_cast(money_type)
 
 
+def unit_cents(c: ColumnOrName) -> Column:
+    """A unit amount in whole cents (``long``), rounded half away from zero.
+
+    Gives exactly the cents of :func:`cents` but with integer arithmetic for
+    the usual case: when the double is the nearest double to a value with at
+    most four decimals, that value is recovered as an integer number of
+    ten-thousandths and rounded to cents without any decimal object. Other
+    values (more decimals, NaN, out of range) take the exact decimal cast.
+    """
+    v = as_col(c)
+    k = F.rint(v * 10000)
+    fast = (F.signum(k) * F.floor((F.abs(k) + 50) / 100)).cast("long")
+    exact = (v.try_cast(MONEY_TYPE) * 100).cast("long")
+    # The bound keeps the rounded amount inside decimal(10,2), like the exact cast.
+    return F.when((k / 10000.0 == v) & (F.abs(k) < 999999999950), fast).otherwise(exact)
+
+
+def money_from_cents(c: ColumnOrName, money_type: str = "decimal(20,2)") -> Column:
+    """Whole cents (integer) as an exact decimal amount of ``money_type``."""
+    return (as_col(c).cast("decimal(20,0)") / 100).cast(money_type)
+
+
+def double_from_cents(c: ColumnOrName) -> Column:
+    """Whole cents as the double nearest to the exact amount."""
+    return money_from_cents(c).cast("double")
+
+
+def cents_times(quantity: ColumnOrName, unit: ColumnOrName) -> Column:
+    """``quantity * unit`` in cents as ``long``; NULL if either is NULL or on overflow."""
+    return F.try_multiply(as_col(quantity).cast("long"), as_col(unit))
+
+
 def round_ratio(num: ColumnOrName, den: ColumnOrName, digits: int = 2) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` places, exactly.
 
@@ -34,11 +66,19 @@ def round_ratio(num: ColumnOrName, den: ColumnOrName, digits: int = 2) -> Column
     fractional digits, far more than any denominator in range can need, so the
     final rounding sees the true value. NULL when ``den`` is 0 or NULL.
     """
-    n = as_col(num).cast("decimal(20,2)")
-    d = as_col(den).cast("decimal(20,2)")
+    n = as_col(num).try_cast("decimal(20,2)")
+    d = as_col(den).try_cast("decimal(20,2)")
     return F.round(F.try_divide(n, d), digits)
 
 
+def percent(part: ColumnOrName, whole: ColumnOrName, digits: int = 2) -> Column:
+    """``part / whole * 100`` for integer operands (counts or cents), exactly rounded.
+
+    NULL when ``whole`` is 0 or NULL.
+    """
+    return round_ratio(as_col(part).cast("decimal(20,0)") * 100, whole, digits)
+
+
 def bucketize(
     c: ColumnOrName,
     bands: Sequence[tuple[str, float | None, float | None]],

@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import round_ratio, timestamp_literal
+from tessera.functions import percent, timestamp_literal
 from tessera.functions._col import ColumnOrName, as_col
 
 # --------------------------------------------------------------------------
@@ -150,7 +150,7 @@ def share_of_total(df: DataFrame, value: str, name: str, digits: int = 2, total:
     """
     if total is None:
         total = df.agg(F.sum(value)).scalar()
-    return df.withColumn(name, round_ratio(F.col(value) * 100, total, digits).cast("double"))
+    return df.withColumn(name, percent(F.col(value), total, digits).cast("double"))
 
 
 def group_share(df: DataFrame, key: ColumnOrName, count_name: str, pct_name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.directory.core import institutions_from_responses
-from tessera.plans.retail.analytics import typed_lines
+from tessera.plans.retail.analytics import TYPED_COLUMNS, typed_lines
 from tessera.session import run_folder
 from tessera.sources.tables import table_path
 from tessera.streaming import IncrementalLoad, run_load
@@ -19,7 +19,7 @@ from tessera.streaming import IncrementalLoad, run_load
 
 def typed_lines_landed(raw: DataFrame) -> DataFrame:
     """Typed retail lines that keep the time each line landed."""
-    return typed_lines(raw, keep=["ingested_at"])
+    return typed_lines(raw, keep=["ingested_at"]).select(*TYPED_COLUMNS, "ingested_at")
 
 
 def load_new_retail_lines(spark: SparkSession, load: IncrementalLoad) -> None:

@@ -1,8 +1,10 @@
 """Retail analytics over a sales-line fact table and store and product dimensions.
 
-Input is the typed line table of :func:`typed_lines`. Money stays ``decimal``
-until the last projection so that sums are exact and do not depend on row
-order; results cast to ``double`` only at the end.
+Input is the typed line table of :func:`typed_lines`. Money is carried as
+whole cents in ``long`` columns, so every product and sum is exact integer
+arithmetic (no rounding, no dependence on row order or partitioning) at the
+speed of plain numbers; results become decimals or doubles only in the last
+projection. An overflow of 64-bit cents gives NULL instead of a wrong value.
 
 Scale notes. The fact table is the only large input. Where the result is per
 product or per store, facts are aggregated per key *before* the dimension
@@ -17,16 +19,38 @@ threshold and otherwise fall back to a sort-merge join with skew splitting.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import cents, days_between, parse_timestamp, round_ratio
+from tessera.functions import (
+    cents,
+    cents_times,
+    days_between,
+    double_from_cents,
+    money_from_cents,
+    parse_timestamp,
+    percent,
+    round_ratio,
+    unit_cents,
+)
 from tessera.operators.relational import group_share, top_k
 
 # Store left out of product rankings in the published retail analysis.
 EXCLUDED_STORE = 443
 PRODUCT_KEYS = ["sku_number", "product_name", "product_type", "product_family"]
+# The published columns of a typed line, in order.
+TYPED_COLUMNS = [
+    "transaction_date",
+    "order_number",
+    "sku_number",
+    "quantity",
+    "cost_per_unit",
+    "price_per_unit",
+    "store_key",
+    "customer_key",
+]
 
 
 def typed_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +59,9 @@ def typed_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``transaction_date`` must match ``yyyy-MM-dd HH:mm:ss.SSS`` exactly or is
     NULL; unit cost and price are rounded half away from zero to cents.
     Nothing is trimmed or recased; NULL stays NULL. Columns named in ``keep``
-    are carried unchanged after the typed ones.
+    are carried unchanged after the typed ones, followed by ``cost_cents`` and
+    ``price_cents``: the same unit amounts as whole cents, which the
+    analytics use for exact integer arithmetic.
     """
     return raw.select(
         parse_timestamp("date").alias("transaction_date"),
@@ -47,19 +73,24 @@ def typed_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("store_key"),
         F.col("cust_key").alias("customer_key"),
         *keep,
+        unit_cents("cost").alias("cost_cents"),
+        unit_cents("price").alias("price_cents"),
     )
 
 
 def revenue() -> Column:
-    return F.col("quantity") * F.col("price_per_unit")
+    """Line revenue in cents."""
+    return cents_times("quantity", "price_cents")
 
 
 def line_cost() -> Column:
-    return F.col("quantity") * F.col("cost_per_unit")
+    """Line cost in cents."""
+    return cents_times("quantity", "cost_cents")
 
 
 def profit() -> Column:
-    return F.col("quantity") * (F.col("price_per_unit") - F.col("cost_per_unit"))
+    """Line profit in cents."""
+    return cents_times("quantity", F.try_subtract(F.col("price_cents"), F.col("cost_cents")))
 
 
 def line_measures(lines: DataFrame) -> DataFrame:
@@ -70,15 +101,25 @@ def line_measures(lines: DataFrame) -> DataFrame:
         "quantity",
         "price_per_unit",
         "cost_per_unit",
-        revenue().cast("decimal(20,2)").alias("revenue"),
-        line_cost().cast("decimal(20,2)").alias("line_cost"),
-        profit().cast("decimal(20,2)").alias("profit"),
-    ).withColumn("margin_pct", round_ratio(F.col("profit") * 100, F.col("revenue")).cast("decimal(20,2)"))
+        revenue().alias("r"),
+        line_cost().alias("c"),
+        profit().alias("p"),
+    ).select(
+        "order_number",
+        "sku_number",
+        "quantity",
+        "price_per_unit",
+        "cost_per_unit",
+        money_from_cents("r").alias("revenue"),
+        money_from_cents("c").alias("line_cost"),
+        money_from_cents("p").alias("profit"),
+        percent("p", "r").cast("decimal(20,2)").alias("margin_pct"),
+    )
 
 
 def _money(c: Column) -> Column:
-    """Exact 2-place total as double for publishing."""
-    return F.round(c, 2).cast("double")
+    """A total in cents as the published double amount."""
+    return double_from_cents(c)
 
 
 def dimension_copies(dim: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -97,7 +138,7 @@ def _product_sales(lines: DataFrame, exclude_stores: Sequence[int]) -> DataFrame
         & F.col("sku_number").isNotNull()
     )
     return kept.groupBy("sku_number").agg(
-        F.sum(revenue()).alias("revenue"),
+        F.try_sum(revenue()).alias("revenue"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("store_key").alias("stores_sold_in"),
@@ -115,11 +156,11 @@ def product_revenue(
     sales = _product_sales(lines, exclude_stores)
     catalog = dimension_copies(products, PRODUCT_KEYS, "sku_number")
     joined = sales.join(catalog, "sku_number")
-    rev = F.col("revenue") * F.col("copies")
-    units = F.col("units") * F.col("copies")
+    rev = F.try_multiply(F.col("revenue"), F.col("copies"))
+    units = F.try_multiply(F.col("units"), F.col("copies"))
     return joined.select(
         *PRODUCT_KEYS,
-        rev.cast("decimal(38,2)").alias("revenue_exact"),
+        rev.alias("revenue_cents"),
         units.alias("total_units_sold"),
         "total_orders",
         "stores_sold_in",
@@ -129,14 +170,21 @@ def product_revenue(
 def _product_columns(df: DataFrame) -> DataFrame:
     return df.select(
         *PRODUCT_KEYS,
-        _money(F.col("revenue_exact")).alias("total_sales_revenue"),
+        _money(F.col("revenue_cents")).alias("total_sales_revenue"),
         F.col("total_units_sold").cast("bigint"),
         F.col("total_orders").cast("bigint"),
         F.col("stores_sold_in").cast("bigint"),
-        round_ratio(F.col("revenue_exact"), F.col("total_units_sold")).cast("double").alias("avg_price_per_unit"),
+        round_ratio(F.col("revenue_cents"), F.col("total_units_sold").cast("decimal(20,0)") * 100)
+        .cast("double")
+        .alias("avg_price_per_unit"),
     )
 
 
+def _above(min_revenue: float) -> Column:
+    """Revenue strictly above an amount, compared exactly in cents."""
+    return F.col("revenue_cents").cast("decimal(20,0)") > F.lit(Decimal(repr(min_revenue)) * 100)
+
+
 def products_over_threshold(
     lines: DataFrame,
     products: DataFrame,
@@ -145,7 +193,7 @@ def products_over_threshold(
 ) -> DataFrame:
     """Every product whose revenue is strictly above ``min_revenue``; no order, no cap."""
     p = product_revenue(lines, products, exclude_stores)
-    return _product_columns(p.filter(F.col("revenue_exact") > F.lit(min_revenue)))
+    return _product_columns(p.filter(_above(min_revenue)))
 
 
 def top_products(
@@ -159,8 +207,8 @@ def top_products(
 
     Ties are broken by the four product columns ascending (NULL first).
     """
-    p = product_revenue(lines, products, exclude_stores).filter(F.col("revenue_exact") > F.lit(min_revenue))
-    ranked = top_k(p, [F.col("revenue_exact").desc(), *[F.col(c).asc() for c in PRODUCT_KEYS]], k)
+    p = product_revenue(lines, products, exclude_stores).filter(_above(min_revenue))
+    ranked = top_k(p, [F.col("revenue_cents").desc(), *[F.col(c).asc() for c in PRODUCT_KEYS]], k)
     return _product_columns(ranked)
 
 
@@ -179,10 +227,10 @@ def top_regions(lines: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:
     j = _region_lines(lines, stores)
     m = F.col("copies")
     agg = j.groupBy("store_region").agg(
-        F.sum(profit() * m).alias("p"),
-        F.sum(revenue() * m).alias("r"),
-        F.sum(line_cost() * m).alias("c"),
-        F.sum(F.col("quantity") * m).alias("total_units_sold"),
+        F.try_sum(F.try_multiply(profit(), m)).alias("p"),
+        F.try_sum(F.try_multiply(revenue(), m)).alias("r"),
+        F.try_sum(F.try_multiply(line_cost(), m)).alias("c"),
+        F.try_sum(F.try_multiply(F.col("quantity").cast("long"), m)).alias("total_units_sold"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("store_key").alias("store_count"),
         F.count_distinct("customer_key").alias("unique_customers"),
@@ -193,7 +241,7 @@ def top_regions(lines: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:
         _money(F.col("p")).alias("total_profit"),
         _money(F.col("r")).alias("total_revenue"),
         _money(F.col("c")).alias("total_cost"),
-        round_ratio(F.col("p") * 100, F.col("r")).cast("double").alias("profit_margin_pct"),
+        percent("p", "r").cast("double").alias("profit_margin_pct"),
         F.col("total_units_sold").cast("bigint"),
         "total_orders",
         "store_count",
@@ -207,18 +255,18 @@ def region_revenue_share(lines: DataFrame, stores: DataFrame) -> DataFrame:
     Lines are summed per store first, so only one row per store and task
     meets the store dimension, whichever join strategy Spark picks.
     """
-    per_store = lines.filter(F.col("store_key").isNotNull()).groupBy("store_key").agg(F.sum(revenue()).alias("r"))
+    per_store = lines.filter(F.col("store_key").isNotNull()).groupBy("store_key").agg(F.try_sum(revenue()).alias("r"))
     regions = dimension_copies(stores, ["store_key", "store_region"], "store_key")
     per_region = (
         per_store.join(regions, "store_key")
         .groupBy("store_region")
-        .agg(F.sum(F.col("r") * F.col("copies")).alias("r"))
+        .agg(F.try_sum(F.try_multiply(F.col("r"), F.col("copies"))).alias("r"))
     )
-    total = per_region.agg(F.sum("r")).scalar()
+    total = per_region.agg(F.try_sum("r")).scalar()
     return per_region.select(
         "store_region",
         _money(F.col("r")).alias("revenue"),
-        round_ratio(F.col("r") * 100, total).cast("double").alias("share_pct"),
+        percent("r", total).cast("double").alias("share_pct"),
     )
 
 
@@ -247,7 +295,7 @@ def sales_overview(lines: DataFrame) -> DataFrame:
     """One row: lines, total revenue, revenue per line, date span and lines per day."""
     agg = lines.agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.sum(revenue()).alias("total"),
+        F.try_sum(revenue()).alias("total"),
         F.min("transaction_date").alias("earliest"),
         F.max("transaction_date").alias("latest"),
     )
@@ -255,7 +303,7 @@ def sales_overview(lines: DataFrame) -> DataFrame:
     return agg.select(
         "line_count",
         _money(F.col("total")).alias("total_revenue"),
-        round_ratio(F.col("total"), F.col("line_count")).cast("double").alias("revenue_per_line"),
+        round_ratio(F.col("total"), F.col("line_count").cast("decimal(20,0)") * 100).cast("double").alias("revenue_per_line"),
         "earliest",
         "latest",
         span.alias("days_span"),
@@ -276,7 +324,7 @@ def catalog_coverage(lines: DataFrame, products: DataFrame) -> DataFrame:
     return catalog.agg(F.count(F.lit(1)).alias("catalog_skus")).select(
         "catalog_skus",
         sold_count.alias("sold_skus"),
-        round_ratio(sold_count * 100, F.col("catalog_skus")).cast("double").alias("coverage_pct"),
+        percent(sold_count, F.col("catalog_skus")).cast("double").alias("coverage_pct"),
     )
 
 
@@ -290,8 +338,8 @@ def store_totals(lines: DataFrame) -> DataFrame:
     agg = lines.groupBy("store_key").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.sum(revenue()).alias("r"),
-        F.sum(profit()).alias("p"),
+        F.try_sum(revenue()).alias("r"),
+        F.try_sum(profit()).alias("p"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
     )
@@ -311,7 +359,7 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     agg = lines.groupBy(F.to_date("transaction_date").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.sum(revenue()).alias("r"),
+        F.try_sum(revenue()).alias("r"),
     )
     return agg.select("sale_date", "line_count", F.col("units").cast("bigint"), _money(F.col("r")).alias("revenue"))
 

@@ -20,18 +20,7 @@ from tessera.operators.quality import (
     schema_report,
 )
 from tessera.operators.relational import status
-from tessera.plans.retail.analytics import EXCLUDED_STORE
-
-TYPED_COLUMNS = [
-    "transaction_date",
-    "order_number",
-    "sku_number",
-    "quantity",
-    "cost_per_unit",
-    "price_per_unit",
-    "store_key",
-    "customer_key",
-]
+from tessera.plans.retail.analytics import EXCLUDED_STORE, TYPED_COLUMNS
 
 # Columns and types a landed retail line must carry.
 RAW_LINE_TYPES = {
@@ -46,9 +35,19 @@ RAW_LINE_TYPES = {
 }
 
 
+# A unit amount is NULL exactly when its whole cents are, so NULLs of the
+# decimal columns are counted on the cheaper integer columns.
+NULL_SOURCE = {"cost_per_unit": "cost_cents", "price_per_unit": "price_cents"}
+
+
+def _null_view(lines: DataFrame) -> DataFrame:
+    """The typed columns for NULL counting."""
+    return lines.select(*[F.col(NULL_SOURCE.get(c, c)).alias(c) for c in TYPED_COLUMNS])
+
+
 def transaction_null_profile(lines: DataFrame) -> DataFrame:
     """NULLs per typed column and in total, with completeness and PASS/FAIL."""
-    return null_profile(lines, TYPED_COLUMNS)
+    return null_profile(_null_view(lines), TYPED_COLUMNS)
 
 
 def business_rules(as_of: dt.date) -> dict[str, Column]:
@@ -56,9 +55,9 @@ def business_rules(as_of: dt.date) -> dict[str, Column]:
     cutoff = timestamp_literal(dt.datetime.combine(as_of, dt.time()))
     return {
         "negative_quantity": F.col("quantity") < 0,
-        "negative_price": F.col("price_per_unit") < 0,
-        "price_below_cost": F.col("price_per_unit") < F.col("cost_per_unit"),
-        "negative_cost": F.col("cost_per_unit") < 0,
+        "negative_price": F.col("price_cents") < 0,
+        "price_below_cost": F.col("price_cents") < F.col("cost_cents"),
+        "negative_cost": F.col("cost_cents") < 0,
         "future_date": F.col("transaction_date") >= cutoff,
     }
 
@@ -73,7 +72,8 @@ def line_quality_counts(lines: DataFrame, as_of: dt.date) -> DataFrame:
 
     Both reports come from this row, so the lines are scanned once.
     """
-    return lines.agg(*null_profile_aggs(TYPED_COLUMNS), *rule_count_aggs(business_rules(as_of)))
+    view = lines.select(*[F.col(NULL_SOURCE.get(c, c)).alias(c) for c in TYPED_COLUMNS], "price_cents", "cost_cents")
+    return view.agg(*null_profile_aggs(TYPED_COLUMNS), *rule_count_aggs(business_rules(as_of)))
 
 
 def reports_from_counts(counts: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:

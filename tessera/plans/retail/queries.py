@@ -38,7 +38,7 @@ def _products(spark: SparkSession, folder: str) -> DataFrame:
 
 def typed_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines typed and renamed, sale time parsed, unit money in cents."""
-    return _lines(spark, folder)
+    return _lines(spark, folder).select(*A.TYPED_COLUMNS)
 
 
 def line_measures(spark: SparkSession, folder: str) -> DataFrame:

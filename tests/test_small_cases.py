@@ -264,3 +264,20 @@ def test_approx_reach_within_five_percent(spark, request, where):
         a = approx[r["store_region"]]
         assert abs(a["approx_customers"] - r["c"]) <= 0.05 * r["c"]
         assert abs(a["approx_orders"] - r["o"]) <= 0.05 * r["o"]
+
+
+def test_unit_cents_equals_exact_decimal_cents(spark):
+    import random
+
+    from tessera.functions import unit_cents
+
+    rng = random.Random(11)
+    values = [1.005, -1.005, 2.345, -2.345, 0.005, -0.005, 1.00499999, 1.0050000001, 99999999.99, 99999999.994,
+              99999999.995, 99999999.996, -99999999.996, 1e8, 1e-5, 0.0, -0.0, 17.4488, 123.45675, 1e15,
+              float("nan"), float("inf"), float("-inf"), None]
+    values += [round(rng.uniform(-1e4, 1e4), rng.randint(0, 6)) for _ in range(3000)]
+    values += [rng.uniform(-1e6, 1e6) for _ in range(1000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    exact = (F.col("v").try_cast("decimal(10,2)") * 100).cast("long")
+    bad = df.filter(~unit_cents("v").eqNullSafe(exact))
+    assert bad.count() == 0, bad.limit(5).collect()
