@@ -4,7 +4,7 @@ Queries whose ids are open (the secure and enriched tables) have no
 statement here; their tests compare every other column.
 """
 
-from tessera.plans.sql_text import iso_date, ratio
+from tessera.plans.sql_text import iso_date, ratio, utc_wall_time
 
 FLAT = """
 WITH e AS (SELECT CompanyID AS company_id, unnest(CompanyInfo) AS entry FROM company_docs),
@@ -51,18 +51,24 @@ SELECT sha256(email) AS email_hash, email AS original_email FROM f
 WHERE sha256(email) IN (SELECT email_hash FROM lookup_requests WHERE email_hash IS NOT NULL)
 """
 
-AUDIT_LOOKUPS_SQL = f"""
+AUDIT_LOOKUPS_SQL = utc_wall_time(
+    f"""
 WITH k AS (SELECT DISTINCT sha256(email) AS h FROM ({FLAT}) WHERE email IS NOT NULL)
 SELECT request_id, requester, requested_at, email_hash,
        CASE WHEN email_hash IS NULL OR NOT regexp_full_match(email_hash, '[0-9a-f]{{64}}') THEN 'invalid'
             WHEN email_hash IN (SELECT h FROM k) THEN 'found' ELSE 'not_found' END AS outcome
 FROM lookup_requests
-"""
+""",
+    ['requested_at'],
+)
 
-APPLY_RETENTION_SQL = """
+APPLY_RETENTION_SQL = utc_wall_time(
+    """
 SELECT * FROM lookup_requests
 WHERE requested_at >= TIMESTAMPTZ '2024-10-02 00:00:00+00' AND requested_at <= TIMESTAMPTZ '2024-12-31 00:00:00+00'
-"""
+""",
+    ['requested_at'],
+)
 
 CUSTOMERS_BY_ROLE_SQL = f"SELECT role, CAST(count(*) AS BIGINT) AS customer_count FROM ({FLAT}) GROUP BY role"
 
@@ -103,14 +109,17 @@ SELECT company_id, CAST(count(*) AS BIGINT) AS customers,
 FROM ({FLAT}) GROUP BY company_id
 """
 
-REQUESTER_ACTIVITY_SQL = f"""
+REQUESTER_ACTIVITY_SQL = utc_wall_time(
+    f"""
 WITH k AS (SELECT DISTINCT sha256(email) AS h FROM ({FLAT}) WHERE email IS NOT NULL)
 SELECT requester, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(DISTINCT email_hash) AS BIGINT) AS distinct_hashes,
        CAST(count(*) FILTER (WHERE email_hash IN (SELECT h FROM k)) AS BIGINT) AS found,
        min(requested_at) AS first_at, max(requested_at) AS last_at
 FROM lookup_requests GROUP BY requester
-"""
+""",
+    ['first_at', 'last_at'],
+)
 
 _MASKED = "regexp_full_match(email, '(?s)\\*+@.+\\..+')"
 

@@ -4,7 +4,7 @@ They run over the landed tables registered as views under their own names
 (``institutions``, ``enrollment_stats``, ``directory_responses``).
 """
 
-from tessera.plans.sql_text import ratio
+from tessera.plans.sql_text import ratio, utc_wall_time
 
 # A 200 response whose body is one complete JSON array.
 USABLE = (
@@ -21,11 +21,14 @@ FIELDS = (
     "struct_extract(r, 'domains') AS domains, struct_extract(r, 'web_pages') AS web_pages"
 )
 
-INSTITUTIONS_FROM_RESPONSES_SQL = f"""
+INSTITUTIONS_FROM_RESPONSES_SQL = utc_wall_time(
+    f"""
 WITH ok AS (SELECT response_id, url, fetched_at, body FROM directory_responses WHERE {USABLE}),
 e AS (SELECT response_id, url, fetched_at, unnest(from_json(body, {ELEMENT})) AS r FROM ok)
 SELECT response_id, url, fetched_at, {FIELDS} FROM e
-"""
+""",
+    ['fetched_at'],
+)
 
 DIRECTORY_WITH_FALLBACK_SQL = f"""
 WITH l AS (SELECT * FROM directory_responses
@@ -39,14 +42,17 @@ SELECT name, country, alpha_two_code, state_province, domains, web_pages, 'snaps
 FROM institutions WHERE NOT (SELECT ok FROM ok)
 """
 
-DIRECTORY_SNAPSHOT_REFRESH_SQL = f"""
+DIRECTORY_SNAPSHOT_REFRESH_SQL = utc_wall_time(
+    f"""
 WITH g AS (
   SELECT url, max(fetched_at) FILTER (WHERE {USABLE} AND fetched_at <= TIMESTAMPTZ '2024-03-01 00:00:00+00') AS last_good_at
   FROM directory_responses GROUP BY url)
 SELECT url, last_good_at,
        CASE WHEN last_good_at > TIMESTAMPTZ '2024-02-29 23:00:00+00' THEN 'reuse' ELSE 'fetch' END AS action
 FROM g
-"""
+""",
+    ['last_good_at'],
+)
 
 INSTITUTIONS_WITHOUT_DOMAINS_SQL = "SELECT name, country, alpha_two_code, state_province, web_pages FROM institutions"
 
@@ -185,7 +191,10 @@ INSTITUTIONS_SQL_INSERTS_SQL = (
     + " || ');' FROM institutions"
 )
 
-ARCHIVE_RAW_RESPONSES_SQL = "SELECT response_id, url, fetched_at, http_status, body FROM directory_responses"
+ARCHIVE_RAW_RESPONSES_SQL = utc_wall_time(
+    "SELECT response_id, url, fetched_at, http_status, body FROM directory_responses",
+    ['fetched_at'],
+)
 
 DIRECTORY_JOB_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, country ASC NULLS FIRST) AS INTEGER) AS rank,
@@ -207,9 +216,12 @@ SELECT country, year, CAST(count(*) AS BIGINT) AS versions, min(total_enrolled)
 FROM enrollment_stats GROUP BY country, year HAVING count(*) > 1
 """
 
-RESPONSE_STATUS_SUMMARY_SQL = f"""
+RESPONSE_STATUS_SUMMARY_SQL = utc_wall_time(
+    f"""
 SELECT url, CAST(count(*) AS BIGINT) AS fetches, CAST(count(*) FILTER (WHERE {USABLE}) AS BIGINT) AS usable_fetches,
        CAST(count(*) FILTER (WHERE http_status >= 400) AS BIGINT) AS error_fetches,
        max(fetched_at) AS last_fetched_at, max(fetched_at) FILTER (WHERE {USABLE}) AS last_usable_at
 FROM directory_responses GROUP BY url
-"""
+""",
+    ['last_fetched_at', 'last_usable_at'],
+)

@@ -5,7 +5,7 @@ They run over the landed tables registered as views under their own names
 the Spark results by the test suite.
 """
 
-from tessera.plans.sql_text import cents, ratio, sale_time
+from tessera.plans.sql_text import cents, ratio, sale_time, utc_wall_time
 
 TYPED_LINES = f"""
 SELECT {sale_time()} AS transaction_date, order_number, sku_number, quantity,
@@ -178,21 +178,27 @@ WITH s AS (
 SELECT *, CASE WHEN orphan_count = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM s
 """
 
-ORPHAN_LINES_SQL = """
+ORPHAN_LINES_SQL = utc_wall_time(
+    """
 SELECT order_number, sku_number, product_name, quantity, price, store_key, ingested_at
 FROM txn_lines t
 WHERE sku_number IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.sku_number = t.sku_number)
-"""
+""",
+    ['ingested_at'],
+)
 
-DUPLICATE_LINES_SQL = """
+DUPLICATE_LINES_SQL = utc_wall_time(
+    """
 SELECT date, order_number, sku_number, store_key, quantity, price,
        CAST(count(*) AS BIGINT) AS copies, min(ingested_at) AS first_ingested_at,
        max(ingested_at) AS last_ingested_at
 FROM txn_lines
 GROUP BY date, order_number, product_name, sku_number, quantity, cost, price, store_key, cust_key, customer_name
 HAVING count(*) > 1
-"""
+""",
+    ['first_ingested_at', 'last_ingested_at'],
+)
 
 SALES_DATE_RANGE_SQL = f"""
 WITH l AS (SELECT date, {sale_time()} AS t FROM txn_lines)
@@ -232,12 +238,15 @@ UNION ALL SELECT 'top_products', CAST(count(*) AS BIGINT) FROM ({TOP_PRODUCTS_SQ
 UNION ALL SELECT 'top_regions', CAST(count(*) AS BIGINT) FROM ({TOP_REGIONS_SQL})
 """
 
-DEDUPLICATED_LINES_SQL = """
+DEDUPLICATED_LINES_SQL = utc_wall_time(
+    """
 SELECT date, order_number, product_name, sku_number, quantity, cost, price, store_key, cust_key, customer_name,
        min(ingested_at) AS first_ingested_at, CAST(count(*) AS BIGINT) AS deliveries
 FROM txn_lines
 GROUP BY date, order_number, product_name, sku_number, quantity, cost, price, store_key, cust_key, customer_name
-"""
+""",
+    ['first_ingested_at'],
+)
 
 PRODUCT_NAME_DRIFT_SQL = """
 WITH t AS (SELECT sku_number, product_name AS till_name, count(*) AS lines FROM txn_lines

@@ -39,3 +39,14 @@ def sale_time(col: str = "date") -> str:
 def iso_date(col: str) -> str:
     """Exact ``yyyy-MM-dd`` parse; anything else NULL."""
     return f"(CASE WHEN regexp_full_match({col}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({col}, '%Y-%m-%d')::DATE END)"
+
+
+def utc_wall_time(sql: str, columns: list[str]) -> str:
+    """The statement with zone-aware timestamp ``columns`` given as UTC wall time.
+
+    Spark returns timestamps without a zone; converting the stored instants
+    to plain UTC timestamps makes both sides the same kind of value whatever
+    the DuckDB session's zone.
+    """
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({sql}) AS q"
