@@ -220,3 +220,34 @@ def landing_delay_profile(raw_lines: DataFrame) -> DataFrame:
     delay = F.datediff(F.to_date("ingested_at"), F.to_date(parse_timestamp("date")))
     banded = raw_lines.select(bucketize(delay, DELAY_BANDS, "unknown").alias("delay_band"))
     return group_share(banded, "delay_band", "lines", "pct")
+
+
+def key_skew_report(raw_lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` stores and ``k`` SKUs holding the most lines, with their share.
+
+    One row per (key_type, rank): key_type 'store' or 'sku', key_value as
+    text (NULL keys form their own group), lines and percentage of all lines.
+    Used to decide salting and skew-join settings before a large run. Lines
+    are counted per key with partial aggregation; only the top ``k`` of each
+    kind are kept, which is the point of the report.
+    """
+    from tessera.functions import percent
+    from tessera.operators.relational import ranked
+
+    total = raw_lines.agg(F.count(F.lit(1))).scalar()
+    parts = []
+    for key_type, column in (("store", "store_key"), ("sku", "sku_number")):
+        counts = raw_lines.groupBy(F.col(column).cast("string").alias("key_value")).agg(
+            F.count(F.lit(1)).alias("lines")
+        )
+        top = ranked(counts, [F.col("lines").desc(), F.col("key_value").asc_nulls_first()], k)
+        parts.append(
+            top.select(
+                F.lit(key_type).alias("key_type"),
+                "rank",
+                "key_value",
+                "lines",
+                percent(F.col("lines"), total).cast("double").alias("share_pct"),
+            )
+        )
+    return parts[0].unionByName(parts[1])

@@ -143,6 +143,10 @@ def landing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     return C.landing_delay_profile(_raw(spark, folder))
 
 
+def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    return C.key_skew_report(_raw(spark, folder))
+
+
 # Declared schemas of the landed retail inputs.
 LINES_SCHEMA = (
     "date string, order_number bigint, product_name string, sku_number string, quantity int, "

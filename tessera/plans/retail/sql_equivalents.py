@@ -267,3 +267,18 @@ SELECT delay_band, CAST(count(*) AS BIGINT) AS lines,
        {ratio('count(*) * 100', '(SELECT count(*) FROM b)')} AS pct
 FROM b GROUP BY delay_band
 """
+
+
+def _skew(key_type: str, column: str) -> str:
+    return f"""
+SELECT '{key_type}' AS key_type, CAST(rank AS INTEGER) AS rank, key_value, CAST(lines AS BIGINT) AS lines,
+       {ratio('lines * 100', '(SELECT count(*) FROM txn_lines)')} AS share_pct
+FROM (SELECT CAST({column} AS VARCHAR) AS key_value, count(*) AS lines,
+             row_number() OVER (ORDER BY count(*) DESC, CAST({column} AS VARCHAR) ASC NULLS FIRST) AS rank
+      FROM txn_lines GROUP BY 1) AS g
+WHERE rank <= 10
+"""
+
+
+KEY_SKEW_REPORT_SQL = _skew("store", "store_key") + " UNION ALL " + _skew("sku", "sku_number")
+

@@ -32,6 +32,7 @@ CASES = [
     (Q.deduplicated_lines, S.DEDUPLICATED_LINES_SQL),
     (Q.product_name_drift, S.PRODUCT_NAME_DRIFT_SQL),
     (Q.landing_delay_profile, S.LANDING_DELAY_PROFILE_SQL),
+    (Q.key_skew_report, S.KEY_SKEW_REPORT_SQL),
 ]
 
 
