@@ -1,9 +1,8 @@
 """Directory queries over a folder of landed tables (``institutions``,
 ``enrollment_stats``, ``directory_responses``).
 
-Parameters are the published directory analysis's: the top three
-countries, the requested countries UK, France and China (UK meaning United
-Kingdom), enrollment for the year 2020.
+Default parameters: the top three countries, the requested countries UK,
+France and China (UK meaning United Kingdom), enrollment for the year 2020.
 """
 
 from __future__ import annotations

@@ -37,7 +37,7 @@ from tessera.functions import (
 )
 from tessera.operators.relational import group_share, top_k
 
-# Store left out of product rankings in the published retail analysis.
+# Store left out of product rankings by default.
 EXCLUDED_STORE = 443
 PRODUCT_KEYS = ["sku_number", "product_name", "product_type", "product_family"]
 # The published columns of a typed line, in order.

@@ -2,9 +2,9 @@
 
 Each function takes a session and the folder holding ``txn_lines``,
 ``store_details`` and ``product_catalog`` and returns a lazy DataFrame (the
-job functions also write their outputs first). Parameters are the published
-retail analysis's: store 443 left out of product rankings, a 500,000 revenue
-threshold, the ten best products and the three best regions.
+job functions also write their outputs first). Default parameters: store 443
+left out of product rankings, a 500,000 revenue threshold, the ten best
+products and the three best regions.
 """
 
 from __future__ import annotations
