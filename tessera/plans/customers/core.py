@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import (
     age_years,
@@ -57,22 +58,50 @@ AGE_BANDS = [("Under 30", None, 29), ("30-50", 30, 50), ("Over 50", 51, None)]
 HEX64 = "^[0-9a-f]{64}$"
 
 
+# The nested company documents, declared so readers need not infer them.
+COMPANY_DOCS_SCHEMA = (
+    "CompanyID string, CompanyInfo array<struct<Name: string, Customers: array<struct<Birth: string, "
+    "Email: string, Name: string, Phone: string, `Place of Birth`: string, Role: string>>>>"
+)
+
+
+def _field(struct: Column, dtype: T.DataType, name: str) -> Column:
+    """A struct field, or NULL text when the (inferred) struct lacks it."""
+    if isinstance(dtype, T.StructType) and name in dtype.fieldNames():
+        return struct.getField(name)
+    return F.lit(None).cast("string")
+
+
+def _element_type(schema: T.StructType, *path: str) -> T.DataType:
+    dtype: T.DataType = schema
+    for name in path:
+        if not isinstance(dtype, T.StructType) or name not in dtype.fieldNames():
+            return T.NullType()
+        dtype = dtype[name].dataType
+        if isinstance(dtype, T.ArrayType):
+            dtype = dtype.elementType
+    return dtype
+
+
 def flatten_customers(docs: DataFrame) -> DataFrame:
     """One row per customer of each entry of each document, as raw text.
 
     NULL or empty entry and customer lists give no rows, and a repeated
     document repeats its rows. Company id and entry name are carried down.
+    Fields missing from an inferred schema come out as NULL.
     """
+    entry_type = _element_type(docs.schema, "CompanyInfo")
+    customer_type = _element_type(docs.schema, "CompanyInfo", "Customers")
     entries = docs.select(F.col("CompanyID").alias("company_id"), F.explode("CompanyInfo").alias("entry"))
     people = entries.select(
         "company_id",
-        F.col("entry").getField("Name").alias("company_name"),
+        _field(F.col("entry"), entry_type, "Name").alias("company_name"),
         F.explode(F.col("entry").getField("Customers")).alias("c"),
     )
     return people.select(
         "company_id",
         "company_name",
-        *[F.col("c").getField(field).alias(name) for field, name in CUSTOMER_FIELDS.items()],
+        *[_field(F.col("c"), customer_type, field).alias(name) for field, name in CUSTOMER_FIELDS.items()],
     )
 
 

@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 # the null marker is a NUL character that no exported text consists of, so only
 # an unquoted empty field reads as NULL and a quoted one reads as ''.
 CSV_NULL_MARKER = "\u0000"
+# Timestamps keep their microseconds and an explicit offset in CSV and JSON text.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _csv_write_options() -> dict[str, str]:
@@ -29,6 +31,7 @@ def _csv_write_options() -> dict[str, str]:
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "timestampFormat": TEXT_TIMESTAMP_FORMAT,
     }
 
 
@@ -40,6 +43,7 @@ def _csv_read_options() -> dict[str, str]:
         "nullValue": CSV_NULL_MARKER,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "timestampFormat": TEXT_TIMESTAMP_FORMAT,
         "mode": "FAILFAST",
     }
 
@@ -66,23 +70,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return spark.read.schema(schema).options(**_csv_read_options()).csv(path)
 
 
-# Timestamps keep their microseconds and an explicit offset in JSON text.
-JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-
 def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one JSON object per line; NULL fields are written as ``null``."""
     (
         df.write.mode(mode)
         .option("ignoreNullFields", "false")
-        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
         .json(path)
     )
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read JSON lines written by :func:`write_json_lines` with a declared schema."""
-    return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+    return spark.read.schema(schema).option("timestampFormat", TEXT_TIMESTAMP_FORMAT).json(path)
 
 
 def save_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet", mode: str = "overwrite") -> None:
