@@ -132,12 +132,7 @@ def dimension_copies(dim: DataFrame, columns: Sequence[str], key: str) -> DataFr
 
 
 def _product_sales(lines: DataFrame, exclude_stores: Sequence[int]) -> DataFrame:
-    kept = lines.filter(
-        F.col("store_key").isNotNull()
-        & ~F.col("store_key").isin(list(exclude_stores))
-        & F.col("sku_number").isNotNull()
-    )
-    return kept.groupBy("sku_number").agg(
+    return _kept_lines(lines, exclude_stores).groupBy("sku_number").agg(
         F.try_sum(revenue()).alias("revenue"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_number").alias("total_orders"),
@@ -196,6 +191,14 @@ def products_over_threshold(
     return _product_columns(p.filter(_above(min_revenue)))
 
 
+def _kept_lines(lines: DataFrame, exclude_stores: Sequence[int]) -> DataFrame:
+    return lines.filter(
+        F.col("store_key").isNotNull()
+        & ~F.col("store_key").isin(list(exclude_stores))
+        & F.col("sku_number").isNotNull()
+    )
+
+
 def top_products(
     lines: DataFrame,
     products: DataFrame,
@@ -206,10 +209,30 @@ def top_products(
     """The ``k`` products with the highest revenue above ``min_revenue``.
 
     Ties are broken by the four product columns ascending (NULL first).
+    Ranking needs only revenue, so products are ranked from per-SKU sums
+    (one partial aggregation, no distinct counting). Distinct orders and
+    stores are then counted for the lines of the winning SKUs alone, found
+    by a semi-join against at most ``k`` SKUs, whose broadcast is bounded by
+    ``k`` whatever the data size.
     """
-    p = product_revenue(lines, products, exclude_stores).filter(_above(min_revenue))
-    ranked = top_k(p, [F.col("revenue_cents").desc(), *[F.col(c).asc() for c in PRODUCT_KEYS]], k)
-    return _product_columns(ranked)
+    kept = _kept_lines(lines, exclude_stores)
+    sums = kept.groupBy("sku_number").agg(F.try_sum(revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+    catalog = dimension_copies(products, PRODUCT_KEYS, "sku_number")
+    candidates = sums.join(catalog, "sku_number").select(
+        *PRODUCT_KEYS,
+        F.try_multiply(F.col("revenue"), F.col("copies")).alias("revenue_cents"),
+        F.try_multiply(F.col("units"), F.col("copies")).alias("total_units_sold"),
+    )
+    order = [F.col("revenue_cents").desc(), *[F.col(c).asc() for c in PRODUCT_KEYS]]
+    best = top_k(candidates.filter(_above(min_revenue)), order, k)
+    # Every winner has lines (its revenue comes from them), so an inner join
+    # to the winners keeps them all; a SKU listed twice matches both rows.
+    winners_lines = kept.select("sku_number", "order_number", "store_key").join(F.broadcast(best), "sku_number")
+    counted = winners_lines.groupBy(*PRODUCT_KEYS, "revenue_cents", "total_units_sold").agg(
+        F.count_distinct("order_number").alias("total_orders"),
+        F.count_distinct("store_key").alias("stores_sold_in"),
+    )
+    return _product_columns(counted.orderBy(*order))
 
 
 def _region_lines(lines: DataFrame, stores: DataFrame) -> DataFrame:

@@ -187,7 +187,9 @@ def test_plans_push_filters_and_avoid_python(spark, sf_small):
     plan = _plan(RQ.top_products(spark, sf_small))
     assert "TakeOrderedAndProject" in plan
     assert "PushedFilters: [IsNotNull(store_key), Not(EqualTo(store_key,443))" in plan
-    assert "ReadSchema: struct<order_number:bigint,sku_number:string,quantity:int,price:double,store_key:bigint>" in plan
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "txn_lines" in line]
+    assert scans and all("ingested_at" not in s and "customer_name" not in s for s in scans)
+    assert all("PushedFilters: [IsNotNull(store_key), Not(EqualTo(store_key,443))" in s for s in scans)
     for q in (RQ.top_regions, RQ.store_totals, RQ.region_revenue_share):
         p = _plan(q(spark, sf_small))
         assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
