@@ -197,21 +197,29 @@ def run_customer_job(spark: SparkSession, docs: DataFrame, out: str, restricted:
     written to the report but never blocks the writes. No step prints data.
     """
     flat = K.flatten_customers(docs)
-    secure = K.secure_customers(flat, as_of)
     secure_path = f"{out}/secure_customers"
-    sinks.write_parquet(secure, f"{secure_path}/parquet")
-    published = spark.read.parquet(f"{secure_path}/parquet")
-    sinks.write_csv(published, f"{secure_path}/csv")
-
     reference_path = f"{restricted}/email_reference"
-    sinks.write_parquet(K.email_reference(flat, as_of), f"{reference_path}/parquet")
-    sinks.write_csv(spark.read.parquet(f"{reference_path}/parquet"), f"{reference_path}/csv")
-
-    sinks.write_parquet(C.validation_report(published, docs), f"{out}/validation_report", files=1)
-    sinks.write_parquet(K.customers_by_role(flat), f"{out}/summary/by_role", files=1)
-    sinks.write_parquet(K.domain_distribution(flat), f"{out}/summary/by_domain", files=1)
-    sinks.write_parquet(K.age_distribution(flat, as_of.date()), f"{out}/summary/by_age")
-    return published
+
+    def publish_secure_table() -> None:
+        sinks.write_parquet(K.secure_customers(flat, as_of), f"{secure_path}/parquet")
+        landed = spark.read.parquet(f"{secure_path}/parquet")
+        sinks.run_together(
+            lambda: sinks.write_csv(landed, f"{secure_path}/csv"),
+            lambda: sinks.write_parquet(C.validation_report(landed, docs), f"{out}/validation_report", files=1),
+        )
+
+    def publish_reference() -> None:
+        sinks.write_parquet(K.email_reference(flat, as_of), f"{reference_path}/parquet")
+        sinks.write_csv(spark.read.parquet(f"{reference_path}/parquet"), f"{reference_path}/csv")
+
+    sinks.run_together(
+        publish_secure_table,
+        publish_reference,
+        lambda: sinks.write_parquet(K.customers_by_role(flat), f"{out}/summary/by_role", files=1),
+        lambda: sinks.write_parquet(K.domain_distribution(flat), f"{out}/summary/by_domain", files=1),
+        lambda: sinks.write_parquet(K.age_distribution(flat, as_of.date()), f"{out}/summary/by_age", files=1),
+    )
+    return spark.read.parquet(f"{secure_path}/parquet")
 
 
 def customer_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,13 +186,14 @@ def publish_to_database(
     Each result is computed once: it is written as Parquet first, and the
     database copy is loaded from that file. A failed write raises.
     """
-    rows = []
-    for table, df in results.items():
+
+    def publish(table: str, df: DataFrame) -> tuple[str, int, int, str]:
         path = f"{parquet_root}/{table}"
-        written = sinks.observed_write(df, lambda d, p=path: sinks.write_parquet(d, p))
+        written = sinks.observed_write(df, lambda d: sinks.write_parquet(d, path))
         sinks.write_jdbc(spark.read.parquet(path), target, table)
-        read_back = sinks.read_jdbc(spark, target, table).count()
-        rows.append(sinks.verification_row(table, written, read_back))
+        return sinks.verification_row(table, written, sinks.read_jdbc(spark, target, table).count())
+
+    rows = sinks.run_together(*[lambda t=table, d=df: publish(t, d) for table, df in results.items()])
     return spark.createDataFrame(rows, "table_name string, written bigint, read_back bigint, status string")
 
 

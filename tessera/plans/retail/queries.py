@@ -196,19 +196,22 @@ def run_retail_job(
     from tessera import sinks
 
     lines = A.typed_lines(raw)
-    sinks.write_parquet(C.line_quality_counts(lines, RULES_AS_OF), f"{out}/quality/line_counts", files=1)
-    nulls, rules = C.reports_from_counts(spark.read.parquet(f"{out}/quality/line_counts"), RULES_AS_OF)
-    sinks.write_parquet(nulls, f"{out}/quality/null_profile", files=1)
-    sinks.write_parquet(rules, f"{out}/quality/rule_checks", files=1)
     results = {
         "top_products": A.top_products(lines, products, exclude_stores, min_revenue, top_k),
         "top_regions": A.top_regions(lines, stores, regions_k),
     }
-    published = {}
-    for name, df in results.items():
-        sinks.write_parquet(df, f"{out}/{name}")
-        published[name] = spark.read.parquet(f"{out}/{name}")
-        sinks.write_csv(published[name], f"{out}/csv/{name}", files=1)
+    counts_path = f"{out}/quality/line_counts"
+    sinks.run_together(
+        lambda: sinks.write_parquet(C.line_quality_counts(lines, RULES_AS_OF), counts_path, files=1),
+        *[lambda n=name, d=df: sinks.write_parquet(d, f"{out}/{n}") for name, df in results.items()],
+    )
+    nulls, rules = C.reports_from_counts(spark.read.parquet(counts_path), RULES_AS_OF)
+    published = {name: spark.read.parquet(f"{out}/{name}") for name in results}
+    sinks.run_together(
+        lambda: sinks.write_parquet(nulls, f"{out}/quality/null_profile", files=1),
+        lambda: sinks.write_parquet(rules, f"{out}/quality/rule_checks", files=1),
+        *[lambda n=name, d=df: sinks.write_csv(d, f"{out}/csv/{n}", files=1) for name, df in published.items()],
+    )
     return A.dataset_profile(
         {"transactions": raw, "stores": stores, "products": products, **published}
     )

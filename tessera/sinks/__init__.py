@@ -8,7 +8,7 @@ read-back of the target.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -222,3 +222,19 @@ def write_many(spark: SparkSession, df: DataFrame, root: str, formats: Sequence[
         rows.append(verification_row(fmt, written, read(f"{root}/{fmt}").count()))
     return spark.createDataFrame(rows, "target string, rows_written bigint, rows_read bigint, status string")
 
+
+def run_together(*actions: Callable[[], object]) -> list[object]:
+    """Run independent Spark actions (such as writes) at the same time.
+
+    Spark accepts jobs from several threads; while one job's last stage is
+    small or skewed, the others keep the remaining executors busy. Every
+    action runs to completion; the first error is then raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return [f.result() for f in futures]

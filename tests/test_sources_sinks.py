@@ -92,3 +92,17 @@ def test_sql_inserts_quote_and_null(spark):
     df = spark.createDataFrame([("O'Brien", None, ["a'b"])], "name string, country string, pages array<string>")
     stmt = sinks.sql_inserts(df, "t", ["name", "country", "pages"]).first()["statement"]
     assert stmt == """INSERT INTO t (name, country, pages) VALUES ('O''Brien', NULL, '["a''b"]');"""
+
+
+def test_run_together_finishes_all_and_raises_first_error(spark, scratch):
+    import pytest
+
+    df = spark.range(10)
+    with pytest.raises(ValueError, match="boom"):
+        sinks.run_together(
+            lambda: sinks.write_parquet(df, f"{scratch}/a"),
+            lambda: (_ for _ in ()).throw(ValueError("boom")),
+            lambda: sinks.write_parquet(df, f"{scratch}/b"),
+        )
+    assert spark.read.parquet(f"{scratch}/a").count() == 10 and spark.read.parquet(f"{scratch}/b").count() == 10
+    assert sinks.run_together(lambda: 1, lambda: 2) == [1, 2]
