@@ -215,8 +215,10 @@ def run_customer_job(spark: SparkSession, docs: DataFrame, out: str, restricted:
     sinks.run_together(
         publish_secure_table,
         publish_reference,
-        lambda: sinks.write_parquet(K.customers_by_role(flat), f"{out}/summary/by_role", files=1),
-        lambda: sinks.write_parquet(K.domain_distribution(flat), f"{out}/summary/by_domain", files=1),
+        # Roles and domains grow with the data, so they are written in parallel;
+        # the age summary has at most four bands.
+        lambda: sinks.write_parquet(K.customers_by_role(flat), f"{out}/summary/by_role"),
+        lambda: sinks.write_parquet(K.domain_distribution(flat), f"{out}/summary/by_domain"),
         lambda: sinks.write_parquet(K.age_distribution(flat, as_of.date()), f"{out}/summary/by_age", files=1),
     )
     return spark.read.parquet(f"{secure_path}/parquet")
