@@ -222,6 +222,7 @@ def keyed_ids(flat: DataFrame) -> DataFrame:
 
 
 def customers_by_role(flat: DataFrame) -> DataFrame:
+    """Customers per role as stored (NULL a group)."""
     return flat.groupBy("role").agg(F.count(F.lit(1)).alias("customer_count"))
 
 
@@ -232,10 +233,12 @@ def domain_distribution(flat: DataFrame) -> DataFrame:
 
 
 def with_age(flat: DataFrame, as_of: dt.date) -> DataFrame:
+    """Flattened customers with the typed birth date ``dob`` and ``age`` at ``as_of``."""
     return flat.withColumn("dob", parse_date("date_of_birth")).withColumn("age", age_years("dob", as_of))
 
 
 def age_statistics(flat: DataFrame, as_of: dt.date) -> DataFrame:
+    """Customer total and minimum, maximum and unrounded mean age."""
     aged = with_age(flat, as_of)
     return aged.agg(
         F.count(F.lit(1)).alias("total_customers"),
@@ -246,6 +249,7 @@ def age_statistics(flat: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def role_demographics(flat: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per role: customers, mean age, earliest and latest birth date."""
     aged = with_age(flat, as_of)
     return aged.groupBy("role").agg(
         F.count(F.lit(1)).alias("customer_count"),
@@ -256,6 +260,7 @@ def role_demographics(flat: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def age_distribution(flat: DataFrame, as_of: dt.date) -> DataFrame:
+    """Customers per age band; a missing age gets the ``Unknown`` band."""
     aged = with_age(flat, as_of)
     band = bucketize("age", AGE_BANDS, default="Unknown")
     return aged.groupBy(band.alias("age_group")).agg(F.count(F.lit(1)).alias("customer_count"))

@@ -39,18 +39,22 @@ def _secure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per customer of every company document."""
     return _flat(spark, folder)
 
 
 def enrich_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened customers with typed birth date, age, load time and a unique id."""
     return K.enrich_customers(_flat(spark, folder), AS_OF)
 
 
 def protect_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer email with its domain, mask, SHA-256 and MD5."""
     return K.protect_emails(_flat(spark, folder))
 
 
 def secure_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The shareable customer table: masked email and its hash, no raw address."""
     return _secure(spark, folder)
 
 
@@ -62,6 +66,7 @@ def email_reference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_by_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Original addresses for the hashes that lookup requests ask for."""
     ref = K.email_reference(_flat(spark, folder), AS_OF)
     return K.lookup_by_hash(ref, _requests(spark, folder))
 
@@ -81,6 +86,7 @@ def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_keyed_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Stable ids from each customer's business key, with id collisions flagged."""
     from tessera.operators.quality import id_collisions
 
     ids = K.keyed_ids(_flat(spark, folder))
@@ -90,71 +96,88 @@ def customer_keyed_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per role as stored."""
     return K.customers_by_role(_flat(spark, folder))
 
 
 def domain_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per email domain (from the masked address), with percentages."""
     return K.domain_distribution(_flat(spark, folder))
 
 
 def age_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer total and minimum, maximum and mean age."""
     return K.age_statistics(_flat(spark, folder), AS_OF.date())
 
 
 def role_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per role: customers, mean age, earliest and latest birth date."""
     return K.role_demographics(_flat(spark, folder), AS_OF.date())
 
 
 def age_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per age band, with unknown ages in their own band."""
     return K.age_distribution(_flat(spark, folder), AS_OF.date())
 
 
 def customer_company_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company document id: customers, entry names, distinct and unusable emails."""
     return K.customer_company_summary(_docs(spark, folder))
 
 
 def requester_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requester: lookups, distinct hashes asked and lookups that found an address."""
     return K.requester_activity(_requests(spark, folder), _flat(spark, folder))
 
 
 def customer_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, required NULLs, masking and hash uniqueness of the secure table."""
     return C.validation_report(_secure(spark, folder), _docs(spark, folder))
 
 
 def email_format_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw emails that are missing or not well formed."""
     return C.email_format_check(_flat(spark, folder))
 
 
 def masking_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every secure email looks masked."""
     return C.masking_check(_flat(spark, folder))
 
 
 def plaintext_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Secure text values that look like readable email addresses, per column."""
     return C.plaintext_check(_secure(spark, folder))
 
 
 def hash_shape_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the email digests are lowercase hex of the right length."""
     return C.hash_shape_check(_flat(spark, folder))
 
 
 def age_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Ages outside the plausible open range 20 to 100, and missing ages."""
     return C.age_range_check(_flat(spark, folder), AS_OF.date())
 
 
 def repeated_email_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Email hashes held by more than one customer row."""
     return C.repeated_email_hashes(_flat(spark, folder))
 
 
 def customer_row_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents before and customers after flattening."""
     docs = _docs(spark, folder)
     return C.row_count_check(docs, K.flatten_customers(docs))
 
 
 def customer_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the secure table has exactly the required columns and types."""
     return C.schema_check(spark, _secure(spark, folder))
 
 
 def customer_rerun_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that differ between two secure runs over reordered input (none when stable)."""
     docs = _docs(spark, folder)
     first = K.secure_customers(K.flatten_customers(docs), AS_OF)
     second = K.secure_customers(K.flatten_customers(C.reordered_copy(docs)), AS_OF)
@@ -183,6 +206,7 @@ def publish_secure(spark: SparkSession, secure: DataFrame, out: str, table: str)
 
 
 def customer_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The secure table published to Parquet, CSV and a catalog table, each verified."""
     out = run_folder(spark, "customer-publish")
     name = "secure_customers_" + out.rsplit("-", 1)[-1]
     return publish_secure(spark, _secure(spark, folder), out, name)
@@ -225,6 +249,7 @@ def run_customer_job(spark: SparkSession, docs: DataFrame, out: str, restricted:
 
 
 def customer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole customer run into a fresh run folder; returns the secure table."""
     out = run_folder(spark, "customer-job")
     return run_customer_job(spark, _docs(spark, folder), out, f"{out}/restricted", AS_OF)
 

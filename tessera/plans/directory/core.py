@@ -140,6 +140,7 @@ def drop_domains(institutions: DataFrame) -> DataFrame:
 
 
 def country_counts(institutions: DataFrame) -> DataFrame:
+    """Institution rows per country as stored (NULL and '' are groups)."""
     return institutions.groupBy("country").agg(F.count(F.lit(1)).alias("university_count"))
 
 

@@ -62,82 +62,102 @@ def directory_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def directory_snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Per URL: the latest usable stored fetch and whether to reuse it or fetch again."""
     return D.snapshot_refresh(_responses(spark, folder), REFRESH_AS_OF, REFRESH_TTL)
 
 
 def institutions_without_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The institution records without the domains column."""
     return D.drop_domains(_inst(spark, folder))
 
 
 def top_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The three countries with the most institution rows."""
     return D.top_countries(_inst(spark, folder), 3)
 
 
 def count_requested(spark: SparkSession, folder: str) -> DataFrame:
+    """Institution rows per requested country, through display-name aliases, 0 when absent."""
     return D.count_requested(spark, _inst(spark, folder), REQUESTED)
 
 
 def directory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Total rows, distinct countries and the ten largest countries."""
     return D.directory_summary(_inst(spark, folder), 10)
 
 
 def country_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The first twenty distinct country and code pairs in country order."""
     return D.country_codes(_inst(spark, folder), 20)
 
 
 def enrollment_for_top(spark: SparkSession, folder: str) -> DataFrame:
+    """2020 enrollment of the three largest countries, with the enrolled share."""
     return D.enrollment_for_top(_inst(spark, folder), _enrollment(spark, folder), ENROLLMENT_YEAR, 3)
 
 
 def highest_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """The country with the most enrolled students in 2020."""
     return D.highest_enrollment(_enrollment(spark, folder), ENROLLMENT_YEAR)
 
 
 def country_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Every country's institution rows and percentage of all rows."""
     return D.country_share(_inst(spark, folder))
 
 
 def institution_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions of France, ignoring case, whose name contains 'Univers'."""
     return D.institution_search(_inst(spark, folder), SEARCH_COUNTRY, SEARCH_TEXT)
 
 
 def institution_web_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per home page with its position and an http flag."""
     return D.institution_web_pages(_inst(spark, folder))
 
 
 def directory_format_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Institution rows failing each format rule."""
     return D.directory_format_checks(_inst(spark, folder))
 
 
 def country_code_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries recorded with more than one two-letter code."""
     return D.country_code_consistency(_inst(spark, folder))
 
 
 def state_required_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions of countries that need a state but lack one."""
     return D.state_required_check(spark, _inst(spark, folder), STATE_COUNTRIES)
 
 
 def expected_countries_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each expected country appears once among the country counts."""
     return D.expected_countries_check(spark, _inst(spark, folder), EXPECTED_COUNTRIES)
 
 
 def institution_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """(name, country) groups with several rows, and whether they are exact copies."""
     return D.institution_duplicates(_inst(spark, folder))
 
 
 def enrollment_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrollment country-years reported more than once, with the spread of values."""
     return D.enrollment_restatements(_enrollment(spark, folder))
 
 
 def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per URL: fetches, usable fetches, error statuses and latest fetch times."""
     return D.response_status_summary(_responses(spark, folder))
 
 
 def institutions_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Institution records with defaults in place of NULL."""
     return D.institutions_filled(_inst(spark, folder))
 
 
 def institutions_relational(spark: SparkSession, folder: str) -> DataFrame:
+    """Institution records with list columns as JSON text."""
     return D.institutions_relational(_inst(spark, folder))
 
 
@@ -198,6 +218,7 @@ def publish_to_database(
 
 
 def directory_jdbc_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Top countries and requested counts written to database tables and verified."""
     inst = _inst(spark, folder)
     run = run_folder(spark, "directory-jdbc")
     target = embedded_database(spark, "directory_" + run.rsplit("-", 1)[-1])
@@ -238,6 +259,7 @@ def run_directory_job(spark: SparkSession, institutions: DataFrame, out: str, ta
 
 
 def directory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole directory run into a fresh run folder; returns the ranked top countries."""
     run = run_folder(spark, "directory-job")
     target = embedded_database(spark, "directory_job_" + run.rsplit("-", 1)[-1])
     return run_directory_job(spark, _inst(spark, folder), run, target)

@@ -62,88 +62,109 @@ def top_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row overview: lines, total revenue, revenue per line, date span and lines per day."""
     return A.sales_overview(_lines(spark, folder))
 
 
 def catalog_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of distinct catalog SKUs that sold at least once."""
     return A.catalog_coverage(_lines(spark, folder), _products(spark, folder))
 
 
 def stores_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Store rows per region as stored, with each region's share of all store rows."""
     return A.stores_by_region(_stores(spark, folder))
 
 
 def region_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per store region and its percentage of all revenue that joins a store."""
     return A.region_revenue_share(_lines(spark, folder), _stores(spark, folder))
 
 
 def store_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store key (NULL a group): lines, units, revenue, profit, distinct orders and customers."""
     return A.store_totals(_lines(spark, folder))
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and revenue per calendar day of sale; unparsed sale times form one NULL day."""
     return A.daily_sales(_lines(spark, folder))
 
 
 def approx_region_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers and orders per store region, within a few percent."""
     return A.approx_region_reach(_lines(spark, folder), _stores(spark, folder))
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the three retail inputs."""
     return A.dataset_profile(
         {"transactions": _raw(spark, folder), "stores": _stores(spark, folder), "products": _products(spark, folder)}
     )
 
 
 def transaction_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts and completeness of every typed line column, with a total row."""
     return C.transaction_null_profile(_lines(spark, folder))
 
 
 def transaction_rule_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines breaking each business rule, with sales on or after 2025-01-01 as future."""
     return C.transaction_rule_checks(_lines(spark, folder), RULES_AS_OF)
 
 
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose store or SKU matches no dimension row, and lines without a key."""
     return C.foreign_key_check(_raw(spark, folder), _stores(spark, folder), _products(spark, folder))
 
 
 def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines whose SKU is missing from the catalog, for follow-up."""
     return C.orphan_lines(_raw(spark, folder), _products(spark, folder))
 
 
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale values delivered in more than one row, with their first and last landing times."""
     return C.duplicate_lines(_raw(spark, folder))
 
 
 def sales_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest sale time, days between, and unparsed or missing sale times."""
     return C.sales_date_range(_raw(spark, folder))
 
 
 def store_exclusion_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines kept, excluded and lost to NULL store keys by the store filter, against the total."""
     return C.store_exclusion_reconcile(_raw(spark, folder))
 
 
 def dimension_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and product keys listed more than once, and whether the copies are identical."""
     return C.dimension_key_check(_stores(spark, folder), _products(spark, folder))
 
 
 def transactions_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the landed lines carry every required column with its type."""
     return C.transactions_schema_check(spark, _raw(spark, folder))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale value once, with its first landing time and number of deliveries."""
     return C.deduplicated_lines(_raw(spark, folder))
 
 
 def product_name_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Till product names that match no catalog name of their SKU."""
     return C.product_name_drift(_raw(spark, folder), _products(spark, folder))
 
 
 def landing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per band of days between sale and landing."""
     return C.landing_delay_profile(_raw(spark, folder))
 
 
 def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The stores and SKUs holding the most lines, with their share of all lines."""
     return C.key_skew_report(_raw(spark, folder))
 
 
@@ -218,6 +239,7 @@ def run_retail_job(
 
 
 def retail_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole retail run into a fresh run folder; returns the dataset profile."""
     from tessera.session import run_folder
 
     raw, stores, products = read_retail_inputs(spark, folder)
