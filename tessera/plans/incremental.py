@@ -9,6 +9,7 @@ loaded like any other: there is no watermark, because nothing is aggregated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tessera.plans.directory.core import institutions_from_responses
 from tessera.plans.retail.analytics import TYPED_COLUMNS, typed_lines
@@ -22,16 +23,18 @@ def typed_lines_landed(raw: DataFrame) -> DataFrame:
     return typed_lines(raw, keep=["ingested_at"]).select(*TYPED_COLUMNS, "ingested_at")
 
 
-def load_new_retail_lines(spark: SparkSession, load: IncrementalLoad) -> None:
-    """Append the typed lines of every retail file that arrived since the last run."""
-    schema = spark.read.parquet(_sample_path(load)).schema
-    run_load(spark, load, schema, typed_lines_landed)
+def load_new_retail_lines(spark: SparkSession, load: IncrementalLoad, schema: T.StructType | None = None) -> None:
+    """Append the typed lines of every retail file that arrived since the last run.
 
+    ``schema`` is the landed files' schema; without it, it is read from the
+    files already present.
+    """
+    run_load(spark, load, schema or spark.read.parquet(_sample_path(load)).schema, typed_lines_landed)
 
-def load_new_responses(spark: SparkSession, load: IncrementalLoad) -> None:
+
+def load_new_responses(spark: SparkSession, load: IncrementalLoad, schema: T.StructType | None = None) -> None:
     """Append the institution records of every response file that arrived since the last run."""
-    schema = spark.read.parquet(_sample_path(load)).schema
-    run_load(spark, load, schema, institutions_from_responses)
+    run_load(spark, load, schema or spark.read.parquet(_sample_path(load)).schema, institutions_from_responses)
 
 
 def _sample_path(load: IncrementalLoad) -> str:
