@@ -30,8 +30,12 @@ EXPECTED_COUNTRIES = ["United States", "China", "India"]
 RESPONSE_SCHEMA = "response_id bigint, url string, fetched_at timestamp, http_status int, body string"
 
 
-def _inst(spark: SparkSession, folder: str) -> DataFrame:
+def read_institutions(spark: SparkSession, folder: str) -> DataFrame:
     """Institutions read by field name: missing fields NULL, extra ones ignored."""
+    return _inst(spark, folder)
+
+
+def _inst(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(D.INSTITUTION_SCHEMA).parquet(table_path(folder, "institutions"))
 
 

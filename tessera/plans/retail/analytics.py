@@ -211,9 +211,9 @@ def top_products(
     Ties are broken by the four product columns ascending (NULL first).
     Ranking needs only revenue, so products are ranked from per-SKU sums
     (one partial aggregation, no distinct counting). Distinct orders and
-    stores are then counted for the lines of the winning SKUs alone, found
-    by a semi-join against at most ``k`` SKUs, whose broadcast is bounded by
-    ``k`` whatever the data size.
+    stores are then counted for the lines of the winning SKUs alone, joined
+    to the at most ``k`` winners, whose broadcast is bounded by ``k``
+    whatever the data size.
     """
     kept = _kept_lines(lines, exclude_stores)
     sums = kept.groupBy("sku_number").agg(F.try_sum(revenue()).alias("revenue"), F.sum("quantity").alias("units"))
