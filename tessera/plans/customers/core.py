@@ -10,6 +10,7 @@ reference table that maps each hash back to its address.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,11 +188,12 @@ def _valid_hash(c: Column) -> Column:
     return c.isNotNull() & c.rlike(HEX64)
 
 
-def audit_lookups(requests: DataFrame, flat: DataFrame) -> DataFrame:
+def audit_lookups(requests: DataFrame, flat: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One audit row per access request with its outcome; never the address.
 
     ``invalid`` for a NULL or malformed hash, ``found`` when it is the
-    SHA-256 of a known address, else ``not_found``.
+    SHA-256 of a known address, else ``not_found``. Request columns named in
+    ``keep`` are carried after the outcome.
     """
     known = known_hashes(flat).withColumn("__known", F.lit(True))
     j = requests.join(known, "email_hash", "left")
@@ -200,7 +202,7 @@ def audit_lookups(requests: DataFrame, flat: DataFrame) -> DataFrame:
         .when(F.col("__known"), F.lit("found"))
         .otherwise(F.lit("not_found"))
     )
-    return j.select("request_id", "requester", "requested_at", "email_hash", outcome.alias("outcome"))
+    return j.select("request_id", "requester", "requested_at", "email_hash", outcome.alias("outcome"), *keep)
 
 
 def apply_retention(log: DataFrame, column: str, as_of: dt.datetime, days: int = 90) -> DataFrame:
@@ -289,3 +291,9 @@ def requester_activity(requests: DataFrame, flat: DataFrame) -> DataFrame:
         F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"),
     )
+
+
+def lookup_outcomes_by_purpose(requests: DataFrame, flat: DataFrame) -> DataFrame:
+    """Audit summary: lookups per stated purpose and outcome (found, not_found, invalid)."""
+    audited = audit_lookups(requests, flat, keep=["purpose"])
+    return audited.groupBy("purpose", "outcome").agg(F.count(F.lit(1)).alias("lookups"))

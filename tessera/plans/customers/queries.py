@@ -95,6 +95,11 @@ def customer_keyed_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lookup_outcomes_by_purpose(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookups per stated purpose and outcome."""
+    return K.lookup_outcomes_by_purpose(_requests(spark, folder), _flat(spark, folder))
+
+
 def customers_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """Customers per role as stored."""
     return K.customers_by_role(_flat(spark, folder))

@@ -51,6 +51,13 @@ SELECT sha256(email) AS email_hash, email AS original_email FROM f
 WHERE sha256(email) IN (SELECT email_hash FROM lookup_requests WHERE email_hash IS NOT NULL)
 """
 
+_AUDIT_OUTCOMES = f"""
+WITH k AS (SELECT DISTINCT sha256(email) AS h FROM ({FLAT}) WHERE email IS NOT NULL)
+SELECT request_id, CASE WHEN email_hash IS NULL OR NOT regexp_full_match(email_hash, '[0-9a-f]{{64}}') THEN 'invalid'
+            WHEN email_hash IN (SELECT h FROM k) THEN 'found' ELSE 'not_found' END AS outcome
+FROM lookup_requests
+"""
+
 AUDIT_LOOKUPS_SQL = utc_wall_time(
     f"""
 WITH k AS (SELECT DISTINCT sha256(email) AS h FROM ({FLAT}) WHERE email IS NOT NULL)
@@ -203,3 +210,9 @@ SELECT *, CASE WHEN after >= 1 THEN 'PASS' ELSE 'FAIL' END AS status FROM a
 """
 
 KEYED_ID_KEYS_SQL = f"SELECT company_id, customer_name, email FROM ({FLAT})"
+
+LOOKUP_OUTCOMES_BY_PURPOSE_SQL = f"""
+WITH a AS ({_AUDIT_OUTCOMES})
+SELECT r.purpose, a.outcome, CAST(count(*) AS BIGINT) AS lookups
+FROM a JOIN lookup_requests r USING (request_id) GROUP BY r.purpose, a.outcome
+"""

@@ -251,3 +251,16 @@ def key_skew_report(raw_lines: DataFrame, k: int = 10) -> DataFrame:
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+def region_label_check(stores: DataFrame) -> DataFrame:
+    """Store region labels that are NULL or carry leading or trailing spaces.
+
+    Such labels split regional totals ('West ' is its own region). One row
+    per offending label as stored, with its store rows and the trimmed label.
+    """
+    region = F.col("store_region")
+    bad = stores.filter(region.isNull() | (F.trim(region) != region))
+    return bad.groupBy("store_region").agg(F.count(F.lit(1)).alias("store_rows")).select(
+        "store_region", F.trim(region).alias("trimmed_region"), "store_rows"
+    )

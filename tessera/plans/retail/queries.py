@@ -163,6 +163,11 @@ def landing_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     return C.landing_delay_profile(_raw(spark, folder))
 
 
+def region_label_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Store region labels that are NULL or padded with spaces."""
+    return C.region_label_check(_stores(spark, folder))
+
+
 def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """The stores and SKUs holding the most lines, with their share of all lines."""
     return C.key_skew_report(_raw(spark, folder))

@@ -282,3 +282,8 @@ WHERE rank <= 10
 
 KEY_SKEW_REPORT_SQL = _skew("store", "store_key") + " UNION ALL " + _skew("sku", "sku_number")
 
+REGION_LABEL_CHECK_SQL = """
+SELECT store_region, trim(store_region, ' ') AS trimmed_region, CAST(count(*) AS BIGINT) AS store_rows
+FROM store_details WHERE store_region IS NULL OR trim(store_region, ' ') <> store_region
+GROUP BY store_region
+"""

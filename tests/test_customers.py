@@ -32,6 +32,7 @@ CASES = [
     (Q.age_range_check, S.AGE_RANGE_CHECK_SQL),
     (Q.repeated_email_hashes, S.REPEATED_EMAIL_HASHES_SQL),
     (Q.customer_row_count_check, S.CUSTOMER_ROW_COUNT_CHECK_SQL),
+    (Q.lookup_outcomes_by_purpose, S.LOOKUP_OUTCOMES_BY_PURPOSE_SQL),
 ]
 
 

@@ -33,6 +33,7 @@ CASES = [
     (Q.product_name_drift, S.PRODUCT_NAME_DRIFT_SQL),
     (Q.landing_delay_profile, S.LANDING_DELAY_PROFILE_SQL),
     (Q.key_skew_report, S.KEY_SKEW_REPORT_SQL),
+    (Q.region_label_check, S.REGION_LABEL_CHECK_SQL),
 ]
 
 
