@@ -157,3 +157,13 @@ def test_scorecard_scores_every_dimension(spark, odd_dir):
     assert rows["overall"]["passed"] == sum(r["status"] == "PASS" for r in all_checks)
     for r in rows.values():
         assert 0 <= r["score_pct"] <= 100
+
+
+@pytest.mark.parametrize("job", ["retail", "directory", "customers"])
+def test_command_line_runs_each_job(spark, sf_small, scratch, capsys, job):
+    from tessera.__main__ import main
+
+    main([job, "--input", sf_small, "--output", f"{scratch}/{job}"])
+    out = capsys.readouterr().out
+    assert out.startswith(f"{job}: wrote {scratch}/{job}")
+    assert os.listdir(f"{scratch}/{job}")
