@@ -23,10 +23,10 @@ def test_retail_stream_resumes_without_loss_or_duplicates(spark, sf_small, scrat
     src = f"{scratch}/in"
     first, second = raw.randomSplit([0.5, 0.5], seed=7)
     first.write.parquet(f"{src}/a")
-    load = IncrementalLoad(source=src, target=f"{scratch}/out", checkpoint=f"{scratch}/ckpt", file_glob="*.parquet")
     schema = raw.schema
     from tessera.streaming import run_load
 
+    # Files arrive in one flat folder: the first batch now, the second later.
     flat_src = f"{scratch}/flat"
     os.makedirs(flat_src)
     for p in pathlib.Path(f"{src}/a").glob("*.parquet"):
