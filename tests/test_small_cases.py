@@ -283,3 +283,29 @@ def test_unit_cents_equals_exact_decimal_cents(spark):
     exact = (F.col("v").try_cast("decimal(10,2)") * 100).cast("long")
     bad = df.filter(~unit_cents("v").eqNullSafe(exact))
     assert bad.count() == 0, bad.limit(5).collect()
+
+
+def test_round_ratio_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    from tessera.functions import percent
+
+    def half_away(q: Fraction) -> Decimal:
+        scaled = abs(q) * 100
+        whole = int(scaled)
+        if scaled - whole >= Fraction(1, 2):
+            whole += 1
+        return Decimal(whole if q >= 0 else -whole) / 100
+
+    rng = random.Random(5)
+    pairs = [(rng.randint(-10**12, 10**12), rng.randint(-10**6, 10**6)) for _ in range(2000)]
+    pairs += [(n, d) for n in range(-40, 41) for d in (1, 2, 3, 4, 7, 8, 200, -8)]
+    df = spark.createDataFrame(pairs, "n bigint, d bigint")
+    rows = df.select("n", "d", round_ratio(F.col("n"), F.col("d")).alias("r"), percent("n", "d").alias("p")).collect()
+    for r in rows:
+        if r["d"] == 0:
+            assert r["r"] is None and r["p"] is None
+            continue
+        assert r["r"] == half_away(Fraction(r["n"], r["d"])), (r["n"], r["d"], r["r"])
+        assert r["p"] == half_away(Fraction(r["n"] * 100, r["d"])), (r["n"], r["d"], r["p"])
