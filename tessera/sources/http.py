@@ -28,9 +28,14 @@ class FetchError(RuntimeError):
     """A URL answered with an error status or could not be reached."""
 
 
+def _text(body: bytes) -> str:
+    # Bytes that are not UTF-8 become U+FFFD so one bad body cannot fail the task.
+    return body.decode("utf-8", errors="replace")
+
+
 def _file_transport(url: str, timeout: float) -> tuple[int, str]:
     with urllib.request.urlopen(url, timeout=timeout) as r:
-        return 200, r.read().decode("utf-8")
+        return 200, _text(r.read())
 
 
 def pooled_transport(max_connections: int = 8) -> Transport:
@@ -47,9 +52,9 @@ def pooled_transport(max_connections: int = 8) -> Transport:
             return _file_transport(url, timeout)
         if pool is None:
             with urllib.request.urlopen(url, timeout=timeout) as r:
-                return r.status, r.read().decode("utf-8")
+                return r.status, _text(r.read())
         r = pool.request("GET", url, timeout=timeout)
-        return r.status, r.data.decode("utf-8")
+        return r.status, _text(r.data)
 
     return fetch
 
