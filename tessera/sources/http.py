@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
@@ -51,8 +52,11 @@ def pooled_transport(max_connections: int = 8) -> Transport:
         if url.startswith("file:"):
             return _file_transport(url, timeout)
         if pool is None:
-            with urllib.request.urlopen(url, timeout=timeout) as r:
-                return r.status, _text(r.read())
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as r:
+                    return r.status, _text(r.read())
+            except urllib.error.HTTPError as err:
+                return err.code, _text(err.read())
         r = pool.request("GET", url, timeout=timeout)
         return r.status, _text(r.data)
 
