@@ -27,6 +27,7 @@ from tessera.functions import (
     timestamp_literal,
 )
 from tessera.operators.relational import add_audit_timestamp, add_surrogate_id, group_share
+from tessera.sources.landed import LANDED_SCHEMAS
 
 # Customer struct field -> flat column, in output order.
 CUSTOMER_FIELDS = {
@@ -60,10 +61,7 @@ HEX64 = "^[0-9a-f]{64}$"
 
 
 # The nested company documents, declared so readers need not infer them.
-COMPANY_DOCS_SCHEMA = (
-    "CompanyID string, CompanyInfo array<struct<Name: string, Customers: array<struct<Birth: string, "
-    "Email: string, Name: string, Phone: string, `Place of Birth`: string, Role: string>>>>"
-)
+COMPANY_DOCS_SCHEMA = LANDED_SCHEMAS["company_docs"]
 
 
 def _field(struct: Column, dtype: T.DataType, name: str) -> Column:

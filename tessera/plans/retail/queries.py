@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.retail import analytics as A
 from tessera.plans.retail import checks as C
+from tessera.sources.landed import LANDED_SCHEMAS
 from tessera.sources.tables import read_named
 
 RULES_AS_OF = dt.date(2025, 1, 1)
@@ -145,7 +146,7 @@ def dimension_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def transactions_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the landed lines carry every required column with its type."""
-    return C.transactions_schema_check(spark, _raw(spark, folder))
+    return C.transactions_schema_check(spark, read_named(spark, folder, "txn_lines", infer=True))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,15 +175,9 @@ def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Declared schemas of the landed retail inputs.
-LINES_SCHEMA = (
-    "date string, order_number bigint, product_name string, sku_number string, quantity int, "
-    "cost double, price double, store_key bigint, cust_key bigint, customer_name string, ingested_at timestamp"
-)
-STORES_SCHEMA = (
-    "store_key bigint, store_name string, store_region string, store_state string, store_city string, "
-    "store_latitude double, store_longitude double"
-)
-PRODUCTS_SCHEMA = "sku_number string, product_name string, product_type string, product_family string"
+LINES_SCHEMA = LANDED_SCHEMAS["txn_lines"]
+STORES_SCHEMA = LANDED_SCHEMAS["store_details"]
+PRODUCTS_SCHEMA = LANDED_SCHEMAS["product_catalog"]
 
 
 def read_retail_inputs(spark: SparkSession, folder: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
