@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import packing, quality_rules
+from tessera.llm import license_scan, packing, pseudonyms, quality_rules
 from tessera.sources.tables import read_named
 
 
@@ -32,3 +32,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence labels, with the places of the phrases that name a licence."""
+    found = license_scan.scan_licenses(read_named(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"), F.array_max("places").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+PSEUDONYM_KEY_CONF = "spark.tessera.pseudonymKey"
+TRIAL_KEY = "trial run, not for release"
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced under the key in ``spark.tessera.pseudonymKey``.
+
+    Without that setting a fixed trial key is used, whose pseudonyms anyone can reverse.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY_CONF, TRIAL_KEY).encode()
+    return pseudonyms.pseudonymise(read_named(spark, folder, "documents"), key)
