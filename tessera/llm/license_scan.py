@@ -19,17 +19,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.license_notices import NAMING_PHRASES, NOTICES
 from tessera.llm.rows import batched, keyed_texts
+from tessera.llm.words import words_of
 
-#: Capitals become small letters; every other ASCII character but letters and digits parts words.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 RARE_WORDS = 16
 SLACK = 3  # words that may be missing or added between two rare words
 
 
-def words_of(raw: bytes | None) -> list[bytes]:
-    return (raw or b"").translate(WORD_BYTES).split()
-
-
 @dataclass(frozen=True)
 class Notice:
     label: str

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import license_scan, packing, pseudonyms, quality_rules
+from tessera.llm import decontamination, license_scan, packing, pseudonyms, quality_rules
 from tessera.sources.tables import read_named
 
 
@@ -55,3 +55,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get(PSEUDONYM_KEY_CONF, TRIAL_KEY).encode()
     return pseudonyms.pseudonymise(read_named(spark, folder, "documents"), key)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item of which it holds a passage."""
+    return decontamination.find_leaks(read_named(spark, folder, "documents"), read_named(spark, folder, "benchmark"))
