@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, license_scan, packing, pseudonyms, quality_rules
+from tessera.llm import decontamination, license_scan, near_dedup, packing, pseudonyms, quality_rules
 from tessera.sources.tables import read_named
 
 
@@ -60,3 +60,8 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item of which it holds a passage."""
     return decontamination.find_leaks(read_named(spark, folder, "documents"), read_named(spark, folder, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies and whether it is the one to keep."""
+    return near_dedup.near_copies(read_named(spark, folder, "documents"))
