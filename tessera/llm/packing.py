@@ -12,6 +12,7 @@ powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -140,6 +141,11 @@ def powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
     return out
 
 
+def is_clean(word: str) -> bool:
+    """Small letters only, in composed form."""
+    return word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word)
+
+
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
@@ -149,11 +155,16 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, most_words: int = 600_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        #: for words that cleaning and splitting leave as they are
+        self.bare = Tokenizer.from_file(path)
+        self.bare.encode_special_tokens = True
+        self.bare.normalizer = normalizers.Sequence([])
+        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.most_words = most_words
         self.known: dict[bytes, bytes] = {}
 
@@ -164,10 +175,13 @@ class WordTokenizer:
         stopped = [w for w in new if w[-1] in b".," and w[:-1].isalnum()]
         new.difference_update(stopped)
         new.update({w[:-1] for w in stopped} | {w[-1:] for w in stopped})
-        plain = list(new - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-        for word, e in zip(plain, encoded):
-            self.known[word] = array("I", e.ids).tobytes()
+        bare, other = [], []
+        for word in new - self.known.keys():
+            text = word.decode()
+            (bare if word.isalpha() or is_clean(text) else other).append(text)
+        for tokenizer, texts in ((self.bare, bare), (self.tokenizer, other)):
+            for text, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                self.known[text.encode()] = array("I", e.ids).tobytes()
         for word in stopped:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 
