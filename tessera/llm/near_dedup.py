@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
+from tessera.llm.hashing import spans_hashed
 from tessera.llm.lineage import checkpointed
 from tessera.llm.rows import keyed_texts
 
@@ -30,31 +30,8 @@ BASE, LARGEST = 1.001, (1 << 16) - 1
 MARGIN = 5.0  # standard deviations by which an estimate may fall short before a pair is ruled out
 
 _random = np.random.default_rng(20240229)
-BYTE_CODES = _random.integers(0, 1 << 63, 256, np.uint64)
 FACTORS = _random.integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 1 << 32, REGISTERS, np.uint32)
-RADIX = 0x9E3779B97F4A7C15
-CHUNK = 1 << 16
-
-
-@lru_cache(maxsize=8)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of RADIX and of its inverse modulo 2**64."""
-    up, down = np.full(size, RADIX, np.uint64), np.full(size, pow(RADIX, -1, 1 << 64), np.uint64)
-    up[0] = down[0] = 1
-    return np.multiply.accumulate(up), np.multiply.accumulate(down)
-
-
-def spans_hashed(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes from each start to its end, equal for equal bytes wherever they stand."""
-    size = 1 << max(16, int(len(text)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[text] * up[: len(text)], out=sums[1:])
-    codes = (sums[ends] - sums[starts]) * down[starts]
-    codes ^= codes >> np.uint64(32)
-    codes *= np.uint64(0xD6E8FEB86659FD93)
-    return codes ^ codes >> np.uint64(32)
 
 
 def shingles(raw: bytes | None, words: int = WORDS) -> np.ndarray:
@@ -67,11 +44,7 @@ def shingles(raw: bytes | None, words: int = WORDS) -> np.ndarray:
     if len(starts) < words:
         return spans_hashed(text, starts[:1], ends[-1:])
     starts, ends = starts[: len(starts) - words + 1], ends[words - 1 :]
-    parts = []
-    for k in range(0, len(starts), CHUNK):
-        s, e = starts[k : k + CHUNK], ends[k : k + CHUNK]
-        parts.append(spans_hashed(text[s[0] : e[-1]], s - s[0], e - s[0]))
-    return np.unique(np.concatenate(parts))
+    return np.unique(spans_hashed(text, starts, ends))
 
 
 def registers(codes: np.ndarray) -> np.ndarray:

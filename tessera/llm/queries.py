@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, license_scan, near_dedup, packing, pseudonyms, quality_rules
+from tessera.llm import decontamination, license_scan, line_dedup, near_dedup, packing, pseudonyms, quality_rules
 from tessera.sources.tables import read_named
 
 
@@ -65,3 +65,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies and whether it is the one to keep."""
     return near_dedup.near_copies(read_named(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds too."""
+    docs = line_dedup.drop_repeated_passages(read_named(spark, folder, "documents"))
+    return docs.withColumn("n_chars", F.length("text").cast("long"))
