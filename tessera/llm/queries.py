@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, license_scan, line_dedup, near_dedup, packing, pseudonyms, quality_rules
+from tessera.llm import decontamination, html_text, license_scan, line_dedup, near_dedup, packing, pseudonyms, quality_rules
 from tessera.sources.tables import read_named
 
 
@@ -71,3 +71,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds too."""
     docs = line_dedup.drop_repeated_passages(read_named(spark, folder, "documents"))
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article text and its length."""
+    return html_text.extract_articles(read_named(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
