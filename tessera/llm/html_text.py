@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.line_dedup import longest_rise
 from tessera.llm.rows import batched
+from tessera.llm.urls import host_and_path
 
 BLOCKS = frozenset(
     "address article aside blockquote body caption dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 "
@@ -146,14 +147,6 @@ def article_text(page: Page, neighbour: Page | None) -> str:
     )
 
 
-def host_and_path(url: str) -> tuple:
-    """SQL-side host (after ://, small letters) and path (up to ? or #) of a URL column; both empty without ://."""
-    rest = F.regexp_extract(F.col(url), r"(?s)^.*?://(.*)$", 1)
-    host = F.translate(F.regexp_extract(rest, r"^([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    path = F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
-    return F.coalesce(host, F.lit("")), F.coalesce(path, F.lit(""))
-
-
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: id, url and ``text``, its blocks parted by an empty line.
 

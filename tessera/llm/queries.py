@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, html_text, license_scan, line_dedup, near_dedup, packing, pseudonyms, quality_rules
+from tessera.llm import decontamination, html_text, license_scan, line_dedup, near_dedup, packing, pseudonyms, quality_rules, url_filter
 from tessera.sources.tables import read_named
 
 
@@ -76,3 +76,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's article text and its length."""
     return html_text.extract_articles(read_named(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+URL_RULES = (
+    url_filter.UrlRule("org", "/", "allow"),
+    url_filter.UrlRule("example.org", "/es/", "block"),
+    url_filter.UrlRule("example.org", "/en/1", "block"),
+    url_filter.UrlRule("com", "/fr/", "allow"),
+    url_filter.UrlRule("com", "/de/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host, path and deciding rule, and whether its URL is allowed or blocked."""
+    judged = url_filter.judge_urls(read_named(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
