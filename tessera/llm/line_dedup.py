@@ -10,6 +10,7 @@ document. The earliest copy of a passage always stays.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import runs_hashed, spans_hashed, word_places
-from tessera.llm.rows import batched, keyed_texts
+from tessera.llm.rows import batched, keyed_texts, packed_texts
 
 LINE_WORDS = 8
 LEAST_WORDS = 50
@@ -130,10 +131,10 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, least: int =
         def rows() -> Iterator[tuple]:
             nonlocal last
             for batch in batches:
-                for key, raw, first, first_raw in zip(*batch.columns):
+                for key, packed_text, first, first_packed in zip(*batch.columns):
                     if last[0] != first.as_py():
-                        last = first.as_py(), lines_of(first_raw.as_py())[0]
-                    lines, starts, ends = lines_of(raw.as_py())
+                        last = first.as_py(), lines_of(zlib.decompress(first_packed.as_py()))[0]
+                    lines, starts, ends = lines_of(zlib.decompress(packed_text.as_py()))
                     blocks = common_blocks(lines, last[1], least)
                     if blocks:
                         yield key.as_py(), [{"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in blocks]
@@ -143,9 +144,10 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, least: int =
     occurrences = texts.mapInArrow(pick, "id long, line long")
     shared = occurrences.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     pairs = occurrences.join(shared, "line").filter("id > first").select("id", "first").distinct()
+    packed = packed_texts(texts)
     return (
-        pairs.join(texts, "id").join(texts.select(F.col("id").alias("first"), F.col("raw").alias("first_raw")), "first")
-        .select("id", "raw", "first", "first_raw")
+        pairs.join(packed, "id").join(packed.select(F.col("id").alias("first"), F.col("packed").alias("first_packed")), "first")
+        .select("id", "packed", "first", "first_packed")
         .mapInArrow(align, "id long, spans array<struct<start: long, end: long>>")
         .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )

@@ -11,6 +11,7 @@ rules out most pairs, and full shingle sets decide the rest.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +22,14 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components
 from tessera.llm.hashing import spans_hashed
 from tessera.llm.lineage import checkpointed
-from tessera.llm.rows import keyed_texts
+from tessera.llm.rows import keyed_texts, packed_texts
 
 WORDS = 5
 BANDS, BAND_REGISTERS = 32, 8
 REGISTERS = BANDS * BAND_REGISTERS
 BASE, LARGEST = 1.001, (1 << 16) - 1
-MARGIN = 5.0  # standard deviations by which an estimate may fall short before a pair is ruled out
+MARGIN = 4.0  # standard deviations by which an estimate may fall short before a pair is ruled out
+CELL_ROWS = 1000  # of a bucket, compared with as many others at once
 
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 1 << 32, REGISTERS, np.uint32) | np.uint32(1)
@@ -104,10 +106,14 @@ def sketched(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def least_estimate(percent: int) -> float:
+    goal = percent / 100
+    return goal - MARGIN * (goal * (1 - goal) / REGISTERS) ** 0.5
+
+
 def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sketches do not rule out a similarity of ``percent``."""
-    goal = percent / 100
-    least = goal - MARGIN * (goal * (1 - goal) / REGISTERS) ** 0.5
+    least = least_estimate(percent)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,23 +131,89 @@ def plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets reach the similarity."""
+    """The pairs (``a``, ``b``) whose full shingle sets reach the similarity. ``texts`` has ids and compressed texts."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple = (None, None)  # pairs arrive sorted by b, so its set is mostly known
         for batch in batches:
             good = []
-            for b, raw_a, raw_b in zip(*(batch.column(c) for c in (1, 2, 3))):
+            for b, text_a, text_b in zip(*(batch.column(c) for c in (1, 2, 3))):
                 if last[0] != b.as_py():
-                    last = b.as_py(), shingles(raw_b.as_py())
-                one, other = shingles(raw_a.as_py()), last[1]
+                    last = b.as_py(), shingles(zlib.decompress(text_b.as_py()))
+                one, other = shingles(zlib.decompress(text_a.as_py())), last[1]
                 shared = len(np.intersect1d(one, other, assume_unique=True))
                 good.append(100 * shared >= percent * (len(one) + len(other) - shared))
             mask = pa.array(good, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(mask), batch.column(1).filter(mask)], names=["a", "b"])
 
-    one, other = (texts.select(F.col("id").alias(x), F.col("raw").alias(f"raw_{x}")) for x in "ab")
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "raw_a", "raw_b").mapInArrow(judged, "a long, b long").distinct()
+    one, other = (texts.select(F.col("id").alias(x), F.col("packed").alias(f"text_{x}")) for x in "ab")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(judged, "a long, b long").distinct()
+
+
+def across_components(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of different components that share a bucket and that their sketches do not rule out.
+
+    ``placed`` has band, size of the bucket, id, n, registers, component and ``main``, the bucket's largest component,
+    whose members need no comparison among themselves. Buckets are compared in cells of at most two blocks of about
+    CELL_ROWS members, so any bucket spreads over tasks. Only plausible pairs leave a cell, and each pair only from the
+    bucket of the first band (``place``) that it shares.
+    """
+    least = least_estimate(percent)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        for cell in cells(batches):
+            ids, n, component, main, block, place = (
+                cell.column(c).to_numpy() for c in ("id", "n", "component", "main", "block", "place")
+            )
+            found = np.frombuffer(b"".join(cell.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            one_block = block[0] == block[-1]
+            for k in np.flatnonzero(component != main):
+                others = component != component[k]
+                others &= (component == main) | (ids < ids[k])
+                others &= 100 * np.minimum(n, n[k]) >= percent * np.maximum(n, n[k])
+                if not one_block:
+                    others &= block != block[k]
+                others = np.flatnonzero(others)
+                if len(others):
+                    good = others[likely_similar(found[k][None], found[others], float(n[k]), n[others].astype(float), least)]
+                    shared = (found[good] == found[k]).reshape(-1, BANDS, BAND_REGISTERS).all(axis=2)
+                    good = good[shared.argmax(axis=1) == place[0]]
+                    if len(good):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.maximum(ids[good], ids[k])), pa.array(np.minimum(ids[good], ids[k]))], schema=schema
+                        )
+
+    blocks = F.ceil(F.col("size") / CELL_ROWS).cast("int")
+    return (
+        placed.withColumn("blocks", blocks)
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high", "block")
+        .select("band", "low", "high", "block", "id", "n", "component", "main", "place", "registers")
+        .mapInArrow(compared, "a long, b long")
+    )
+
+
+def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each (band, low, high), which arrive one after the other."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in range(3)], axis=1)
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        for start, end in zip(edges, edges[1:]):
+            key = tuple(keys[start])
+            if held and key != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = key
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
@@ -149,8 +221,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     links, or its own) and ``kept`` (true for that smallest id).
 
     Documents are linked when their sets share at least ``percent`` of their union. Equal sets are settled first and
-    go on as one. In each band bucket, all members are held against the smallest id; only buckets that still hold
-    several components then compare the members outside the largest component with the others.
+    go on as one. In each band bucket, all members are held against the hub, the member with the fullest buckets, which
+    is most often the text that the others were copied from. Buckets that then still hold several components compare
+    them with each other.
 
     A NULL or empty text has no shingles and is linked with nothing, and so is a row without id. Rows that repeat an id
     are one document; an empty table gives no rows.
@@ -162,29 +235,29 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .agg(F.min("id").alias("id"), F.min_by(F.struct("n", "registers", "bands"), "id").alias("s"))
         .select("set_key", "id", "s.*")
     )
-    texts = keyed_texts(docs, id_col, text_col)
-    members = sets.select("id", "n", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).filter("size > 1")
-    members = checkpointed(members.join(buckets, "band").select("band", "first", "id", "n"))
-    to_first = members.filter("id > first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    links = checkpointed(confirmed(plausible(to_first, sets, percent), texts, percent))
+    members = sets.select("id", F.posexplode("bands").alias("place", "band"))
+    buckets = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    members = checkpointed(members.join(buckets, "band").select("band", "place", "size", "id"))
+    candidates = members.select("id").distinct()
+    texts = checkpointed(packed_texts(keyed_texts(docs, id_col, text_col)).join(candidates, "id", "left_semi"))
+    fullness = members.groupBy("id").agg(F.sum("size").alias("fullness"))
+    hubs = members.join(fullness, "id").groupBy("band").agg(F.max_by("id", F.struct("fullness", -F.col("id"))).alias("hub"))
+    to_hub = members.join(hubs, "band").filter("id <> hub").select(
+        F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")
+    ).distinct()
+    to_hub = checkpointed(plausible(to_hub, sets, percent))
+    links = checkpointed(confirmed(to_hub, texts, percent))
     groups = checkpointed(connected_components(links))
 
-    placed = members.join(groups, "id", "left").select(
-        "band", "first", "id", "n", F.coalesce("component", "id").alias("component")
-    )
+    placed = members.join(groups, "id", "left").select("band", "place", "size", "id", F.coalesce("component", "id").alias("component"))
     largest = (
-        placed.groupBy("band", "component").agg(F.count("*").alias("size"))
-        .groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("groups"))
+        placed.groupBy("band", "component").agg(F.count("*").alias("rows"))
+        .groupBy("band").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("groups"))
         .filter("groups > 1").drop("groups")
     )
-    placed = checkpointed(placed.join(largest, "band"))
-    apart = placed.filter("component <> main").alias("x").join(placed.alias("y"), "band").filter(
-        "x.component <> y.component and (y.component = y.main or x.id > y.id) and x.id <> y.first and y.id <> x.first"
-        f" and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    )
-    pairs = apart.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    more = checkpointed(confirmed(plausible(pairs, sets, percent), texts, percent))
+    placed = placed.join(largest, "band").join(sets.select("id", "n", "registers"), "id")
+    apart = across_components(placed, percent).join(to_hub, ["a", "b"], "left_anti")
+    more = checkpointed(confirmed(apart, texts, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionAll(more))
 
@@ -194,3 +267,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce("component", "id").alias("component_id"),
         F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are not near copies of a document with a smaller id.
+
+    Rows without an id stay. Rows that repeat an id stay or go together.
+    """
+    copies = near_copies(docs, id_col, text_col, percent).filter("not kept").select(F.col(id_col).alias("copy_id")).distinct()
+    return docs.join(copies, F.col(f"`{id_col}`") == F.col("copy_id"), "left_anti")

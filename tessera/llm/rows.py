@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -14,6 +15,17 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("raw"))
 
 
+def packed_texts(texts: DataFrame) -> DataFrame:
+    """Ids and compressed texts, for the shuffles in which most of the data is text."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            small = [zlib.compress(raw.as_py(), 1) if raw.is_valid else None for raw in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(small, pa.binary())], names=["id", "packed"])
+
+    return texts.mapInArrow(packed, "id long, packed binary")
+
+
 def batched(schema: pa.Schema, rows: Iterable[Sequence], most: int = 4096, most_bytes: int = 32 << 20,
             weight: Callable[[Sequence], int] | None = None) -> Iterator[pa.RecordBatch]:
     """Record batches of at most ``most`` rows; with ``weight``, a batch also ends once its rows weigh ``most_bytes``."""
