@@ -10,7 +10,6 @@ document. The earliest copy of a passage always stays.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -20,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.hashing import runs_hashed, spans_hashed, word_places
-from tessera.llm.rows import batched, keyed_texts, packed_texts
+from tessera.llm.lineage import written
+from tessera.llm.rows import keyed_texts
 
 LINE_WORDS = 8
 LEAST_WORDS = 50
@@ -108,10 +108,9 @@ def cut(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(parts) if parts[-1] else b"".join(parts).rstrip()
 
 
-def repeated_passages(docs: DataFrame, id_col: str, text_col: str, least: int = LEAST_WORDS) -> DataFrame:
-    """Per later document: ``id`` and the byte ranges (``spans``: ``start``, ``end``) that an earlier one holds too."""
-    texts = keyed_texts(docs, id_col, text_col)
-    picked = pa.schema([("id", pa.int64()), ("line", pa.int64())])
+def shared_lines(texts: DataFrame) -> DataFrame:
+    """``id`` and ``first``: each document with the earliest holder of every picked line that it shares."""
+    schema = pa.schema([("id", pa.int64()), ("line", pa.int64())])
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,35 +121,11 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, least: int =
                     ids.append(np.full(len(found), key.as_py(), np.int64))
                     lines.append(found)
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(lines))], schema=picked)
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("id", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
-        last: tuple = (None, None)  # one earlier document often meets several later ones in a row
-
-        def rows() -> Iterator[tuple]:
-            nonlocal last
-            for batch in batches:
-                for key, packed_text, first, first_packed in zip(*batch.columns):
-                    if last[0] != first.as_py():
-                        last = first.as_py(), lines_of(zlib.decompress(first_packed.as_py()))[0]
-                    lines, starts, ends = lines_of(zlib.decompress(packed_text.as_py()))
-                    blocks = common_blocks(lines, last[1], least)
-                    if blocks:
-                        yield key.as_py(), [{"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in blocks]
-
-        yield from batched(schema, rows())
-
-    occurrences = texts.mapInArrow(pick, "id long, line long")
-    shared = occurrences.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    pairs = occurrences.join(shared, "line").filter("id > first").select("id", "first").distinct()
-    packed = packed_texts(texts)
-    return (
-        pairs.join(packed, "id").join(packed.select(F.col("id").alias("first"), F.col("packed").alias("first_packed")), "first")
-        .select("id", "packed", "first", "first_packed")
-        .mapInArrow(align, "id long, spans array<struct<start: long, end: long>>")
-        .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    )
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(lines))], schema=schema)
+
+    places = written(texts.mapInArrow(pick, "id long, line long"), "picked-lines")
+    shared = places.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return places.join(shared, "line").filter("id > first").select("id", "first").distinct()
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -160,18 +135,27 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A text that consists of such passages becomes empty. NULL texts and rows without id stay as they are; rows that
     repeat as a whole are one document and get the same text; an empty table gives no rows.
+
+    Only the texts of earliest holders travel to the documents that share lines with them. A document meets at most one
+    of them for each of its picked lines, so what it gathers is bounded by its own length.
     """
-    spans = next(name for name in ("cut_spans", *(f"cut_spans_{k}" for k in range(len(docs.columns) + 1))) if name not in docs.columns)
-    passages = repeated_passages(docs, id_col, text_col, least).select(F.col("id").alias(f"{spans}_id"), F.col("spans").alias(spans))
-    joined = docs.join(passages, F.col(f"`{id_col}`") == F.col(f"{spans}_id"), "left").drop(f"{spans}_id")
+    texts = keyed_texts(docs, id_col, text_col)
+    pairs = written(shared_lines(texts), "shared-lines")
+    firsts = written(pairs.select("first").distinct(), "earliest-holders")
+    earliest = texts.join(firsts, F.col("id") == F.col("first"), "left_semi").select(F.col("id").alias("first"), "raw").dropDuplicates(["first"])
+    held = next(c for c in ("held_before", *(f"held_before_{k}" for k in range(len(docs.columns)))) if c not in docs.columns)
+    before = pairs.join(earliest, "first").groupBy(F.col("id").alias(f"{held}_by")).agg(F.collect_list("raw").alias(held))
+    joined = docs.join(before, F.col(f"`{id_col}`") == F.col(f"{held}_by"), "left").drop(f"{held}_by")
     names, place = docs.columns, docs.columns.index(text_col)
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             raws = batch.column(place).cast(pa.binary()).to_pylist()
-            for k, found in enumerate(batch.column(batch.num_columns - 1)):
-                if found.is_valid and raws[k] is not None:
-                    raws[k] = cut(raws[k], [(s["start"], s["end"]) for s in found.as_py()])
+            for k, earlier in enumerate(batch.column(batch.num_columns - 1)):
+                if earlier.is_valid and raws[k] is not None:
+                    lines, starts, ends = lines_of(raws[k])
+                    blocks = {b for other in earlier for b in common_blocks(lines, lines_of(other.as_py())[0], least)}
+                    raws[k] = cut(raws[k], [(int(starts[a]), int(ends[b - 1])) for a, b in blocks])
             columns = batch.columns[:-1]
             columns[place] = pa.array(raws, pa.binary()).cast(batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=names)

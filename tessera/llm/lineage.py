@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import DataFrame
 
+from tessera.session import run_folder
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the folder in ``spark.checkpoint.dir``, so that a lost executor takes nothing with it.
@@ -17,3 +19,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as Parquet files in the shared folder. Unlike a checkpoint its size is known, so Spark can tell whether it
+    may be broadcast."""
+    path = f"{run_folder(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

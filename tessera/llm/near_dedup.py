@@ -262,10 +262,10 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         groups = connected_components(links.unionAll(more))
 
     of_set = sets.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return rows.join(of_set, "set_key", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.coalesce("component", "id").alias("component_id"),
-        F.coalesce(F.col("id") == F.coalesce("component", "id"), F.lit(True)).alias("kept"),
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"),
+        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )
 
 
