@@ -136,6 +136,9 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A text that consists of such passages becomes empty. NULL texts and rows without id stay as they are; rows that
     repeat as a whole are one document and get the same text; an empty table gives no rows.
 
+    Two later documents may still share a run that the earliest holder of its lines has only in part, as between edited
+    copies of one text; those are near duplicates.
+
     Only the texts of earliest holders travel to the documents that share lines with them. A document meets at most one
     of them for each of its picked lines, so what it gathers is bounded by its own length.
     """

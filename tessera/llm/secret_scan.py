@@ -40,24 +40,27 @@ SECRET_NAMES = r"(?i)(?:api|access|auth|bearer|credential|key|passw|pwd|secret|t
 HARMLESS_NAMES = r"(?i)(?:checksum|commit|digest|etag|hash|md5|revision|sha|uuid|version)"
 TEST_PATH = r"(?i)(?:^|[/_.\-])(?:docs?|examples?|fixtures?|mocks?|samples?|specs?|tests?)(?:$|[/_.\-])"
 
-FEATURES = {
-    "f_length": F.length("finding"),
-    "f_runs": F.regexp_count("finding", F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) / F.length("finding"),
-    "f_digits": F.regexp_count("finding", F.lit("[0-9]")) / F.length("finding"),
-    "f_letters_apart": F.regexp_count("finding", F.lit("(?i)[bcdfghjklmnpqrstvwxz]{4,}")),
-    "f_dictionary": 1 - F.length(F.regexp_replace("finding", f"(?i){WORDS}", "")) / F.length("finding"),
-    "f_test_path": F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("double"),
-    "f_path_depth": F.coalesce(F.regexp_count("path", F.lit("/")), F.lit(0)),
-    "f_secret_name": F.regexp_count("before", F.lit(SECRET_NAMES)),
-    "f_harmless_name": F.regexp_count("before", F.lit(HARMLESS_NAMES)),
-    "f_assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("double"),
-    "f_quoted": (F.col("before").rlike(r"""["']$""") & F.col("after").rlike(r"""^["']""")).cast("double"),
-}
+
+def features() -> dict[str, Column]:
+    """The forest's inputs by name."""
+    return {
+        "f_length": F.length("finding"),
+        "f_runs": F.regexp_count("finding", F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) / F.length("finding"),
+        "f_digits": F.regexp_count("finding", F.lit("[0-9]")) / F.length("finding"),
+        "f_letters_apart": F.regexp_count("finding", F.lit("(?i)[bcdfghjklmnpqrstvwxz]{4,}")),
+        "f_dictionary": 1 - F.length(F.regexp_replace("finding", f"(?i){WORDS}", "")) / F.length("finding"),
+        "f_test_path": F.coalesce(F.col("path").rlike(TEST_PATH), F.lit(False)).cast("double"),
+        "f_path_depth": F.coalesce(F.regexp_count("path", F.lit("/")), F.lit(0)),
+        "f_secret_name": F.regexp_count("before", F.lit(SECRET_NAMES)),
+        "f_harmless_name": F.regexp_count("before", F.lit(HARMLESS_NAMES)),
+        "f_assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("double"),
+        "f_quoted": (F.col("before").rlike(r"""["']$""") & F.col("after").rlike(r"""^["']""")).cast("double"),
+    }
 
 
 def with_features(findings: DataFrame) -> DataFrame:
     """Adds the forest's inputs to ``finding``, ``before``, ``after`` and ``path``; a missing value counts as 0."""
-    return findings.withColumns({name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in FEATURES.items()})
+    return findings.withColumns({name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features().items()})
 
 
 def train_filter(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 40, depth: int = 8, seed: int = 11) -> PipelineModel:
@@ -69,7 +72,7 @@ def train_filter(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 40
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=0.8
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(chosen)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features()), outputCol="features"), forest]).fit(chosen)
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, path: Column) -> DataFrame:
