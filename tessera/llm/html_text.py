@@ -172,10 +172,12 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
             before, here = None, None
             for after in read():
                 if here:
-                    near = [p for p in (before, after) if p and p[2] == here[2] != ""]
+                    near = [p for p in (before, after) if p and p[2] == here[2] != "" and p[1] != here[1]]
                     nearest = max(near, key=lambda p: len(commonprefix((p[3], here[3]))), default=None)
                     yield here[0], here[1], article_text(here[4], nearest[4] if nearest else None)
-                before, here = here, after
+                if not (here and after and after[1] == here[1]):  # rows that repeat a page look past each other
+                    before = here
+                here = after
 
         yield from batched(schema, rows(), weight=lambda r: len(r[2]))
 

@@ -37,7 +37,7 @@ def test_lines_shared_with_the_nearest_page_go(spark):
         (1, "http://a.example/x/1", plain("Site name", "Own one", "Contact us")),
         (2, "http://a.example/x/2", plain("Site name", "Own two", "Own one", "Contact us")),
         (3, "http://b.example/x/1", plain("Site name", "Alone")),
-        (4, None, "<p>no url"), (5, "http://c.example/", None), (6, "http://c.example/2", ""), (1, "http://a.example/x/1", "<p>again"),
+        (4, None, "<p>no url"), (5, "http://c.example/", None), (6, "http://c.example/2", ""), (1, "http://a.example/x/1", plain("Site name", "Own one", "Contact us")),
         (7, "http://d.example/1", "<article><p>Copied</article>"), (8, "http://d.example/2", "<article><p>Copied</article>"),
     ]
     pages = spark.createDataFrame([(*r, "e") for r in rows], "page_id long, url string, html string, host string")
@@ -49,9 +49,9 @@ def test_lines_shared_with_the_nearest_page_go(spark):
             got[r.page_id].add(r.text)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    assert got[2] == {"Own two"} or got[2] == {"Own two\n\nOwn one"}
+    assert got[2] == {"Own two"} and got[1] == {""}  # page 2 has copied the one line that page 1 has of its own
     assert got[3] == {"Site name\n\nAlone"} and got[4] == {"no url"} and got[5] == got[6] == {""}
-    assert got[7] == got[8] == {"Copied"} and len(got[1]) == 2
+    assert got[7] == got[8] == {"Copied"}
     assert html_text.extract_articles(pages.limit(0)).count() == 0
 
 
