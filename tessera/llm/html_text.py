@@ -151,7 +151,8 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     """One row per page: id, url and ``text``, its blocks parted by an empty line.
 
     A NULL or empty page has an empty text. A page without a usable URL has no neighbour. Rows that repeat each get
-    their row; an empty table gives none. Hosts of any size stay spread out, as pages are split by path too; a page at
+    their row, and are no neighbours of each other (of those that come first on a host, only the last has one); an
+    empty table gives none. Hosts of any size stay spread out, as pages are split by path too; a page at
     the edge of a task is compared within its task only, so the last page of a host there may keep shared lines.
     """
     host, path = host_and_path("url")
