@@ -38,4 +38,4 @@ def hash_md5(c: ColumnOrName) -> Column:
 
 def is_hex_digest(c: ColumnOrName, length: int) -> Column:
     """True when the value is exactly ``length`` lowercase hex digits."""
-    return as_col(c).rlike(f"^[0-9a-f]{{{length}}}$")
+    return as_col(c).rlike(rf"^[0-9a-f]{{{length}}}\z")

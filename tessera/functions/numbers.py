@@ -29,18 +29,18 @@ def cents(c: ColumnOrName, money_type: str = MONEY_TYPE) -> Column:
 def unit_cents(c: ColumnOrName) -> Column:
     """A unit amount in whole cents (``long``), rounded half away from zero.
 
-    Gives exactly the cents of :func:`cents` but with integer arithmetic for
-    the usual case: when the double is the nearest double to a value with at
-    most four decimals, that value is recovered as an integer number of
-    ten-thousandths and rounded to cents without any decimal object. Other
-    values (more decimals, NaN, out of range) take the exact decimal cast.
+    Any amount counts, also one too large for the published money type. When
+    the double is the nearest double to a value with at most four decimals,
+    that value is recovered as an integer number of ten-thousandths and rounded
+    to cents without any decimal object. Other values (more decimals, very
+    large) take the exact decimal cast; NaN and infinity are NULL.
     """
     v = as_col(c)
     k = F.rint(v * 10000)
     fast = (F.signum(k) * F.floor((F.abs(k) + 50) / 100)).cast("long")
-    exact = (v.try_cast(MONEY_TYPE) * 100).cast("long")
-    # The bound keeps the rounded amount inside decimal(10,2), like the exact cast.
-    return F.when((k / 10000.0 == v) & (F.abs(k) < 999999999950), fast).otherwise(exact)
+    exact = (v.try_cast("decimal(30,2)") * 100).cast("long")
+    # Up to 2**53 ten-thousandths, doubles hold every integer.
+    return F.when((k / 10000.0 == v) & (F.abs(k) < 2.0**53), fast).otherwise(exact)
 
 
 def money_from_cents(c: ColumnOrName, money_type: str = "decimal(20,2)") -> Column:
@@ -54,21 +54,22 @@ def double_from_cents(c: ColumnOrName) -> Column:
 
 
 def cents_times(quantity: ColumnOrName, unit: ColumnOrName) -> Column:
-    """``quantity * unit`` in cents as ``long``; NULL if either is NULL or on overflow."""
-    return F.try_multiply(as_col(quantity).cast("long"), as_col(unit))
+    """``quantity * unit`` in cents as ``long``; NULL if either is NULL."""
+    return as_col(quantity).cast("long") * as_col(unit)
 
 
 def round_ratio(num: ColumnOrName, den: ColumnOrName, digits: int = 2) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` places, exactly.
 
-    Both sides must be exact (integers or decimals with at most two places and
-    up to 18 integer digits). The quotient is computed as a decimal with 18
-    fractional digits, far more than any denominator in range can need, so the
-    final rounding sees the true value. NULL when ``den`` is 0 or NULL.
+    Both sides must be exact: integers or decimals with at most two places, of
+    up to 24 integer digits. Rounding is integer division of whole hundredths,
+    so no intermediate quotient is rounded first. NULL when ``den`` is 0 or NULL.
     """
-    n = as_col(num).try_cast("decimal(20,2)")
-    d = as_col(den).try_cast("decimal(20,2)")
-    return F.round(F.try_divide(n, d), digits)
+    n = (as_col(num).cast("decimal(26,2)") * 100).cast("decimal(26,0)")
+    d = (as_col(den).cast("decimal(26,2)") * 100).cast("decimal(26,0)")
+    doubled = F.abs(n) * F.lit(2 * 10**digits).cast("decimal(10,0)") + F.abs(d)
+    units = F.when(d != 0, F.call_function("div", doubled, F.abs(d) * 2)) * F.signum(n * F.signum(d)).cast("long")
+    return (units.cast("decimal(20,0)") / 10**digits).cast(f"decimal(22,{digits})")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, digits: int = 2) -> Column:

@@ -30,14 +30,9 @@ def null_profile_aggs(columns: Sequence[str]) -> list[Column]:
 def null_profile_report(counts: DataFrame, columns: Sequence[str], total_label: str = "TOTAL") -> DataFrame:
     """The NULL profile from a one-row DataFrame of :func:`null_profile_aggs`."""
     cols = list(columns)
-    stack = ", ".join(f"'{c}', __null{i}" for i, c in enumerate(cols))
-    per_col = counts.selectExpr(f"stack({len(cols)}, {stack}) as (column_name, null_count)", "__rows as row_count")
-    total = counts.select(
-        F.lit(total_label).alias("column_name"),
-        sum((F.col(f"__null{i}") for i in range(len(cols))), F.lit(0).cast("bigint")).alias("null_count"),
-        (F.col("__rows") * len(cols)).alias("row_count"),
-    )
-    rows = per_col.unionByName(total)
+    parts = [f"'{c}', __null{i}, __rows" for i, c in enumerate(cols)]
+    parts.append(f"'{total_label}', {' + '.join(f'__null{i}' for i in range(len(cols))) or '0L'}, __rows * {len(cols)}")
+    rows = counts.selectExpr(f"stack({len(parts)}, {', '.join(parts)}) as (column_name, null_count, row_count)")
     return rows.select(
         "column_name",
         F.col("null_count").cast("bigint"),
@@ -181,6 +176,11 @@ def compare_runs(first: DataFrame, second: DataFrame, columns: Sequence[str]) ->
     )
 
 
+def expand_rows(one_row: DataFrame, rows: Sequence[Sequence[Column]]) -> DataFrame:
+    """Several report rows, each a list of named columns, from a one-row DataFrame that is computed once."""
+    return one_row.select(F.inline(F.array(*[F.struct(*columns) for columns in rows])))
+
+
 def single_check(name_col: str, name: str, observed: Column, reference: Column, ok: Column, fail: str = "FAIL") -> list[Column]:
     """Columns of one validation-report row."""
     return [

@@ -82,6 +82,11 @@ def fill_missing(df: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
     return out
 
 
+def keyed_hash(key: Sequence[str]) -> Column:
+    """A stable 64-bit hash of key columns; NULLs in different places give different hashes."""
+    return F.xxhash64(*[F.col(k) for k in key], *[F.col(k).isNull() for k in key])
+
+
 def add_surrogate_id(df: DataFrame, name: str, key: Sequence[str] | None = None) -> DataFrame:
     """Add a 64-bit id.
 
@@ -90,7 +95,7 @@ def add_surrogate_id(df: DataFrame, name: str, key: Sequence[str] | None = None)
     run; pair it with :func:`tessera.operators.quality.id_collisions`.
     """
     if key:
-        return df.withColumn(name, F.xxhash64(*[F.col(k) for k in key]))
+        return df.withColumn(name, keyed_hash(key))
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
@@ -154,9 +159,8 @@ def share_of_total(df: DataFrame, value: str, name: str, digits: int = 2, total:
 
 
 def group_share(df: DataFrame, key: ColumnOrName, count_name: str, pct_name: str) -> DataFrame:
-    """Rows per group and the group's percentage of all rows."""
-    total = df.agg(F.count(F.lit(1))).scalar()
-    return share_of_total(count_by(df, key, name=count_name), count_name, pct_name, total=total)
+    """Rows per group and the group's percentage of all rows, which are summed from the groups."""
+    return share_of_total(count_by(df, key, name=count_name), count_name, pct_name)
 
 
 # --------------------------------------------------------------------------

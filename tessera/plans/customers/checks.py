@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import hash_md5, hash_sha256, is_hex_digest, mask_email
-from tessera.operators.quality import compare_runs, duplicate_groups, rule_counts, schema_report, single_check
+from tessera.operators.quality import compare_runs, duplicate_groups, expand_rows, rule_counts, schema_report, single_check
 from tessera.operators.relational import status
 from tessera.plans.customers.core import SECURE_COLUMNS, with_age
 
@@ -62,21 +62,14 @@ def validation_report(secure: DataFrame, docs: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("email").rlike(MASKED_EMAIL), F.lit(False))).alias("masked"),
         (F.count_distinct(sha) + F.max(F.when(sha.isNull(), 1).otherwise(0))).alias("hashes"),
     )
-    rows = F.col("rows")
+    rows, hashes = F.col("rows"), F.coalesce(F.col("hashes"), F.lit(0))
     checks = [
         single_check("check_name", "row_count", rows, doc_count, rows > 0),
         single_check("check_name", "null_check", F.col("nulls"), rows, F.col("nulls") == 0),
         single_check("check_name", "email_masking", F.col("masked"), rows, F.col("masked") == rows),
-        single_check(
-            "check_name", "hash_uniqueness", F.coalesce(F.col("hashes"), F.lit(0)), rows,
-            F.coalesce(F.col("hashes"), F.lit(0)) == rows, fail="WARNING",
-        ),
+        single_check("check_name", "hash_uniqueness", hashes, rows, hashes == rows, fail="WARNING"),
     ]
-    parts = [a.select(*c) for c in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return expand_rows(a, checks)
 
 
 def email_format_check(flat: DataFrame) -> DataFrame:
@@ -110,24 +103,25 @@ def plaintext_check(secure: DataFrame) -> DataFrame:
 
 def hash_shape_check(flat: DataFrame) -> DataFrame:
     """SHA-256 and MD5 digests must be lowercase hex of length 64 and 32."""
-    parts = []
-    for name, expr, length in (("email_sha256", hash_sha256("email"), 64), ("email_md5", hash_md5("email"), 32)):
-        a = flat.agg(
-            F.count(expr).alias("checked"),
-            F.count_if(expr.isNotNull() & ~is_hex_digest(expr, length)).alias("bad"),
-            F.count_if(expr.isNull()).alias("nulls"),
+    digests = (("email_sha256", hash_sha256("email"), 64), ("email_md5", hash_md5("email"), 32))
+    counts = flat.agg(*[
+        count.alias(f"{name}_{what}")
+        for name, digest, length in digests
+        for what, count in (
+            ("checked", F.count(digest)),
+            ("bad", F.count_if(digest.isNotNull() & ~is_hex_digest(digest, length))),
+            ("nulls", F.count_if(digest.isNull())),
         )
-        parts.append(
-            a.select(
-                F.lit(name).alias("hash_column"),
-                F.lit(length).cast("int").alias("expected_length"),
-                "checked",
-                "bad",
-                "nulls",
-                status(F.col("bad") == 0).alias("status"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    ])
+    return expand_rows(counts, [
+        [
+            F.lit(name).alias("hash_column"),
+            F.lit(length).cast("int").alias("expected_length"),
+            *[F.col(f"{name}_{what}").alias(what) for what in ("checked", "bad", "nulls")],
+            status(F.col(f"{name}_bad") == 0).alias("status"),
+        ]
+        for name, _, length in digests
+    ])
 
 
 def age_range_check(flat: DataFrame, as_of: dt.date, low: int = 20, high: int = 100) -> DataFrame:

@@ -26,7 +26,7 @@ from tessera.functions import (
     parse_date,
     timestamp_literal,
 )
-from tessera.operators.relational import add_audit_timestamp, add_surrogate_id, group_share
+from tessera.operators.relational import add_audit_timestamp, add_surrogate_id, group_share, keyed_hash
 from tessera.sources.landed import LANDED_SCHEMAS
 
 # Customer struct field -> flat column, in output order.
@@ -57,7 +57,7 @@ SECURE_COLUMNS = [
 # Age bands of the customer summary: (label, lowest age, highest age), inclusive.
 AGE_BANDS = [("Under 30", None, 29), ("30-50", 30, 50), ("Over 50", 51, None)]
 
-HEX64 = "^[0-9a-f]{64}$"
+HEX64 = r"^[0-9a-f]{64}\z"
 
 
 # The nested company documents, declared so readers need not infer them.
@@ -211,14 +211,9 @@ def apply_retention(log: DataFrame, column: str, as_of: dt.datetime, days: int =
 
 
 def keyed_ids(flat: DataFrame) -> DataFrame:
-    """A stable 64-bit id from (company_id, customer_name, email), NULL included.
-
-    NULL-ness flags join the hash input so that NULLs in different places
-    cannot give the same id.
-    """
+    """A stable 64-bit id from (company_id, customer_name, email), NULL included."""
     key = ["company_id", "customer_name", "email"]
-    ident = F.xxhash64(*[F.col(k) for k in key], *[F.col(k).isNull() for k in key])
-    return flat.select(ident.alias("customer_id"), *key)
+    return flat.select(keyed_hash(key).alias("customer_id"), *key)
 
 
 def customers_by_role(flat: DataFrame) -> DataFrame:

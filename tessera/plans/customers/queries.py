@@ -71,11 +71,23 @@ def lookup_by_hash(spark: SparkSession, folder: str) -> DataFrame:
     return K.lookup_by_hash(ref, _requests(spark, folder))
 
 
+def append_to_audit_log(spark: SparkSession, requests: DataFrame, flat: DataFrame, log: str) -> DataFrame:
+    """Append one audit row per request to the log table ``log`` and return the whole log.
+
+    The table is created when the first run writes to it. Requests that the log
+    already holds are left out, so a repeated run changes nothing.
+    """
+    audited = K.audit_lookups(requests, flat)
+    if spark.catalog.tableExists(log):
+        audited = audited.join(spark.table(log).select("request_id"), "request_id", "left_anti")
+    audited.write.mode("append").saveAsTable(log)
+    return spark.table(log)
+
+
 def audit_lookups(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit rows appended to an audit log table, returned from that table."""
-    log = f"{run_folder(spark, 'audit-log')}/lookup_audit"
-    K.audit_lookups(_requests(spark, folder), _flat(spark, folder)).write.mode("append").parquet(log)
-    return spark.read.parquet(log)
+    """Audit rows of all requests, appended to a new audit log table and returned from it."""
+    log = "lookup_audit_" + run_folder(spark, "audit-log").rsplit("-", 1)[-1]
+    return append_to_audit_log(spark, _requests(spark, folder), _flat(spark, folder), log)
 
 
 def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,8 +189,10 @@ def customer_row_count_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_schema_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the secure table has exactly the required columns and types."""
-    return C.schema_check(spark, _secure(spark, folder))
+    """Whether the secure table, as written, has exactly the required columns and types."""
+    out = f"{run_folder(spark, 'schema-check')}/secure_customers"
+    sinks.write_parquet(_secure(spark, folder), out)
+    return C.schema_check(spark, spark.read.parquet(out))
 
 
 def customer_rerun_diff(spark: SparkSession, folder: str) -> DataFrame:

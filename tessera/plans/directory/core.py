@@ -12,14 +12,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import is_blank, is_non_empty_array, round_ratio, timestamp_literal
 from tessera.operators.relational import group_share, ranked, status, top_k
 from tessera.sinks import to_relational
-from tessera.sources.files import json_array_of
+from tessera.sources.files import complete_json_array, json_array_of
 
 # One institution record as the directory API returns it; fields matched by name.
 INSTITUTION_ELEMENT = T.StructType(
@@ -57,8 +57,7 @@ COUNTRY_ALIASES = {"UK": "United Kingdom", "France": "France", "China": "China"}
 
 def usable_body(responses: DataFrame) -> Column:
     """True for a 200 response whose body is one complete JSON array."""
-    parsed = json_array_of(F.col("body"), INSTITUTION_ELEMENT)
-    return (F.col("http_status") == 200) & parsed.isNotNull()
+    return (F.col("http_status") == 200) & complete_json_array(F.col("body")).isNotNull()
 
 
 def institutions_from_responses(responses: DataFrame) -> DataFrame:
@@ -84,8 +83,7 @@ def institutions_from_responses(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """200 responses that gave no records because the body is not one complete array."""
-    parsed = json_array_of(F.col("body"), INSTITUTION_ELEMENT)
-    return responses.filter((F.col("http_status") == 200) & parsed.isNull()).select(
+    return responses.filter((F.col("http_status") == 200) & complete_json_array(F.col("body")).isNull()).select(
         "response_id", "url", "fetched_at", "http_status"
     )
 
@@ -371,11 +369,14 @@ def refresh_responses(
     ``ttl`` at ``as_of``, else the new fetch with its fetch time.
     """
     decisions = snapshot_refresh(responses, as_of, ttl)
-    reused = responses.join(
+    stored = responses.filter(usable_body(responses)).join(
         decisions.filter(F.col("action") == "reuse").select("url", F.col("last_good_at").alias("fetched_at")),
         ["url", "fetched_at"],
         "left_semi",
-    ).select("url", "fetched_at", "http_status", "body")
+    )
+    # Of usable responses fetched at the same time, the one with the highest id.
+    reused = stored.groupBy("url", "fetched_at").agg(F.max_by(F.struct("http_status", "body"), "response_id").alias("r"))
+    reused = reused.select("url", "fetched_at", "r.http_status", "r.body")
     fetched = fetch(decisions.filter(F.col("action") == "fetch").select("url"))
     return reused.unionByName(fetched.select("url", "fetched_at", "http_status", "body"))
 
@@ -405,3 +406,34 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched_at"),
         F.max(F.when(ok, F.col("fetched_at"))).alias("last_usable_at"),
     )
+
+
+def institutions_per_million(institutions: DataFrame, enrollment: DataFrame) -> DataFrame:
+    """Institutions per million inhabitants, by each country's latest known population."""
+    latest = enrollment.filter("population > 0").groupBy("country").agg(
+        F.max(F.struct("year", "population")).alias("latest")
+    ).select("country", "latest.*")
+    return latest.join(country_counts(institutions), "country", "left").select(
+        "country", "year", "population",
+        F.coalesce("university_count", F.lit(0)).alias("institution_count"),
+        (F.coalesce("university_count", F.lit(0)) * 1000000 / F.col("population")).alias("per_million"),
+    )
+
+
+def directory_changes(responses: DataFrame) -> DataFrame:
+    """Institutions (name and country) that appeared in or vanished from a URL between one good fetch and the next.
+
+    Each good fetch is numbered within its URL. A pair present in one fetch is expected in the next, so full outer
+    comparison of neighbouring fetches is one join on URL, number and pair.
+    """
+    good = responses.filter(usable_body(responses))
+    order = Window.partitionBy("url").orderBy("fetched_at", "response_id")
+    fetches = good.select("response_id", "url", "fetched_at", F.row_number().over(order).alias("turn"))
+    records = institutions_from_responses(good).select("response_id", "name", "country").distinct()
+    present = records.join(fetches.select("response_id", "url", "turn"), "response_id")
+    now = present.select("url", "turn", "name", "country", F.lit(1).alias("side"))
+    before = present.select("url", F.col("turn") + 1, "name", "country", F.lit(-1))
+    changed = now.unionAll(before).groupBy("url", "turn", "name", "country").agg(F.sum("side").alias("side")).filter("side <> 0")
+    return changed.join(fetches, ["url", "turn"]).select(
+        "response_id", "name", "country", "url", "fetched_at", F.when(F.col("side") > 0, "added").otherwise("removed").alias("change")
+    )

@@ -268,3 +268,13 @@ def directory_job(spark: SparkSession, folder: str) -> DataFrame:
     target = embedded_database(spark, "directory_job_" + run.rsplit("-", 1)[-1])
     return run_directory_job(spark, _inst(spark, folder), run, target)
 
+
+
+def institutions_per_million(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions per million inhabitants of each country."""
+    return D.institutions_per_million(read_named(spark, folder, "institutions"), read_named(spark, folder, "enrollment_stats"))
+
+
+def directory_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutions added to or removed from each URL's answers over time."""
+    return D.directory_changes(read_named(spark, folder, "directory_responses"))

@@ -225,3 +225,10 @@ FROM directory_responses GROUP BY url
 """,
     ['last_fetched_at', 'last_usable_at'],
 )
+
+INSTITUTIONS_PER_MILLION_SQL = """WITH latest AS (
+    SELECT country, year, max(population) AS population FROM enrollment_stats WHERE population > 0
+    GROUP BY country, year QUALIFY year = max(year) OVER (PARTITION BY country)
+), counts AS (SELECT country, count(*) AS n FROM institutions GROUP BY 1)
+SELECT country, year, population, coalesce(n, 0) AS institution_count, coalesce(n, 0) * 1000000 / population AS per_million
+FROM latest LEFT JOIN counts USING (country)"""

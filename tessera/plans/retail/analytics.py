@@ -4,7 +4,8 @@ Input is the typed line table of :func:`typed_lines`. Money is carried as
 whole cents in ``long`` columns, so every product and sum is exact integer
 arithmetic (no rounding, no dependence on row order or partitioning) at the
 speed of plain numbers; results become decimals or doubles only in the last
-projection. An overflow of 64-bit cents gives NULL instead of a wrong value.
+projection. A total beyond 64-bit cents (92 quadrillion) raises an error under
+Spark's default ANSI mode instead of going missing.
 
 Scale notes. The fact table is the only large input. Where the result is per
 product or per store, facts are aggregated per key *before* the dimension
@@ -90,7 +91,7 @@ def line_cost() -> Column:
 
 def profit() -> Column:
     """Line profit in cents."""
-    return cents_times("quantity", F.try_subtract(F.col("price_cents"), F.col("cost_cents")))
+    return cents_times("quantity", F.col("price_cents") - F.col("cost_cents"))
 
 
 def line_measures(lines: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def dimension_copies(dim: DataFrame, columns: Sequence[str], key: str) -> DataFr
 
 def _product_sales(lines: DataFrame, exclude_stores: Sequence[int]) -> DataFrame:
     return _kept_lines(lines, exclude_stores).groupBy("sku_number").agg(
-        F.try_sum(revenue()).alias("revenue"),
+        F.sum(revenue()).alias("revenue"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("store_key").alias("stores_sold_in"),
@@ -151,8 +152,8 @@ def product_revenue(
     sales = _product_sales(lines, exclude_stores)
     catalog = dimension_copies(products, PRODUCT_KEYS, "sku_number")
     joined = sales.join(catalog, "sku_number")
-    rev = F.try_multiply(F.col("revenue"), F.col("copies"))
-    units = F.try_multiply(F.col("units"), F.col("copies"))
+    rev = F.col("revenue") * F.col("copies")
+    units = F.col("units") * F.col("copies")
     return joined.select(
         *PRODUCT_KEYS,
         rev.alias("revenue_cents"),
@@ -216,12 +217,12 @@ def top_products(
     whatever the data size.
     """
     kept = _kept_lines(lines, exclude_stores)
-    sums = kept.groupBy("sku_number").agg(F.try_sum(revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+    sums = kept.groupBy("sku_number").agg(F.sum(revenue()).alias("revenue"), F.sum("quantity").alias("units"))
     catalog = dimension_copies(products, PRODUCT_KEYS, "sku_number")
     candidates = sums.join(catalog, "sku_number").select(
         *PRODUCT_KEYS,
-        F.try_multiply(F.col("revenue"), F.col("copies")).alias("revenue_cents"),
-        F.try_multiply(F.col("units"), F.col("copies")).alias("total_units_sold"),
+        (F.col("revenue") * F.col("copies")).alias("revenue_cents"),
+        (F.col("units") * F.col("copies")).alias("total_units_sold"),
     )
     order = [F.col("revenue_cents").desc(), *[F.col(c).asc() for c in PRODUCT_KEYS]]
     best = top_k(candidates.filter(_above(min_revenue)), order, k)
@@ -250,10 +251,10 @@ def top_regions(lines: DataFrame, stores: DataFrame, k: int = 3) -> DataFrame:
     j = _region_lines(lines, stores)
     m = F.col("copies")
     agg = j.groupBy("store_region").agg(
-        F.try_sum(F.try_multiply(profit(), m)).alias("p"),
-        F.try_sum(F.try_multiply(revenue(), m)).alias("r"),
-        F.try_sum(F.try_multiply(line_cost(), m)).alias("c"),
-        F.try_sum(F.try_multiply(F.col("quantity").cast("long"), m)).alias("total_units_sold"),
+        F.sum(profit() * m).alias("p"),
+        F.sum(revenue() * m).alias("r"),
+        F.sum(line_cost() * m).alias("c"),
+        F.sum(F.col("quantity").cast("long") * m).alias("total_units_sold"),
         F.count_distinct("order_number").alias("total_orders"),
         F.count_distinct("store_key").alias("store_count"),
         F.count_distinct("customer_key").alias("unique_customers"),
@@ -278,14 +279,14 @@ def region_revenue_share(lines: DataFrame, stores: DataFrame) -> DataFrame:
     Lines are summed per store first, so only one row per store and task
     meets the store dimension, whichever join strategy Spark picks.
     """
-    per_store = lines.filter(F.col("store_key").isNotNull()).groupBy("store_key").agg(F.try_sum(revenue()).alias("r"))
+    per_store = lines.filter(F.col("store_key").isNotNull()).groupBy("store_key").agg(F.sum(revenue()).alias("r"))
     regions = dimension_copies(stores, ["store_key", "store_region"], "store_key")
     per_region = (
         per_store.join(regions, "store_key")
         .groupBy("store_region")
-        .agg(F.try_sum(F.try_multiply(F.col("r"), F.col("copies"))).alias("r"))
+        .agg(F.sum(F.col("r") * F.col("copies")).alias("r"))
     )
-    total = per_region.agg(F.try_sum("r")).scalar()
+    total = per_region.agg(F.sum("r")).scalar()
     return per_region.select(
         "store_region",
         _money(F.col("r")).alias("revenue"),
@@ -318,7 +319,7 @@ def sales_overview(lines: DataFrame) -> DataFrame:
     """One row: lines, total revenue, revenue per line, date span and lines per day."""
     agg = lines.agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.try_sum(revenue()).alias("total"),
+        F.sum(revenue()).alias("total"),
         F.min("transaction_date").alias("earliest"),
         F.max("transaction_date").alias("latest"),
     )
@@ -361,8 +362,8 @@ def store_totals(lines: DataFrame) -> DataFrame:
     agg = lines.groupBy("store_key").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.try_sum(revenue()).alias("r"),
-        F.try_sum(profit()).alias("p"),
+        F.sum(revenue()).alias("r"),
+        F.sum(profit()).alias("p"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
     )
@@ -382,7 +383,7 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     agg = lines.groupBy(F.to_date("transaction_date").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.try_sum(revenue()).alias("r"),
+        F.sum(revenue()).alias("r"),
     )
     return agg.select("sale_date", "line_count", F.col("units").cast("bigint"), _money(F.col("r")).alias("revenue"))
 

@@ -234,12 +234,12 @@ def key_skew_report(raw_lines: DataFrame, k: int = 10) -> DataFrame:
     from tessera.functions import percent
     from tessera.operators.relational import ranked
 
-    total = raw_lines.agg(F.count(F.lit(1))).scalar()
     parts = []
     for key_type, column in (("store", "store_key"), ("sku", "sku_number")):
         counts = raw_lines.groupBy(F.col(column).cast("string").alias("key_value")).agg(
             F.count(F.lit(1)).alias("lines")
         )
+        total = counts.agg(F.sum("lines")).scalar()
         top = ranked(counts, [F.col("lines").desc(), F.col("key_value").asc_nulls_first()], k)
         parts.append(
             top.select(

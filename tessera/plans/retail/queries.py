@@ -13,8 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera import sinks
 from tessera.plans.retail import analytics as A
 from tessera.plans.retail import checks as C
+from tessera.plans.retail import trends as T
+from tessera.session import run_folder
 from tessera.sources.landed import LANDED_SCHEMAS
 from tessera.sources.tables import read_named
 
@@ -244,3 +247,34 @@ def retail_job(spark: SparkSession, folder: str) -> DataFrame:
 
     raw, stores, products = read_retail_inputs(spark, folder)
     return run_retail_job(spark, raw, stores, products, run_folder(spark, "retail-job"))
+
+
+def retail_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all CSV exports, landed as a table beside a report of the cells that did not fit."""
+    from tessera.plans.retail.landing import landed_lines, misfit_report
+
+    out = run_folder(spark, "retail-csv-landing")
+    sinks.write_parquet(landed_lines(read_named(spark, folder, "retail_exports")), f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    sinks.write_parquet(misfit_report(lines), f"{out}/misfits")
+    return lines.drop("file_name")
+
+
+def region_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue and profit per region with their change over time."""
+    return T.region_month_trend(_lines(spark, folder), _stores(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-purchase month bought again later."""
+    return T.customer_cohorts(_lines(spark, folder))
+
+
+def loss_leader_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Products sold below cost and whether their orders still paid."""
+    return T.loss_leader_review(_lines(spark, folder))
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together, with lift."""
+    return T.product_pairs(_raw(spark, folder))

@@ -51,15 +51,41 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str,
     return reader.json(path)
 
 
+def complete_json_array(body: Column) -> Column:
+    """The elements (``array<variant>``) of text that is one complete JSON array, else NULL.
+
+    Spark's parser stops after the first complete value. The text is therefore
+    parsed twice, inside brackets and inside an object: anything but white space
+    after the array breaks at least one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.when(held.isNotNull(), F.try_variant_get(listed, "$[0]", "array<variant>"))
+
+
+def _text_of(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _field_of(record: Column, field: T.StructField) -> Column:
+    path = f"$['{field.name}']"
+    if field.dataType == T.StringType():
+        return _text_of(F.try_variant_get(record, path, "variant"))
+    if field.dataType == T.ArrayType(T.StringType()):
+        return F.transform(F.try_variant_get(record, path, "array<variant>"), _text_of)
+    return F.try_variant_get(record, path, field.dataType.simpleString())
+
+
 def json_array_of(body: Column, element: T.StructType) -> Column:
-    """Parse text that must be one complete JSON array of objects.
+    """Parse text that must be one complete JSON array, one struct per element.
 
-    Anything else is NULL: malformed or truncated text, a lone object (which
-    the JSON reader would otherwise treat as a one-element array) and text
-    with anything but whitespace around the brackets.
+    Anything else is NULL: malformed or truncated text, a lone object, and text
+    after the array. A text field that holds another JSON type is NULL, and an
+    element that is no object has only NULL fields.
     """
-    shaped = body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$")
-    return F.when(shaped, F.from_json(body, T.ArrayType(element)))
+    return F.transform(
+        complete_json_array(body), lambda r: F.struct(*[_field_of(r, f).alias(f.name) for f in element.fields])
+    )
 
 
 def parse_json_records(df: DataFrame, column: str, element: T.StructType, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,9 +2,9 @@
 
 URLs are rows of a DataFrame, so fetching spreads over executors: each
 partition opens one pooled client (connections are reused across its URLs),
-retries connection errors with backoff, and fails the task on an error status.
-Responses are returned as rows (URL, fetch time, status, body) to be landed
-once and parsed from the landed copy, since Spark may retry a fetch task.
+follows redirects, retries connection errors with backoff, and fails the task on
+a final status other than 2xx. Responses are returned as rows (id, URL, fetch
+time, status, body) to be landed once and parsed from the landed copy, since Spark may retry a fetch task.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RESPONSE_SCHEMA = "url string, fetched_at timestamp, http_status int, body string"
+FETCHED_SCHEMA = "url string, fetched_at timestamp, http_status int, body string"
 
 # (url, timeout seconds) -> (status, body text)
 Transport = Callable[[str, float], tuple[int, str]]
 
 
+MOST_REDIRECTS = 5
+GROUP_BYTES = 16 << 20
+
+
 class FetchError(RuntimeError):
     """A URL answered with an error status or could not be reached."""
 
@@ -44,7 +48,9 @@ def pooled_transport(max_connections: int = 8) -> Transport:
     try:
         import urllib3
 
-        pool = urllib3.PoolManager(maxsize=max_connections, retries=False)
+        # Redirects are the client's business; failed connections are retried by the caller, with its backoff.
+        follow = urllib3.Retry(total=None, connect=0, read=0, other=0, status=0, redirect=MOST_REDIRECTS)
+        pool = urllib3.PoolManager(maxsize=max_connections, retries=follow)
     except ImportError:
         pool = None
 
@@ -57,7 +63,10 @@ def pooled_transport(max_connections: int = 8) -> Transport:
                     return r.status, _text(r.read())
             except urllib.error.HTTPError as err:
                 return err.code, _text(err.read())
-        r = pool.request("GET", url, timeout=timeout)
+        try:
+            r = pool.request("GET", url, timeout=timeout)
+        except urllib3.exceptions.HTTPError as err:
+            raise ConnectionError(f"{url}: {err}") from err
         return r.status, _text(r.data)
 
     return fetch
@@ -68,7 +77,7 @@ def _fetch_with_retries(fetch: Transport, url: str, retries: int, timeout: float
     while True:
         try:
             return fetch(url, timeout)
-        except (OSError, ConnectionError) as err:
+        except OSError as err:
             attempt += 1
             if attempt > retries:
                 raise FetchError(f"could not reach {url} after {retries + 1} attempts") from err
@@ -83,24 +92,37 @@ def fetch_json(
     backoff: float = 0.5,
     transport_factory: Callable[[], Transport] = pooled_transport,
     fail_on_error_status: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Fetch every URL once per row; returns url, fetched_at, http_status, body.
-
-    ``transport_factory`` is called once per partition on the executor, so
-    each task owns one client and its connection pool. Connection errors are
-    retried ``retries`` times; a status of 400 or more raises ``FetchError``
-    unless ``fail_on_error_status`` is off, in which case it is returned.
+    """Fetch every URL once per row; returns response_id, url, fetched_at, http_status, body.
+
+    URLs are dealt out over ``tasks`` tasks (the session's default parallelism
+    if not given), however few files the URL table has. ``transport_factory``
+    is called once per task on the executor, so each task owns one client and
+    its connection pool. Connection errors are retried ``retries`` times; a
+    final status other than 2xx raises ``FetchError`` unless
+    ``fail_on_error_status`` is off, in which case it is returned. The id is a
+    hash of URL and fetch time.
     """
 
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = transport_factory()
+        columns = ["url", "fetched_at", "http_status", "body"]
         for batch in batches:
-            out = []
+            out, held = [], 0
             for url in batch[url_col]:
                 status, body = _fetch_with_retries(fetch, url, retries, timeout, backoff)
-                if fail_on_error_status and status >= 400:
+                if fail_on_error_status and not 200 <= status < 300:
                     raise FetchError(f"{url} answered {status}")
                 out.append((url, dt.datetime.now(dt.timezone.utc), status, body))
-            yield pd.DataFrame(out, columns=["url", "fetched_at", "http_status", "body"])
-
-    return urls.select(F.col(url_col).alias(url_col)).mapInPandas(fetch_partition, RESPONSE_SCHEMA)
+                held += len(body)
+                if held >= GROUP_BYTES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
+
+    spread = urls.select(F.col(url_col).alias(url_col)).repartition(
+        tasks or urls.sparkSession.sparkContext.defaultParallelism, F.col(url_col)
+    )
+    fetched = spread.mapInPandas(fetch_partition, FETCHED_SCHEMA)
+    return fetched.select(F.xxhash64("url", "fetched_at").alias("response_id"), "*")

@@ -11,6 +11,7 @@ from tessera.plans.directory import sql_equivalents as S
 from tests.compare import assert_same, duck, norm, rows_of_spark
 
 CASES = [
+    (Q.institutions_per_million, S.INSTITUTIONS_PER_MILLION_SQL),
     (Q.institutions_from_responses, S.INSTITUTIONS_FROM_RESPONSES_SQL),
     (Q.directory_with_fallback, S.DIRECTORY_WITH_FALLBACK_SQL),
     (Q.directory_snapshot_refresh, S.DIRECTORY_SNAPSHOT_REFRESH_SQL),

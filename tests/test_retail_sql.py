@@ -6,6 +6,7 @@ import pytest
 
 from tessera.plans.retail import queries as Q
 from tessera.plans.retail import sql_equivalents as S
+from tessera.plans.retail import trends_sql as TS
 from tests.compare import assert_same
 
 CASES = [
@@ -34,6 +35,10 @@ CASES = [
     (Q.landing_delay_profile, S.LANDING_DELAY_PROFILE_SQL),
     (Q.key_skew_report, S.KEY_SKEW_REPORT_SQL),
     (Q.region_label_check, S.REGION_LABEL_CHECK_SQL),
+    (Q.region_month_trend, TS.REGION_MONTH_TREND_SQL),
+    (Q.customer_cohorts, TS.CUSTOMER_COHORTS_SQL),
+    (Q.loss_leader_review, TS.LOSS_LEADER_REVIEW_SQL),
+    (Q.product_pairs, TS.PRODUCT_PAIRS_SQL),
 ]
 
 

@@ -268,7 +268,7 @@ def test_approx_reach_within_five_percent(spark, request, where):
         assert abs(a["approx_orders"] - r["o"]) <= 0.05 * r["o"]
 
 
-def test_unit_cents_equals_exact_decimal_cents(spark):
+def test_unit_cents_equals_exact_decimal_cents_of_any_size(spark):
     import random
 
     from tessera.functions import unit_cents
@@ -280,7 +280,7 @@ def test_unit_cents_equals_exact_decimal_cents(spark):
     values += [round(rng.uniform(-1e4, 1e4), rng.randint(0, 6)) for _ in range(3000)]
     values += [rng.uniform(-1e6, 1e6) for _ in range(1000)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
-    exact = (F.col("v").try_cast("decimal(10,2)") * 100).cast("long")
+    exact = (F.col("v").try_cast("decimal(30,2)") * 100).cast("long")
     bad = df.filter(~unit_cents("v").eqNullSafe(exact))
     assert bad.count() == 0, bad.limit(5).collect()
 
