@@ -145,7 +145,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = keyed_texts(docs, id_col, text_col)
     pairs = written(shared_lines(texts), "shared-lines")
     firsts = written(pairs.select("first").distinct(), "earliest-holders")
-    earliest = texts.join(firsts, F.col("id") == F.col("first"), "left_semi").select(F.col("id").alias("first"), "raw").dropDuplicates(["first"])
+    earliest = texts.join(firsts, F.col("id") == F.col("first"), "left_semi").select(F.col("id").alias("first"), "raw")
     held = next(c for c in ("held_before", *(f"held_before_{k}" for k in range(len(docs.columns)))) if c not in docs.columns)
     before = pairs.join(earliest, "first").groupBy(F.col("id").alias(f"{held}_by")).agg(F.collect_list("raw").alias(held))
     joined = docs.join(before, F.col(f"`{id_col}`") == F.col(f"{held}_by"), "left").drop(f"{held}_by")
