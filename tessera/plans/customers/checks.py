@@ -167,15 +167,7 @@ def reordered_copy(docs: DataFrame, partitions: int | None = None) -> DataFrame:
     return docs.repartition(n).sortWithinPartitions(h.desc())
 
 
-RERUN_COLUMNS = ["company_id", "customer_name", "email", "email_sha256", "date_of_birth", "age"]
-
-
 def rerun_diff(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Surplus rows of either secure run over every column but the id.
-
-    The reported columns are the identifying ones; equal runs give no rows.
-    """
-    compared = [c for c in SECURE_COLUMNS if c != "customer_id"]
-    diff = compare_runs(first, second, compared)
-    return diff.select("side", *RERUN_COLUMNS)
+    """Surplus rows of either secure run, over and with every column but the id; equal runs give no rows."""
+    return compare_runs(first, second, [c for c in SECURE_COLUMNS if c != "customer_id"])
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera import sinks
 from tessera.plans.customers import checks as C
 from tessera.plans.customers import core as K
+from tessera.plans.customers import privacy as P
 from tessera.session import run_folder
 from tessera.sources.tables import read_named
 
@@ -279,3 +280,15 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.plans.scorecard import run_checks
 
     return score(run_checks(_docs(spark, folder), read_named(spark, folder, "txn_lines"), AS_OF))
+
+
+def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers each combination of quasi-identifiers singles out."""
+    return P.reidentification_risk(_flat(spark, folder))
+
+
+def subject_access_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records held on everyone who asked for access, written to restricted storage and read back."""
+    out = f"{run_folder(spark, 'subject-access')}/restricted/subject_access_report"
+    sinks.write_parquet(P.subject_access_report(_requests(spark, folder), _flat(spark, folder)), out)
+    return spark.read.parquet(out)

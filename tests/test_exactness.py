@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.functions import is_hex_digest, parse_timestamp, round_ratio
 from tessera.operators.relational import add_surrogate_id
 from tessera.plans.customers import core as K
+from tessera.plans.customers import privacy as P
 from tessera.plans.customers.queries import append_to_audit_log
 from tessera.plans.directory import core as D
 from tessera.plans.retail import analytics as A
@@ -190,3 +191,25 @@ def test_reports_scan_their_input_once(spark, sf_small):
         assert scans(query(spark, sf_small)) == 1, query.__name__
     assert scans(customers.customer_validation_report(spark, sf_small)) == 2  # the customers, and the documents they came in
     assert scans(retail.key_skew_report(spark, sf_small)) == 2  # once by store and once by SKU
+
+
+FLAT = ("company_id string, company_name string, customer_name string, email string, date_of_birth string, phone_number string, "
+        "place_of_birth string, role string")
+
+
+def test_reidentification_risk_and_access_report(spark):
+    people = [("1", "c", f"n{k}", "a@x.example", "1990-01-01", None, "Rome", "buyer") for k in range(5)]
+    people += [("1", "c", "m", None, "junk", None, None, "buyer"), ("2", "d", "m", "a@x.example", None, None, None, None), people[0]]
+    flat = spark.createDataFrame(people, FLAT)
+    risk = {r.column_set: tuple(r)[1:] for r in P.reidentification_risk(flat).collect()}
+    assert len(risk) == 15
+    assert risk["company_id"] == (2, 1, 1) and risk["date_of_birth"] == (2, 0, 2) and risk["role"] == (2, 1, 1)
+    assert risk["company_id,date_of_birth,place_of_birth,role"] == (3, 2, 2)
+
+    known = flat.select(K.hash_sha256("email")).first()[0]
+    rows = [(1, known, P.ACCESS_PURPOSE), (2, None, P.ACCESS_PURPOSE), (3, known, "other"), (4, "f" * 64, P.ACCESS_PURPOSE)]
+    requests = spark.createDataFrame(rows, "request_id long, email_hash string, purpose string")
+    report = P.subject_access_report(requests, flat).collect()
+    assert sorted((r.request_id, r.company_id or "", r.times_looked_up) for r in report) == [
+        *[(1, "1", 2)] * 5, (1, "2", 2), (2, "", 0), (4, "", 1)
+    ]
