@@ -167,3 +167,24 @@ def test_command_line_runs_each_job(spark, sf_small, scratch, capsys, job):
     out = capsys.readouterr().out
     assert out.startswith(f"{job}: wrote {scratch}/{job}")
     assert os.listdir(f"{scratch}/{job}")
+
+
+def test_jobs_start_from_raw_input(spark, sf_small, scratch):
+    import json
+    import pathlib
+
+    from tessera.__main__ import main
+    from tessera.sources.tables import read_named
+
+    for name in ("txn_lines", "store_details", "product_catalog"):
+        read_named(spark, sf_small, name).write.option("header", True).csv(f"{scratch}/retail/{name}.csv")
+    main(["retail", "--raw", "--input", f"{scratch}/retail", "--output", f"{scratch}/retail-out"])
+    body = pathlib.Path(scratch, "answer.json")
+    body.write_text(json.dumps([{"name": "A", "country": "X", "alpha_two_code": "XX"}]))
+    spark.createDataFrame([(body.as_uri(),)], "url string").write.parquet(f"{scratch}/urls")
+    main(["directory", "--raw", "--input", f"{scratch}/urls", "--output", f"{scratch}/directory"])
+    assert spark.read.parquet(f"{scratch}/directory/responses").count() == 1
+    doc = [{"CompanyID": "1", "CompanyInfo": [{"Name": "c", "Customers": [{"Name": "n", "Email": "a@x.example"}]}]}]
+    pathlib.Path(scratch, "docs.json").write_text(json.dumps(doc, indent=1))
+    main(["customers", "--raw", "--input", f"{scratch}/docs.json", "--output", f"{scratch}/customers-raw"])
+    assert spark.read.parquet(f"{scratch}/customers-raw/secure_customers/parquet").count() == 1
