@@ -154,7 +154,7 @@ class WordTokenizer:
     remembered. Beyond ``most_words`` only the words of the texts at hand stay.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
