@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,14 +15,14 @@ ISO_DATE_FORMAT = "yyyy-MM-dd"
 
 
 def parse_timestamp(c: ColumnOrName, fmt: str = SALE_TIME_FORMAT) -> Column:
-    """Parse text with an exact pattern of digits and marks; anything that does not match it in full is NULL.
+    """Parse text with an exact pattern that starts with the year; anything that does not match it in full is NULL.
 
-    Spark's parser alone also takes shorter fractions and signed years, so the text must first show a digit for every
-    letter of the pattern.
+    Spark's parser alone also takes shorter fractions and signed years, so the text must start with a digit and be as
+    long as the pattern.
     """
-    shape = re.sub(r"[A-Za-z]", "[0-9]", re.escape(fmt).replace("\\ ", " "))
     text = as_col(c)
-    return F.when(text.rlike(rf"^{shape}\z"), F.try_to_timestamp(text, F.lit(fmt)))
+    exact = (F.length(text) == len(fmt)) & text.between("0", ":")
+    return F.when(exact, F.try_to_timestamp(text, F.lit(fmt)))
 
 
 def parse_date(c: ColumnOrName, fmt: str = ISO_DATE_FORMAT) -> Column:
