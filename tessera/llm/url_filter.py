@@ -3,8 +3,8 @@
 Pages that a rule fits take the rule's verdict. For the rest, trust flows from
 hosts with allowed pages along links, and distrust flows from hosts with
 blocked pages against them (a host that links to bad hosts is suspect). Both
-are personalised PageRanks over host edges; a host whose distrust outweighs its
-trust by a threshold is blocked.
+are personalised PageRanks over links and domains, in which ruled pages end a
+walk; a host whose distrust outweighs its trust by a threshold is blocked.
 """
 
 from __future__ import annotations
@@ -69,29 +69,38 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def spread(hosts: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` after personalised PageRank from the seeds ``good`` and ``bad`` of ``hosts``.
+    """``host``, ``trust`` and ``distrust`` of every host in ``hosts`` or ``edges``, from the seeds ``good`` and ``bad``.
 
-    Each round is one join and one sum over host edges; its result is checkpointed, so a lost executor costs a round.
+    A host's distrust is the chance that a walk along links, which goes on with chance ``damping`` at each step, ends at
+    a blocked page; its trust is the same against the links for allowed pages. Both are averages over the host's
+    own links, so they do not shrink when more hosts link to the same one. Each round is one join and one sum over host
+    edges; its result is checkpointed, so a lost executor costs a round.
     """
     sent = edges.join(edges.groupBy("source").agg(F.sum("links").alias("out")), "source")
     both_ways = sent.join(edges.groupBy("target").agg(F.sum("links").alias("in")), "target").select(
-        "source", "target", (F.col("links") / F.col("out")).alias("forth"), (F.col("links") / F.col("in")).alias("back")
+        "source", "target", (F.col("links") / F.col("in")).alias("forth"), (F.col("links") / F.col("out")).alias("back")
     )
     flows = checkpointed(
         both_ways.select(F.col("source").alias("host"), F.col("target").alias("to"), "forth", F.lit(0.0).alias("back"))
         .unionAll(both_ways.select(F.col("target").alias("host"), F.col("source").alias("to"), F.lit(0.0).alias("forth"), "back"))
         .groupBy("host", "to").agg(F.sum("forth").alias("forth"), F.sum("back").alias("back"))
     )
-    ranks = hosts.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust"))
+    none = F.lit(0.0)
+    nodes = checkpointed(
+        hosts.select("host", "good", "bad").unionAll(flows.select("host", none.alias("good"), none.alias("bad")))
+        .groupBy("host").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    )
+    ranks = nodes.select("host", F.col("good").alias("trust"), F.col("bad").alias("distrust"))
+    passed_on = damping * (1 - F.col("good") - F.col("bad"))
     for _ in range(rounds):
         received = flows.join(ranks, "host").groupBy(F.col("to").alias("host")).agg(
             F.sum(F.col("trust") * F.col("forth")).alias("trust"), F.sum(F.col("distrust") * F.col("back")).alias("distrust")
         )
         ranks = checkpointed(
-            hosts.join(received, "host").select(
+            nodes.join(received, "host", "left").select(
                 "host",
-                ((1 - damping) * F.col("good") + damping * F.col("trust")).alias("trust"),
-                ((1 - damping) * F.col("bad") + damping * F.col("distrust")).alias("distrust"),
+                (F.col("good") + passed_on * F.coalesce("trust", none)).alias("trust"),
+                (F.col("bad") + passed_on * F.coalesce("distrust", none)).alias("distrust"),
             )
         )
     return ranks

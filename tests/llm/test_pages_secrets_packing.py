@@ -79,7 +79,7 @@ def test_url_verdicts_follow_rules_then_links(spark):
         (9, "http://notgood.example", "x"), (9, "http://notgood.example", "x"),
     ]
     pages = spark.createDataFrame([(*r, "v") for r in rows], "page_id long, url string, html string, verdict string")
-    got = [(r.page_id, r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, RULES, block_from=0.4).collect()]
+    got = [(r.page_id, r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, RULES).collect()]
     assert sorted(got) == [
         (1, "good.example", "/a", "good.example/", "allow"),
         (2, "sub.good.example", "/bad/1", "good.example/bad/", "block"),
@@ -93,6 +93,13 @@ def test_url_verdicts_follow_rules_then_links(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many(spark):
+    link = "<a href='http://bad.example/'>x</a>"
+    rows = [(0, "http://bad.example/", "")] + [(k, f"http://farm{k}.example/", link) for k in range(1, 21)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.verdict for r in url_filter.judge_urls(pages, RULES).collect()} == {"block"}
+
+
 def made_up_findings(spark, seed: str):
     """Invented keys in assignments, and checksums and names elsewhere; none is a real credential."""
     key = F.sha2(F.concat(F.lit(seed), F.col("id")), 256)
