@@ -22,6 +22,10 @@ LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
 ROUNDS = 10
 BLOCK_FROM = 0.5
+#: A host's place in a domain says less about it than a link does.
+DOMAIN_LINKS = 0.5
+#: No host has a longer name.
+HOST_CHARS = 253
 
 
 @dataclass(frozen=True)
@@ -51,21 +55,27 @@ def longest_rule(rules: Sequence[UrlRule]) -> tuple[Column, Column]:
 
 
 def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``source``, ``target`` and number of ``links`` between the hosts at hand.
+    """``source``, ``target`` and weight (``links``) of the edges between different hosts.
 
-    Edges are links in the pages, links between a host and the domain it belongs to, and one link of each host to
-    itself, so no host is without links.
+    Edges are links in the pages, each page counting once per host it links to, and steps between a host and every
+    domain above it, both ways. Linked hosts and domains take part without pages of their own, so the hosts of one
+    domain are joined through it. A top-level name such as ``com`` joins nothing, as its hosts have nothing in common.
     """
     linked = pages.select(
         F.col("host").alias("source"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("target")
-    ).select("source", small_letters(F.col("target")).alias("target"))
-    parent = hosts.select(F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.?", "").alias("target"))
-    known = hosts.select(F.col("host").alias("target"))
-    named = linked.unionAll(parent).filter("source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
-    named = named.join(known, "target").select("source", "target", "links")
-    up = parent.join(known, "target").select(F.col("target").alias("source"), F.col("source").alias("target"), F.lit(1).alias("links"))
-    own = hosts.select(F.col("host").alias("source"), F.col("host").alias("target"), F.lit(1).alias("links"))
-    return named.unionAll(up).unionAll(own).groupBy("source", "target").agg(F.sum("links").alias("links"))
+    ).select("source", small_letters(F.col("target")).alias("target")).filter(f"source <> target and length(target) <= {HOST_CHARS}")
+    linked = linked.groupBy("source", "target").agg(F.count("*").cast("double").alias("links"))
+    names = hosts.select("host").unionAll(linked.select("target")).distinct().filter(f"length(host) <= {HOST_CHARS}")
+    labels = F.split(F.regexp_replace("host", ":[0-9]*$", ""), r"\.")
+    levels = names.filter(~F.col("host").rlike(r"^[0-9.]+(:[0-9]*)?$")).withColumn("labels", labels).withColumn(
+        "levels", F.expr("transform(sequence(1, size(labels)), k -> if(k = 1, host, array_join(slice(labels, k, size(labels)), '.')))")
+    )
+    steps = levels.filter("size(labels) > 2").select(
+        F.explode(F.expr("transform(sequence(1, size(labels) - 2), k -> struct(levels[k - 1] as low, levels[k] as high))")).alias("step")
+    ).select("step.low", "step.high").distinct()
+    up = steps.select(F.col("low").alias("source"), F.col("high").alias("target"), F.lit(DOMAIN_LINKS).alias("links"))
+    down = steps.select(F.col("high").alias("source"), F.col("low").alias("target"), F.lit(DOMAIN_LINKS).alias("links"))
+    return linked.unionAll(up).unionAll(down).groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
 def spread(hosts: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:

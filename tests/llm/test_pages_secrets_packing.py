@@ -100,6 +100,14 @@ def test_hosts_that_link_to_a_blocked_one_are_blocked_however_many(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, RULES).collect()} == {"block"}
 
 
+def test_hosts_of_one_domain_are_joined_without_pages_of_the_domain(spark):
+    rules = [url_filter.UrlRule(f"h{k}.deep.farm.example", "/", "block") for k in range(8)]
+    hosts = [f"h{k}.deep.farm.example" for k in range(9)] + ["h9.other.example", "10.0.0.1", "10.1.0.1"]
+    pages = spark.createDataFrame([(k, f"http://{h}/", "") for k, h in enumerate(hosts)], "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules).collect()}
+    assert got == dict.fromkeys(range(9), "block") | dict.fromkeys((9, 10, 11), "allow")
+
+
 def made_up_findings(spark, seed: str):
     """Invented keys in assignments, and checksums and names elsewhere; none is a real credential."""
     key = F.sha2(F.concat(F.lit(seed), F.col("id")), 256)
