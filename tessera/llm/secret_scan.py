@@ -75,16 +75,27 @@ def train_filter(labelled: DataFrame, rows: int = TRAINING_ROWS, trees: int = 40
     return Pipeline(stages=[VectorAssembler(inputCols=list(features()), outputCol="features"), forest]).fit(chosen)
 
 
+def places(finding: str, text: str) -> Column:
+    """Characters before each place of the string in column ``finding`` in column ``text``, leaving out those within a
+    longer word."""
+    quoted = f"concat('\\\\Q', replace({finding}, '\\\\E', '\\\\E\\\\\\\\E\\\\Q'), '\\\\E')"
+    here = f"concat('(?<![A-Za-z0-9])(?=', {quoted}, '(?![A-Za-z0-9]))')"
+    parts = f"split(concat(' ', {text}), {here})"  # every part but the first starts with the string
+    return F.expr(
+        f"aggregate(transform({parts}, p -> length(p)), array(-1), (ends, n) -> array_append(ends, element_at(ends, -1) + n), "
+        "ends -> slice(ends, 2, size(ends) - 2))"
+    )
+
+
 def candidates(docs: DataFrame, id_col: str, text_col: str, path: Column) -> DataFrame:
-    """One row per candidate and document: ``id``, ``path``, ``finding``, ``start`` (characters before its first place)
+    """One row per place of a candidate in a document: ``id``, ``path``, ``finding``, ``start`` (characters before it)
     and the text right ``before`` and ``after`` it."""
     read = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), path.cast("string").alias("path"))
     long_strings = F.regexp_extract_all("text", F.lit(LONG_STRING), F.lit(0))
     assigned = F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1))
     found = read.withColumn("findings", F.array_distinct(F.concat(long_strings, assigned))).filter(F.size("findings") > 0)
-    start = F.expr("locate(finding, text)") - 1
     return (
-        found.withColumn("finding", F.explode("findings")).withColumn("start", start.cast("long"))
+        found.withColumn("finding", F.explode("findings")).withColumn("start", F.explode(places("finding", "text").cast("array<bigint>")))
         .select(
             "id", "path", "finding", "start",
             F.expr(f"substring(text, greatest(start - {BEFORE}, 0) + 1, least(start, {BEFORE}))").alias("before"),
@@ -95,11 +106,11 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, path: Column) -> Dat
 
 def scan_secrets(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text",
                  path_col: str | None = None, threshold: float = 0.5) -> DataFrame:
-    """One row per candidate and document: its id, ``start`` and ``length`` in characters, a SHA-256 ``fingerprint`` in
+    """One row per place of a candidate in a document: its id, ``start`` and ``length`` in characters, a SHA-256 ``fingerprint`` in
     place of the secret itself, its ``probability`` and whether it is taken for a ``secret``.
 
-    NULL and empty texts have no candidates. A string that repeats within a text is reported at its first place. Rows
-    that repeat are reported each time; an empty table gives no rows.
+    NULL and empty texts have no candidates. A string that repeats within a text is reported and judged at each
+    place. Rows that repeat are reported each time; an empty table gives no rows.
     """
     path = F.col(f"`{path_col}`") if path_col else F.lit(None)
     judged = model.transform(with_features(candidates(docs, id_col, text_col, path)))

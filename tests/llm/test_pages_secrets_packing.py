@@ -133,6 +133,16 @@ def test_secret_filter_on_held_out_findings_and_odd_rows(spark):
         (1, 11, 40, True), (2, 16, 40, False), (6, 9, 40, True), (6, 9, 40, True)
     ]
     assert secret_scan.scan_secrets(docs.limit(0), model).count() == 0
+    twice = spark.createDataFrame([(1, f'in commit {key} ß\U0001f600 token = "{key}" not {key}0')], "doc_id long, text string")
+    found = secret_scan.scan_secrets(twice, model).collect()
+    assert sorted((r.start, r.length, r.secret) for r in found) == [(10, 40, False), (63, 40, True), (109, 41, False)]
+
+
+def test_places_of_a_string(spark):
+    # invented values, one with the characters that end a quoted pattern
+    rows = [("ab\\E.c$1", "ab\\E.c$1 ab\\E.c$1x,ab\\E.c$1"), ("key1", "no"), ("key1", "akey1 key12 é=key1"), ("a.a.a", "a.a.a.a")]
+    found = spark.createDataFrame(rows, "finding string, text string").select(secret_scan.places("finding", "text").alias("at"))
+    assert [r["at"] for r in found.collect()] == [[0, 19], [], [14], [0, 2]]
 
 
 @settings(deadline=None)
