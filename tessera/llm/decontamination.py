@@ -1,17 +1,17 @@
 """Benchmark passages found in documents by q-gram counting.
 
-Benchmark items are cut into overlapping passages. A text region within
-``edits`` changes of a passage of n characters shares at least
+A passage of a benchmark item may start at any of its characters. A text region
+within ``edits`` changes of a passage of n characters shares at least
 ``n - q + 1 - q * edits`` of its q-grams (the q-gram lemma), all of them on
-nearby diagonals. So shared q-grams are counted in overlapping bands of
-diagonals, only bands that reach the bound are kept, and a banded alignment
-decides those.
+nearby diagonals. So the q-grams that a text shares with whole items are grouped
+in overlapping bands of diagonals, passages that reach the bound in one are kept,
+and a banded alignment decides those. Items too short for that are found as exact
+sequences of whole words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ PASSAGE_CHARS = 80
 MOST_EDITS = 5
 BLOCK_CHARS = 4 << 20
 FILTER_BITS = 22
+STARTS_AT_ONCE = 4096
+MARGIN = 2 * PASSAGE_CHARS
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,55 +56,42 @@ def edits_allowed(length: int) -> int:
     return max(0, min(MOST_EDITS, (length - 2 * Q) // Q))
 
 
-def fewest_edits(passage: bytes, region: bytes, most: int) -> int | None:
-    """Edits between the passage and the part of the region nearest to it, or None when more than ``most``.
+def fewest_edits(item: np.ndarray, starts: np.ndarray, length: int, text: np.ndarray, low: int, width: int,
+                 most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the passages of ``length`` characters at ``starts`` in the item, those that the text holds within ``most``
+    edits: their starts, places in the text (give or take the edits) and edits.
 
-    Only cells within the band of diagonals that the region leaves open are filled.
+    Only alignments on the ``width`` diagonals from ``low`` count; ``text`` has MARGIN zeros at either end.
     """
-    if passage in region:
-        return 0
-    width = len(region) - len(passage) + most
-    big = most + 1
-    row = {j: 0 for j in range(len(region) + 1)}  # the passage may start anywhere
-    for i, c in enumerate(passage, 1):
-        new: dict[int, int] = {}
-        for j in range(max(0, i - most), min(len(region), i + width) + 1):
-            best = min(row.get(j, big), new.get(j - 1, big)) + 1
-            if j:
-                best = min(best, row.get(j - 1, big) + (region[j - 1] != c))
-            new[j] = min(best, big)
-        if min(new.values(), default=big) > most:
-            return None
-        row = new
-    least = min(row.values(), default=big)
-    return least if least <= most else None
-
-
-@dataclass(frozen=True)
-class Passage:
-    item: int
-    text: bytes
-
-
-def passages_of(items: Sequence[tuple[int, bytes | None]]) -> list[Passage]:
-    """Overlapping passages of PASSAGE_CHARS; an item shorter than two q-grams is too short to tell and has none."""
-    out = []
-    for item, raw in items:
-        text = normal(raw)
-        if len(text) < 2 * Q:
-            continue
-        last = max(0, len(text) - PASSAGE_CHARS)
-        for start in sorted({*range(0, last, PASSAGE_CHARS // 2), last}):
-            out.append(Passage(item, text[start : start + PASSAGE_CHARS]))
-    return out
+    diagonals = np.arange(width)
+    at = starts[:, None] + (low + MARGIN) + diagonals
+    edits = np.zeros(at.shape, np.int64)  # a passage may start on any diagonal
+    for k in range(length):
+        new = edits + (text[at + k] != item[starts + k][:, None])
+        np.minimum(new[:, :-1], edits[:, 1:] + 1, out=new[:, :-1])
+        edits = np.minimum.accumulate(new - diagonals, axis=1) + diagonals
+        if k % 8 == 7 or k == length - 1:
+            alive = edits.min(axis=1) <= most
+            starts, at, edits = starts[alive], at[alive], edits[alive]
+            if not len(starts):
+                break
+    return starts, starts + low + edits.argmin(axis=1), edits.min(axis=1)
 
 
 class PassageIndex:
-    """Q-grams of benchmark passages with their places."""
+    """Q-grams of benchmark items with their places, and the words of items shorter than two q-grams."""
 
     def __init__(self, items: Sequence[tuple[int, bytes | None]]):
-        self.passages = passages_of(items)
-        codes = [grams(p.text) for p in self.passages]
+        texts = [(item, normal(raw)) for item, raw in items]
+        self.short: dict[bytes, dict[int, dict[tuple[bytes, ...], list[int]]]] = {}
+        for item, text in texts:
+            if 0 < len(text) < 2 * Q:
+                words = tuple(text.split(b" "))
+                self.short.setdefault(words[0], {}).setdefault(len(words), {}).setdefault(words, []).append(item)
+        texts = [(item, text) for item, text in texts if len(text) >= 2 * Q]
+        self.items = [item for item, _ in texts]
+        self.texts = [np.frombuffer(text, np.uint8) for _, text in texts]
+        codes = [grams(text) for _, text in texts]
         sizes = [len(c) for c in codes]
         every = np.concatenate(codes) if codes else np.empty(0, np.uint64)
         owner = np.repeat(np.arange(len(codes), dtype=np.int64), sizes)
@@ -111,12 +100,14 @@ class PassageIndex:
         self.codes, self.owner, self.place = every[order], owner[order], place[order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.codes >> np.uint64(64 - FILTER_BITS)] = True
-        lengths = np.array([len(p.text) for p in self.passages], np.int64)
-        self.edits = np.array([edits_allowed(n) for n in lengths], np.int64)
-        self.bound = lengths - Q + 1 - Q * self.edits
-
-    def search(self, text: bytes) -> Iterator[tuple[int, int, int]]:
-        """Passage number, start of the region and edits for every region of the text that holds a passage."""
+        self.longest = max(sizes, default=0)
+        self.lengths = np.array([min(len(t), PASSAGE_CHARS) for t in self.texts], np.int64)
+        self.edits = np.array([edits_allowed(n) for n in self.lengths], np.int64)
+        self.bound = self.lengths - Q + 1 - Q * self.edits
+
+    def search(self, text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Item number with the starts of its passages that the text holds, their places there and edits; an item comes
+        once for each band of diagonals."""
         codes = grams(text)
         at = np.flatnonzero(self.maybe[codes >> np.uint64(64 - FILTER_BITS)])
         first = np.searchsorted(self.codes, codes[at], "left")
@@ -125,33 +116,62 @@ class PassageIndex:
         if not len(at):
             return
         hit = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-        owner = self.owner[hit]
-        diagonal = np.repeat(at, many) - self.place[hit] + PASSAGE_CHARS  # never below 0
-        step = self.edits[owner] + 1
-        band = diagonal // step  # band b holds the diagonals of steps b - 1 and b, so any run of edits lies whole in one
-        bands, counts = np.unique(np.concatenate([(owner << 40) | band, (owner << 40) | (band + 1)]), return_counts=True)
-        bands = bands[counts >= self.bound[bands >> 40]]
-        for number, band in zip((bands >> 40).tolist(), (bands & ((1 << 40) - 1)).tolist()):
-            most = int(self.edits[number])
-            passage = self.passages[number].text
-            start = (band - 1) * (most + 1) - PASSAGE_CHARS
-            region = text[max(0, start - most) : max(0, start + 2 * (most + 1) + len(passage) + most)]
-            edits = fewest_edits(passage, region, most)
-            if edits is not None:
-                yield number, max(0, start), edits
+        owner, place = self.owner[hit], self.place[hit]
+        diagonal = np.repeat(at, many) - place + self.longest  # never below 0
+        band = (owner << 40) | diagonal // (self.edits[owner] + 1)
+        band = np.concatenate([band, band + 1])  # band b holds the diagonals of steps b - 1 and b, so any run of edits lies whole in one
+        place = np.concatenate([place, place])
+        order = np.lexsort((place, band))
+        band, place = band[order], place[order]
+        owner = band >> 40
+        last = np.arange(len(band)) + self.bound[owner] - 1
+        within = np.minimum(last, len(band) - 1)
+        reach = self.lengths[owner] - Q
+        enough = np.flatnonzero((last == within) & (band[within] == band) & (place[within] - place <= reach))
+        if not len(enough):
+            return
+        low, high, band = (place[within] - reach)[enough], place[enough], band[enough]
+        padded = np.frombuffer(bytes(MARGIN) + text + bytes(MARGIN), np.uint8)
+        edges = [0, *(np.flatnonzero(np.diff(band)) + 1).tolist(), len(band)]
+        for a, b in zip(edges, edges[1:]):
+            number, step = int(band[a] >> 40), int(band[a] & ((1 << 40) - 1))
+            item, length, most = self.texts[number], int(self.lengths[number]), int(self.edits[number])
+            ends = len(item) - length + 1
+            open_at = np.zeros(ends + 1, np.int64)
+            np.add.at(open_at, np.clip(low[a:b], 0, ends), 1)
+            np.add.at(open_at, np.clip(high[a:b] + 1, 0, ends), -1)
+            starts = np.flatnonzero(np.cumsum(open_at)[:ends] > 0)
+            diagonal = (step - 1) * (most + 1) - self.longest - most
+            for k in range(0, len(starts), STARTS_AT_ONCE):
+                found = fewest_edits(item, starts[k : k + STARTS_AT_ONCE], length, padded, diagonal, 4 * most + 2, most)
+                if len(found[0]):
+                    yield number, *found
+
+    def short_items(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """Each short item and the word where the text first holds it."""
+        words = text.split(b" ")
+        if self.short.keys().isdisjoint(words):
+            return
+        seen = set()
+        for k, word in enumerate(words):
+            for n, phrases in self.short.get(word, {}).items():
+                for item in phrases.get(tuple(words[k : k + n]), ()):
+                    if item not in seen:
+                        seen.add(item)
+                        yield item, k
 
     def leaks(self, raw: bytes | None) -> dict[int, tuple[int, int, int]]:
         """Per benchmark item found: word where its first passage starts (give or take one), its passages found, and
-        the fewest edits in one."""
+        the fewest edits in one. Passages that start at different characters of the item count each."""
         text = normal(raw)
-        found: dict[int, dict[int, tuple[int, int]]] = {}
-        for number, start, edits in self.search(text):
-            of_item = found.setdefault(self.passages[number].item, {})
-            of_item[number] = min(of_item.get(number, (edits, start)), (edits, start))
-        return {
-            item: (text.count(b" ", 0, min(s for _, s in hits.values())), len(hits), min(e for e, _ in hits.values()))
-            for item, hits in found.items()
-        }
+        found = {item: (word, 1, 0) for item, word in self.short_items(text)} if self.short else {}
+        by_item: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+        for number, *hits in self.search(text):
+            by_item.setdefault(self.items[number], []).append(hits)
+        for item, hits in by_item.items():
+            starts, places, edits = (np.concatenate(part) for part in zip(*hits))
+            found[item] = text.count(b" ", 0, max(0, int(places.min()))), len(np.unique(starts)), int(edits.min())
+        return found
 
 
 def benchmark_blocks(benchmark: DataFrame, id_col: str, text_col: str, block_chars: int = BLOCK_CHARS) -> Iterator[PassageIndex]:
@@ -169,7 +189,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document and benchmark item it holds a passage of: ``first_word``, ``passages`` found and the
     fewest ``edits`` in one.
 
-    NULL and short texts hold nothing. Rows that repeat are reported each time; empty tables give no rows.
+    NULL and empty texts hold nothing. Rows that repeat are reported each time; empty tables give no rows.
     """
     schema = pa.schema([("id", pa.int64()), ("item_id", pa.int64()), ("first_word", pa.int64()),
                         ("passages", pa.int64()), ("edits", pa.int64())])

@@ -142,9 +142,9 @@ def test_benchmark_leaks(spark, benchmark_items):
             (3, items[1] + "\n" + items[4]), (4, " ".join(invented(rng, 200))), (5, items[3][:40]), (6, None), (7, ""), (8, "too short")]
     docs = spark.createDataFrame([(*r, 1) for r in rows + rows[:1]], "doc_id long, text string, item_id int")
     found = decontamination.find_leaks(docs, benchmark_items).collect()
-    assert Counter((r.doc_id, r.item_id) for r in found) == {(1, 0): 2, (2, 2): 1, (3, 1): 1, (3, 4): 1}
+    assert Counter((r.doc_id, r.item_id) for r in found) == {(1, 0): 2, (2, 2): 1, (3, 1): 1, (3, 4): 1, (8, 22): 1}
     clean = decontamination.drop_leaked(docs, benchmark_items)
-    assert clean.schema == docs.schema and {r.doc_id for r in clean.collect()} == {4, 5, 6, 7, 8}
+    assert clean.schema == docs.schema and {r.doc_id for r in clean.collect()} == {4, 5, 6, 7}
     assert decontamination.drop_leaked(docs, benchmark_items.limit(0)).count() == docs.count()
     assert decontamination.find_leaks(docs.limit(0), benchmark_items).count() == 0
 
@@ -179,3 +179,20 @@ def test_every_passage_within_the_edit_budget_is_found():
             text[at : at + rng.choice((0, 1))] = rng.choice((b"", b"k", b"z"))
         region = decontamination.normal(b"words before " + bytes(text) + b" and after")
         assert bool(index.leaks(region)) == (edit_distance_within(passage, region) <= most)
+
+
+def test_quotes_of_passage_length_are_found_wherever_they_start():
+    rng = random.Random(12)
+    item = decontamination.normal(" ".join(invented(rng, 60)).encode())
+    index = decontamination.PassageIndex([(1, item)])
+    for start in range(len(item) - 80):
+        quote = item[start : start + 80].strip()
+        text = b"kk " + quote + item[start + 80 : start + 82] + b" ll"
+        assert (1 in index.leaks(text)), start
+    assert not index.leaks(b"kk " + item[30:90] + b" ll")
+
+
+def test_short_items_are_found_as_whole_words():
+    index = decontamination.PassageIndex([(1, b"Who was Ada?"), (2, b"who was"), (3, b"")])
+    assert index.leaks(b"Ask: who was, Ada") == {1: (1, 1, 0), 2: (1, 1, 0)}
+    assert index.leaks(b"who wasada") == index.leaks(b"") == {}
