@@ -116,6 +116,14 @@ def test_repeated_passages_stay_once(spark, corpus):
     assert line_dedup.drop_repeated_passages(corpus.limit(0)).count() == 0
 
 
+def test_a_line_that_stands_elsewhere_too_does_not_hide_a_passage():
+    rng = random.Random(15)
+    passage = invented(rng, 70)
+    later = " ".join(passage[30:38] + invented(rng, 20) + passage).encode()
+    lines = [line_dedup.lines_of(text)[0] for text in (later, " ".join(passage).encode())]
+    assert line_dedup.common_blocks(*lines) == [(28, 98)]
+
+
 def test_common_blocks_in_any_order_and_cut():
     rng = random.Random(5)
     p, q = invented(rng, 60), invented(rng, 55)
