@@ -124,6 +124,16 @@ def test_a_line_that_stands_elsewhere_too_does_not_hide_a_passage():
     assert line_dedup.common_blocks(*lines) == [(28, 98)]
 
 
+def test_a_passage_is_found_past_earlier_holders_of_its_lines(spark):
+    rng = random.Random(16)
+    passage = invented(rng, 61)
+    texts = [" ".join(passage[k : k + 30]) + " " + " ".join(invented(rng, 40)) for k in range(0, 32)]  # parts only
+    texts += [" ".join(invented(rng, 20) + passage + invented(rng, 20)) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in line_dedup.drop_repeated_passages(docs).collect()}
+    assert [len(left[k]) for k in range(35)] == [70] * 32 + [101, 40, 40]
+
+
 def test_common_blocks_in_any_order_and_cut():
     rng = random.Random(5)
     p, q = invented(rng, 60), invented(rng, 55)
