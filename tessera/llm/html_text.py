@@ -138,13 +138,9 @@ def shared_lines(lines: Sequence[str], others: Sequence[str]) -> set[int]:
 
 
 def article_text(page: Page, neighbour: Page | None) -> str:
-    """The page's own lines: those of its article if it has one, else those that the neighbour lacks."""
+    """The page's own lines: those in an article, and those outside that the neighbour lacks."""
     gone = shared_lines(page.lines, neighbour.lines) if neighbour else set()
-    has_article = any(page.in_article)
-    return "\n\n".join(
-        line for i, (line, inside) in enumerate(zip(page.lines, page.in_article))
-        if inside or not (has_article or i in gone)
-    )
+    return "\n\n".join(line for i, (line, inside) in enumerate(zip(page.lines, page.in_article)) if inside or i not in gone)
 
 
 def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -29,6 +29,14 @@ def test_article_text():
     ]
 
 
+def test_text_outside_a_teaser_article_stays():
+    page, other = (
+        html_text.read_page(f"<div>Site name</div><article><p>Teaser</article><div>Story {k}</div><div>Contact us</div>".encode())
+        for k in (1, 2)
+    )
+    assert html_text.article_text(page, other) == "Teaser\n\nStory 1"
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     def plain(*lines: str) -> str:
         return "".join(f"<div>{x}</div>" for x in lines)
