@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, html_text, license_scan, line_dedup, near_dedup, packing, pseudonyms, quality_rules, url_filter
+from tessera.llm import (
+    centroids, decontamination, html_text, license_scan, line_dedup, near_dedup, packing, pseudonyms, quality_rules,
+    substring_dedup, url_filter, whitening,
+)
 from tessera.sources.tables import read_named
 
 
@@ -91,3 +95,49 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's host, path and deciding rule, and whether its URL is allowed or blocked."""
     judged = url_filter.judge_urls(read_named(spark, folder, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's places along the eight main axes of all embeddings, whitened, with the figures of the fit.
+
+    Entries become whole numbers first, so that each vector's ``deviation`` (squared distance from the mean, times the
+    squared number of vectors) is exact; it is NULL where it exceeds 64 bits.
+    """
+    whole = F.transform("embedding", lambda c: F.try_add(F.floor(1024 * c.cast("double")), F.lit(100_000)))
+    vectors = read_named(spark, folder, "embeddings").filter(whitening.all_finite(F.col("embedding")))
+    rows, fit = whitening.whiten(vectors.select("vec_id", whole.alias("embedding")))
+    squares = F.transform(
+        F.zip_with("vector", F.lit(fit.sums).cast("array<bigint>"), lambda x, s: F.try_subtract(F.try_multiply(F.lit(fit.n), x), s)),
+        lambda gap: F.try_multiply(gap, gap),
+    )
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: F.try_add(total, square))
+    explained = F.element_at(F.lit(fit.explained).cast("array<double>"), F.col("component"))
+    places = rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("axis", "whitened"))
+    return places.withColumn("component", F.col("axis") + 1).crossJoin(whitening.identity_error(rows, len(fit.variances))).select(
+        "vec_id", "component", F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened", explained.alias("explained"), "identity_error"
+    )
+
+
+CLUSTER_DIMENSIONS = 64
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and distance, with the figures of the cluster and a checksum of its centroid."""
+    vectors = read_named(spark, folder, "embeddings").filter(
+        (F.size("embedding") == CLUSTER_DIMENSIONS) & whitening.all_finite(F.col("embedding"))
+    )
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    found = centroids.cluster(vectors.select("vec_id", whole.alias("vector")), k=40, rounds=5, seed=2)
+    inertia = {r["cluster"]: r["total"] for r in found.members.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    clusters = spark.createDataFrame(
+        [(k, inertia.get(k), sum(inertia.values()), digest) for k, digest in enumerate(digests)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return found.members.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def documents_without_recurring_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words, how many of them repeat an earlier passage, and a checksum of the others."""
+    left = substring_dedup.drop_recurring_words(read_named(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
