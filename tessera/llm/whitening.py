@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.lineage import written
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 512
 
 
 @dataclass(frozen=True)
