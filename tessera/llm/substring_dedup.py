@@ -13,6 +13,7 @@ through all of them, and their number grows with the corpus.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.lineage import written
 from tessera.llm.line_dedup import coded, lines_of, merged, runs_of, spans_of
-from tessera.llm.rows import batched, keyed_texts
+from tessera.llm.rows import batched, keyed_texts, packed_texts
 
 WINDOW_WORDS = 20
 SHARD_WINDOWS = 50_000
@@ -105,7 +106,7 @@ def passages(texts: DataFrame, found: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, bytes]]:
         for batch in batches:
             for key, text, asked in zip(*batch.columns):
-                key, raw = key.as_py(), text.as_py()
+                key, raw = key.as_py(), zlib.decompress(text.as_py())
                 codes, low, high, starts, ends = places_of(raw)
                 for one in asked:
                     wanted = one["codes"].values.to_numpy(zero_copy_only=False).view(np.uint64)
@@ -124,8 +125,8 @@ def passages(texts: DataFrame, found: DataFrame) -> DataFrame:
     grouped = asked.join(parts, "first").groupBy("first", F.expr("pmod(xxhash64(id), parts)").alias("part")).agg(
         F.collect_list(F.struct("id", "codes")).alias("asked")
     )
-    holding = texts.dropDuplicates(["id"]).join(grouped, F.col("id") == F.col("first"))
-    return holding.select("id", "raw", "asked").mapInArrow(cut, "id long, own boolean, passage binary")
+    holding = packed_texts(texts).dropDuplicates(["id"]).join(grouped, F.col("id") == F.col("first"))
+    return holding.select("id", "packed", "asked").mapInArrow(cut, "id long, own boolean, passage binary")
 
 
 def covered(words: list[bytes], held: list[tuple[bool, bytes]]) -> np.ndarray:
@@ -173,11 +174,11 @@ def drop_recurring_words(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, bytes]]:
         for batch in batches:
             for key, raw, found in zip(*batch.columns):
-                words = (raw.as_py() or b"").split()
+                words = zlib.decompress(raw.as_py()).split() if raw.is_valid else []
                 gone = covered(words, [(x["own"], x["passage"]) for x in found.as_py()]) if found.is_valid else None
                 kept = words if gone is None else [w for w, g in zip(words, gone.tolist()) if not g]
                 yield key.as_py(), len(words), len(words) - len(kept), b" ".join(kept)
 
-    found = texts.join(held, F.col("id") == F.col("holder"), "left").select("id", "raw", "held")
+    found = packed_texts(texts).join(held, F.col("id") == F.col("holder"), "left").select("id", "packed", "held")
     shown = found.mapInArrow(left, "id long, n_words long, n_removed long, text binary")
     return shown.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("text").cast("string").alias("text"))
