@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rows import batched, keyed_texts
+from tessera.llm.rows import batched, keyed_texts, tidied
 from tessera.llm.words import words_of
 
 Q = 12
@@ -224,5 +224,5 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         return clean
 
     for index in benchmark_blocks(benchmark, item_id_col, item_text_col):
-        docs = docs.mapInArrow(clean_of(index), docs.schema)
+        docs = docs.mapInArrow(tidied(clean_of(index)), docs.schema)
     return docs

@@ -14,7 +14,7 @@ SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 CHUNK = 1 << 16
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of RADIX and of its inverse modulo 2**64."""
     up, down = np.full(size, RADIX, np.uint64), np.full(size, pow(RADIX, -1, 1 << 64), np.uint64)

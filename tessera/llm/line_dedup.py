@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.hashing import MIX, RADIX, runs_hashed, spans_hashed, word_places
 from tessera.llm.lineage import written
-from tessera.llm.rows import keyed_texts
+from tessera.llm.rows import keyed_texts, tidied
 
 LINE_WORDS = 8
 LEAST_WORDS = 50
@@ -202,4 +202,4 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             columns[place] = pa.array(raws, pa.binary()).cast(batch.schema.field(place).type)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return joined.mapInArrow(shorten, docs.schema)
+    return joined.mapInArrow(tidied(shorten), docs.schema)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tessera.llm.rows import batched, keyed_texts
+from tessera.llm.rows import batched, keyed_texts, tidied
 
 WINDOW = 2048
 BLOCK_TOKENS = 4 << 20
@@ -259,5 +259,5 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
         yield from batched(schema, rows(), weight=lambda r: len(r[3]))
 
     return keyed_texts(docs, id_col, text_col).mapInArrow(
-        packed, "id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
+        tidied(packed), "id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
     ).withColumnRenamed("id", id_col)

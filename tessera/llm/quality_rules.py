@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rows import batched, keyed_texts
+from tessera.llm.rows import batched, keyed_texts, tidied
 
 SPACES = b" \t\n\v\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))  # UTF-8 bytes that continue a character
@@ -235,4 +235,4 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule], text_col: str = "text") ->
                 good.append(not any(r.rejects(m) for r in rules))
             yield batch.filter(pa.array(good, pa.bool_()))
 
-    return docs.mapInArrow(passed, docs.schema)
+    return docs.mapInArrow(tidied(passed), docs.schema)

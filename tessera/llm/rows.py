@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -26,6 +27,22 @@ def packed_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(packed, "id long, packed binary")
 
 
+def tidied(rows: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``rows``, after which memory that the task has freed goes back to the system.
+
+    Spark keeps Python workers for later tasks. Without this, each would hold on to the most it ever needed.
+    """
+
+    def then_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from rows(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+
+    return then_tidy
+
+
 def batched(schema: pa.Schema, rows: Iterable[Sequence], most: int = 4096, most_bytes: int = 32 << 20,
             weight: Callable[[Sequence], int] | None = None) -> Iterator[pa.RecordBatch]:
     """Record batches of at most ``most`` rows; with ``weight``, a batch also ends once its rows weigh ``most_bytes``."""
