@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tessera.functions import is_blank, is_non_empty_array, round_ratio, timestamp_literal
 from tessera.operators.relational import group_share, ranked, status, top_k
 from tessera.sinks import to_relational
-from tessera.sources.files import complete_json_array, json_array_of
+from tessera.sources.files import is_json_array, json_array_of
 
 # One institution record as the directory API returns it; fields matched by name.
 INSTITUTION_ELEMENT = T.StructType(
@@ -57,7 +57,7 @@ COUNTRY_ALIASES = {"UK": "United Kingdom", "France": "France", "China": "China"}
 
 def usable_body(responses: DataFrame) -> Column:
     """True for a 200 response whose body is one complete JSON array."""
-    return (F.col("http_status") == 200) & complete_json_array(F.col("body")).isNotNull()
+    return (F.col("http_status") == 200) & is_json_array(F.col("body"))
 
 
 def institutions_from_responses(responses: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def institutions_from_responses(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """200 responses that gave no records because the body is not one complete array."""
-    return responses.filter((F.col("http_status") == 200) & complete_json_array(F.col("body")).isNull()).select(
+    return responses.filter((F.col("http_status") == 200) & ~is_json_array(F.col("body"))).select(
         "response_id", "url", "fetched_at", "http_status"
     )
 

@@ -8,7 +8,7 @@ arrive as many files (each read in parallel) or as JSON Lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,8 +51,11 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str,
     return reader.json(path)
 
 
-def complete_json_array(body: Column) -> Column:
-    """The elements (``array<variant>``) of text that is one complete JSON array, else NULL.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _variants_of(body: Column) -> Column:
+    """The elements of one complete JSON array as variants, else NULL.
 
     Spark's parser stops after the first complete value. The text is therefore
     parsed twice, inside brackets and inside an object: anything but white space
@@ -63,17 +66,34 @@ def complete_json_array(body: Column) -> Column:
     return F.when(held.isNotNull(), F.try_variant_get(listed, "$[0]", "array<variant>"))
 
 
+def _texts_of(body: Column) -> Column:
+    """The elements of one complete JSON array as JSON texts, else NULL.
+
+    Slower than variants, but it takes what they do not: arrays of any size and
+    objects that repeat a key. The same two wrappings tell that nothing follows.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    is_array = F.json_array_length(body).isNotNull()
+    return F.when(is_array & alone & closed, F.from_json(body, "array<string>", STRICT_JSON))
+
+
+def is_json_array(body: Column) -> Column:
+    """Whether text is one complete JSON array; false for NULL."""
+    return F.coalesce(_variants_of(body).isNotNull() | _texts_of(body).isNotNull(), F.lit(False))
+
+
 def _text_of(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _field_of(record: Column, field: T.StructField) -> Column:
-    path = f"$['{field.name}']"
-    if field.dataType == T.StringType():
-        return _text_of(F.try_variant_get(record, path, "variant"))
-    if field.dataType == T.ArrayType(T.StringType()):
-        return F.transform(F.try_variant_get(record, path, "array<variant>"), _text_of)
-    return F.try_variant_get(record, path, field.dataType.simpleString())
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """A variant as ``kind``; NULL if it is of another type."""
+    if kind == T.StringType():
+        return _text_of(value)
+    if kind == T.ArrayType(T.StringType()):
+        return F.transform(F.try_variant_get(value, "$", "array<variant>"), _text_of)
+    return F.try_variant_get(value, "$", kind.simpleString())
 
 
 def json_array_of(body: Column, element: T.StructType) -> Column:
@@ -81,10 +101,21 @@ def json_array_of(body: Column, element: T.StructType) -> Column:
 
     Anything else is NULL: malformed or truncated text, a lone object, and text
     after the array. A text field that holds another JSON type is NULL, and an
-    element that is no object has only NULL fields.
+    element that is no object has only NULL fields. Of a key that an object
+    repeats, the last value counts.
     """
-    return F.transform(
-        complete_json_array(body), lambda r: F.struct(*[_field_of(r, f).alias(f.name) for f in element.fields])
+    loose = T.StructType([T.StructField(f.name, T.VariantType()) for f in element.fields])
+
+    def record(field: Callable[[str], Column]) -> Column:
+        return F.struct(*[_typed(field(f.name), f.dataType).alias(f.name) for f in element.fields])
+
+    def from_text(text: Column) -> Column:
+        found = F.from_json(text, loose, STRICT_JSON)
+        return record(found.getField)
+
+    return F.coalesce(
+        F.transform(_variants_of(body), lambda r: record(lambda name: F.try_variant_get(r, f"$['{name}']", "variant"))),
+        F.transform(_texts_of(body), from_text),
     )
 
 
