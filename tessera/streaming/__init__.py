@@ -65,3 +65,29 @@ def run_load(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_batches(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    schema: T.StructType | str,
+    handle: Callable[[DataFrame, int], None],
+    max_files_per_batch: int | None = None,
+) -> None:
+    """Hand every new Parquet file in ``source`` to ``handle``, batch by batch in order of arrival, then stop.
+
+    ``handle`` gets the batch's rows and number. A batch that fails is handed over again, with the same rows and
+    number, by the next run; so ``handle`` must replace what it wrote for a number, not add to it.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    query = (
+        reader.parquet(source)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
