@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import sinks
+from tessera.plans.customers import access_log
 from tessera.plans.customers import checks as C
 from tessera.plans.customers import core as K
 from tessera.plans.customers import privacy as P
@@ -91,6 +92,18 @@ def audit_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return append_to_audit_log(spark, _requests(spark, folder), _flat(spark, folder), log)
 
 
+def access_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit log after one run for each month of lookup requests, in order."""
+    run = run_folder(spark, "access-log")
+    log = "access_log_" + run.rsplit("-", 1)[-1]
+    reference = f"{run}/restricted/email_reference"
+    sinks.write_parquet(K.email_reference(_flat(spark, folder), AS_OF), reference)
+    requests = _requests(spark, folder)
+    for month in access_log.months_of(requests):
+        access_log.serve_month(spark, month, requests, spark.read.parquet(reference), log, f"{run}/restricted/found")
+    return spark.table(log).select("request_id", "run_month", "requester", "requested_at", "email_hash", "purpose", "outcome")
+
+
 def apply_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Access-log rows inside the retention period, written to a new location."""
     out = f"{run_folder(spark, 'retention')}/lookup_requests_retained"

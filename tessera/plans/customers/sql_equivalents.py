@@ -216,3 +216,17 @@ WITH a AS ({_AUDIT_OUTCOMES})
 SELECT r.purpose, a.outcome, CAST(count(*) AS BIGINT) AS lookups
 FROM a JOIN lookup_requests r USING (request_id) GROUP BY r.purpose, a.outcome
 """
+
+# The audit log after the last monthly run: requests of the 90 days before the month after the last request.
+ACCESS_LOG_SQL = utc_wall_time(
+    f"""
+WITH k AS (SELECT DISTINCT sha256(email) AS h FROM ({FLAT}) WHERE email IS NOT NULL),
+     r AS (SELECT *, timezone('UTC', requested_at) AS asked FROM lookup_requests),
+     e AS (SELECT date_trunc('month', max(asked)) + INTERVAL 1 MONTH - INTERVAL 90 DAY AS oldest FROM r)
+SELECT request_id, date_trunc('month', asked)::DATE AS run_month, requester, requested_at, email_hash, purpose,
+       CASE WHEN email_hash IS NULL OR NOT regexp_full_match(email_hash, '[0-9a-f]{{64}}') THEN 'invalid'
+            WHEN email_hash IN (SELECT h FROM k) THEN 'found' ELSE 'not_found' END AS outcome
+FROM r, e WHERE asked >= oldest
+""",
+    ["requested_at"],
+)

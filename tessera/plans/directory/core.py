@@ -60,23 +60,25 @@ def usable_body(responses: DataFrame) -> Column:
     return (F.col("http_status") == 200) & is_json_array(F.col("body"))
 
 
-def institutions_from_responses(responses: DataFrame) -> DataFrame:
+def institutions_from_responses(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One institution row per element of every usable response body.
 
-    Carries response id, URL and fetch time. A URL fetched twice gives its
-    records twice; ``[]`` gives none.
+    Carries response id, URL, fetch time and the columns in ``keep``. A URL
+    fetched twice gives its records twice; ``[]`` gives none.
     """
     ok = responses.filter(F.col("http_status") == 200)
     parsed = ok.select(
         "response_id",
         "url",
         "fetched_at",
+        *keep,
         F.explode(json_array_of(F.col("body"), INSTITUTION_ELEMENT)).alias("r"),
     )
     return parsed.select(
         "response_id",
         "url",
         "fetched_at",
+        *keep,
         *[F.col("r").getField(f.name).alias(f.name.replace("-", "_")) for f in INSTITUTION_ELEMENT.fields],
     )
 

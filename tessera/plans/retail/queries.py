@@ -260,6 +260,42 @@ def retail_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
     return lines.drop("file_name")
 
 
+def retail_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole retail run from raw CSV exports; one row per file with its lines, misfits and revenue."""
+    from tessera.plans.retail.export_job import run_export_job
+    from tessera.session import run_folder
+
+    exports = read_named(spark, folder, "retail_exports")
+    return run_export_job(spark, exports, _stores(spark, folder), _products(spark, folder), run_folder(spark, "retail-exports"), RULES_AS_OF)
+
+
+def distinct_buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different customers per day, week, month, quarter and year, from each day's set of buyers, which is kept."""
+    from tessera.plans.retail.buyers import buyers_by_period, daily_buyers
+    from tessera.session import run_folder
+
+    days = f"{run_folder(spark, 'daily-buyers')}/days"
+    sinks.write_parquet(daily_buyers(_raw(spark, folder)), days)
+    return buyers_by_period(spark.read.parquet(days))
+
+
+def changed_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of 100 orders in which the latest versions of the CSV exports differ from the first ones."""
+    from tessera.operators import ranges
+    from tessera.plans.retail.landing import EXPORT_COLUMNS, landed_lines
+    from tessera.session import run_folder
+
+    exports = read_named(spark, folder, "retail_exports")
+    order = F.struct("exported_at", "export_id")
+    ends = exports.groupBy("file_name").agg(F.min(order)["export_id"].alias("a"), F.max(order)["export_id"].alias("b"))
+    versions = ends.select(F.explode(F.array_distinct(F.array("a", "b"))).alias("export_id"), "a", "b").select(
+        "export_id", (F.col("export_id") == F.col("a")).cast("int").alias("first"), (F.col("export_id") == F.col("b")).cast("int").alias("latest")
+    )
+    lines = f"{run_folder(spark, 'export-versions')}/lines"
+    sinks.write_parquet(landed_lines(exports).join(versions, "export_id"), lines)
+    return ranges.changed_ranges(spark.read.parquet(lines), "order_number", 100, list(EXPORT_COLUMNS))
+
+
 def region_month_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue and profit per region with their change over time."""
     return T.region_month_trend(_lines(spark, folder), _stores(spark, folder))

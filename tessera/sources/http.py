@@ -93,6 +93,7 @@ def fetch_json(
     transport_factory: Callable[[], Transport] = pooled_transport,
     fail_on_error_status: bool = True,
     tasks: int | None = None,
+    keep_unreachable: bool = False,
 ) -> DataFrame:
     """Fetch every URL once per row; returns response_id, url, fetched_at, http_status, body.
 
@@ -101,25 +102,34 @@ def fetch_json(
     is called once per task on the executor, so each task owns one client and
     its connection pool. Connection errors are retried ``retries`` times; a
     final status other than 2xx raises ``FetchError`` unless
-    ``fail_on_error_status`` is off, in which case it is returned. The id is a
-    hash of URL and fetch time.
+    ``fail_on_error_status`` is off, in which case it is returned. With
+    ``keep_unreachable``, a URL that could not be reached gives a row without
+    status and body instead of failing the job. The id is a hash of URL and
+    fetch time.
     """
 
+    def as_frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=["url", "fetched_at", "http_status", "body"]).astype({"http_status": "Int32"})
+
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = transport_factory()
-        columns = ["url", "fetched_at", "http_status", "body"]
         for batch in batches:
             out, held = [], 0
             for url in batch[url_col]:
-                status, body = _fetch_with_retries(fetch, url, retries, timeout, backoff)
-                if fail_on_error_status and not 200 <= status < 300:
+                try:
+                    status, body = _fetch_with_retries(fetch, url, retries, timeout, backoff)
+                except FetchError:
+                    if not keep_unreachable:
+                        raise
+                    status, body = None, None
+                if fail_on_error_status and status is not None and not 200 <= status < 300:
                     raise FetchError(f"{url} answered {status}")
                 out.append((url, dt.datetime.now(dt.timezone.utc), status, body))
-                held += len(body)
+                held += len(body or "")
                 if held >= GROUP_BYTES:
-                    yield pd.DataFrame(out, columns=columns)
+                    yield as_frame(out)
                     out, held = [], 0
-            yield pd.DataFrame(out, columns=columns)
+            yield as_frame(out)
 
     spread = urls.select(F.col(url_col).alias(url_col)).repartition(
         tasks or urls.sparkSession.sparkContext.defaultParallelism, F.col(url_col)

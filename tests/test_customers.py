@@ -16,6 +16,7 @@ CASES = [
     (Q.email_reference, S.EMAIL_REFERENCE_SQL),
     (Q.lookup_by_hash, S.LOOKUP_BY_HASH_SQL),
     (Q.audit_lookups, S.AUDIT_LOOKUPS_SQL),
+    (Q.access_log_job, S.ACCESS_LOG_SQL),
     (Q.apply_retention, S.APPLY_RETENTION_SQL),
     (Q.customers_by_role, S.CUSTOMERS_BY_ROLE_SQL),
     (Q.domain_distribution, S.DOMAIN_DISTRIBUTION_SQL),
