@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import sinks
+from tessera.plans.directory import aliases
 from tessera.plans.directory import core as D
 from tessera.session import run_folder
 from tessera.sources.tables import read_named, table_path
@@ -278,3 +279,13 @@ def institutions_per_million(spark: SparkSession, folder: str) -> DataFrame:
 def directory_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Institutions added to or removed from each URL's answers over time."""
     return D.directory_changes(read_named(spark, folder, "directory_responses"))
+
+
+def name_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries that institution country names without enrollment figures may mean; names without any are written beside."""
+    institutions, enrollment = read_named(spark, folder, "institutions"), read_named(spark, folder, "enrollment_stats")
+    out = run_folder(spark, "name-aliases")
+    sinks.write_parquet(aliases.alias_candidates(institutions, enrollment), f"{out}/candidates")
+    found = spark.read.parquet(f"{out}/candidates")
+    sinks.write_parquet(aliases.unexplained_aliases(institutions, enrollment, found), f"{out}/unexplained")
+    return found

@@ -12,11 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera import sinks
+from tessera.operators import ranges
 from tessera.plans.retail import analytics as A
+from tessera.plans.retail import assortments
 from tessera.plans.retail import checks as C
 from tessera.plans.retail import trends as T
+from tessera.plans.retail.buyers import buyers_by_period, daily_buyers
+from tessera.plans.retail.export_job import run_export_job
+from tessera.plans.retail.landing import EXPORT_COLUMNS, landed_lines
 from tessera.session import run_folder
 from tessera.sources.landed import LANDED_SCHEMAS
 from tessera.sources.tables import read_named
@@ -262,18 +268,12 @@ def retail_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def retail_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole retail run from raw CSV exports; one row per file with its lines, misfits and revenue."""
-    from tessera.plans.retail.export_job import run_export_job
-    from tessera.session import run_folder
-
     exports = read_named(spark, folder, "retail_exports")
     return run_export_job(spark, exports, _stores(spark, folder), _products(spark, folder), run_folder(spark, "retail-exports"), RULES_AS_OF)
 
 
 def distinct_buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Different customers per day, week, month, quarter and year, from each day's set of buyers, which is kept."""
-    from tessera.plans.retail.buyers import buyers_by_period, daily_buyers
-    from tessera.session import run_folder
-
     days = f"{run_folder(spark, 'daily-buyers')}/days"
     sinks.write_parquet(daily_buyers(_raw(spark, folder)), days)
     return buyers_by_period(spark.read.parquet(days))
@@ -281,10 +281,6 @@ def distinct_buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
 
 def changed_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches of 100 orders in which the latest versions of the CSV exports differ from the first ones."""
-    from tessera.operators import ranges
-    from tessera.plans.retail.landing import EXPORT_COLUMNS, landed_lines
-    from tessera.session import run_folder
-
     exports = read_named(spark, folder, "retail_exports")
     order = F.struct("exported_at", "export_id")
     ends = exports.groupBy("file_name").agg(F.min(order)["export_id"].alias("a"), F.max(order)["export_id"].alias("b"))
@@ -296,6 +292,17 @@ def changed_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.changed_ranges(spark.read.parquet(lines), "order_number", 100, list(EXPORT_COLUMNS))
 
 
+def store_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores in four groups of similar product mix; each group's units per product are written beside."""
+    out = run_folder(spark, "store-clusters")
+    sinks.write_parquet(assortments.product_mix(read_named(spark, folder, "weekly_store_sales")), f"{out}/mix")
+    mix = spark.read.parquet(f"{out}/mix")
+    sinks.write_parquet(assortments.store_clusters(mix, assortments.grouped_stores(mix)), f"{out}/stores")
+    stores = spark.read.parquet(f"{out}/stores")
+    sinks.write_parquet(assortments.group_assortments(mix, stores), f"{out}/assortments")
+    return stores
+
+
 def region_month_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue and profit per region with their change over time."""
     return T.region_month_trend(_lines(spark, folder), _stores(spark, folder))

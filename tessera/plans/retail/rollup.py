@@ -3,11 +3,11 @@
 A refresh streams the files that arrived since the last one. Sales are told
 apart by a digest of all their columns but the landing time, so a line that is
 delivered again, however late, counts once. Three tables live in the rollup's
-folder, each split by sale date:
+folder, each split by the month of sale:
 
-- ``keys``: the digests of all sales, by batch. A batch looks up its own days only.
+- ``keys``: the digests of all sales, by batch. A batch looks up the months of its own sales only.
 - ``additions``: what each batch adds per day and store.
-- ``daily_sales``: the published table. A batch rewrites the days it adds to.
+- ``daily_sales``: the published table. A batch rewrites the months it adds to, from the additions.
 
 Every write replaces exactly what the same batch wrote before. So a batch that
 stopped half-way is simply done again from the stream's checkpoint.
@@ -27,9 +27,9 @@ from tessera.streaming import run_batches
 SALE_COLUMNS = [
     "date", "order_number", "product_name", "sku_number", "quantity", "cost", "price", "store_key", "cust_key", "customer_name",
 ]
-KEYS_SCHEMA = "sale_key binary, sale_date date, batch long"
-ADDITIONS_SCHEMA = "store_key long, sales long, units long, revenue long, profit long, sale_date date, batch long"
-DAILY_SCHEMA = "store_key long, sales long, units long, revenue double, profit double, sale_date date"
+KEYS_SCHEMA = "sale_key binary, sale_month date, batch long"
+ADDITIONS_SCHEMA = "store_key long, sales long, units long, revenue long, profit long, sale_date date, sale_month date, batch long"
+DAILY_SCHEMA = "store_key long, sales long, units long, revenue double, profit double, sale_date date, sale_month date"
 
 
 def sale_key(raw: DataFrame) -> Column:
@@ -40,11 +40,11 @@ def sale_key(raw: DataFrame) -> Column:
 
 
 def sales_of(raw: DataFrame) -> DataFrame:
-    """Each sale of these lines once: key, day, store and exact amounts in cents."""
+    """Each sale of these lines once: key, day, month, store and exact amounts in cents."""
     lines = typed_lines(raw.withColumn("sale_key", sale_key(raw)), keep=["sale_key"])
     return lines.select(
         "sale_key", F.to_date("transaction_date").alias("sale_date"), "store_key", "quantity",
-        revenue().alias("revenue"), profit().alias("profit"),
+        revenue().alias("revenue"), profit().alias("profit"), F.trunc("transaction_date", "month").alias("sale_month"),
     ).dropDuplicates(["sale_key"])
 
 
@@ -54,32 +54,31 @@ def _replace(df: DataFrame, path: str, *partitions: str) -> None:
     spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
-def _in_days(table: DataFrame, days: list) -> DataFrame:
-    known = [d for d in days if d is not None]
-    return table.filter(F.col("sale_date").isin(known) | (F.lit(None in days) & F.col("sale_date").isNull()))
+def _in_months(table: DataFrame, months: list) -> DataFrame:
+    known = [m for m in months if m is not None]
+    return table.filter(F.col("sale_month").isin(known) | (F.lit(None in months) & F.col("sale_month").isNull()))
 
 
 def add_batch(lines: DataFrame, batch: int, folder: str) -> None:
     """Add one batch of landed lines to the rollup in ``folder``; doing it again changes nothing."""
     spark = lines.sparkSession
     fresh = sales_of(lines)
-    # One entry for each calendar day in the batch.
-    days = [r["sale_date"] for r in fresh.select("sale_date").distinct().collect()]
+    months = [r["sale_month"] for r in fresh.select("sale_month").distinct().collect()]  # of the calendar, so few
     if batch:
         known = spark.read.schema(KEYS_SCHEMA).parquet(f"{folder}/keys").filter(F.col("batch") < batch)
-        fresh = fresh.join(_in_days(known, days).select("sale_key"), "sale_key", "left_anti")
+        fresh = fresh.join(_in_months(known, months).select("sale_key"), "sale_key", "left_anti")
     fresh = fresh.withColumn("batch", F.lit(batch).cast("long"))
-    added = fresh.groupBy("sale_date", "batch", "store_key").agg(
+    added = fresh.groupBy("sale_month", "batch", "sale_date", "store_key").agg(
         F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
     )
-    _replace(fresh.select("sale_key", "sale_date", "batch"), f"{folder}/keys", "sale_date", "batch")
-    _replace(added, f"{folder}/additions", "sale_date", "batch")
+    _replace(fresh.select("sale_key", "sale_month", "batch"), f"{folder}/keys", "sale_month", "batch")
+    _replace(added, f"{folder}/additions", "sale_month", "batch")
     additions = spark.read.schema(ADDITIONS_SCHEMA).parquet(f"{folder}/additions").filter(F.col("batch") <= batch)
-    daily = _in_days(additions, days).groupBy("sale_date", "store_key").agg(
+    daily = _in_months(additions, months).groupBy("sale_month", "sale_date", "store_key").agg(
         F.sum("sales").alias("sales"), F.sum("units").alias("units"),
         double_from_cents(F.sum("revenue")).alias("revenue"), double_from_cents(F.sum("profit")).alias("profit"),
     )
-    _replace(daily, f"{folder}/daily_sales", "sale_date")
+    _replace(daily, f"{folder}/daily_sales", "sale_month")
 
 
 def refresh_daily_sales(spark: SparkSession, source: str, folder: str, schema: T.StructType | str,
