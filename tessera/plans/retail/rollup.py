@@ -5,7 +5,7 @@ apart by a digest of all their columns but the landing time, so a line that is
 delivered again, however late, counts once. Three tables live in the rollup's
 folder, each split by the month of sale:
 
-- ``keys``: the digests of all sales, by batch. A batch looks up the months of its own sales only.
+- ``sales``: each sale once with its digest, by batch. A batch looks up digests in the months of its own sales only.
 - ``additions``: what each batch adds per day and store.
 - ``daily_sales``: the published table. A batch rewrites the months it adds to, from the additions.
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions import double_from_cents
+from tessera.functions import double_from_cents, parse_timestamp
 from tessera.plans.retail.analytics import profit, revenue, typed_lines
 from tessera.streaming import run_batches
 
@@ -27,7 +27,9 @@ from tessera.streaming import run_batches
 SALE_COLUMNS = [
     "date", "order_number", "product_name", "sku_number", "quantity", "cost", "price", "store_key", "cust_key", "customer_name",
 ]
-KEYS_SCHEMA = "sale_key binary, sale_month date, batch long"
+SALES_SCHEMA = (
+    "sale_key binary, sale_date date, store_key long, quantity int, revenue long, profit long, sale_month date, batch long"
+)
 ADDITIONS_SCHEMA = "store_key long, sales long, units long, revenue long, profit long, sale_date date, sale_month date, batch long"
 DAILY_SCHEMA = "store_key long, sales long, units long, revenue double, profit double, sale_date date, sale_month date"
 
@@ -62,16 +64,17 @@ def _in_months(table: DataFrame, months: list) -> DataFrame:
 def add_batch(lines: DataFrame, batch: int, folder: str) -> None:
     """Add one batch of landed lines to the rollup in ``folder``; doing it again changes nothing."""
     spark = lines.sparkSession
-    fresh = sales_of(lines)
-    months = [r["sale_month"] for r in fresh.select("sale_month").distinct().collect()]  # of the calendar, so few
+    month = F.trunc(parse_timestamp("date"), "month").alias("month")
+    months = [r["month"] for r in lines.select(month).distinct().collect()]  # of the calendar, so few
+    fresh = sales_of(lines).withColumn("batch", F.lit(batch).cast("long"))
     if batch:
-        known = spark.read.schema(KEYS_SCHEMA).parquet(f"{folder}/keys").filter(F.col("batch") < batch)
+        known = spark.read.schema(SALES_SCHEMA).parquet(f"{folder}/sales").filter(F.col("batch") < batch)
         fresh = fresh.join(_in_months(known, months).select("sale_key"), "sale_key", "left_anti")
-    fresh = fresh.withColumn("batch", F.lit(batch).cast("long"))
-    added = fresh.groupBy("sale_month", "batch", "sale_date", "store_key").agg(
+    _replace(fresh, f"{folder}/sales", "sale_month", "batch")
+    written = spark.read.schema(SALES_SCHEMA).parquet(f"{folder}/sales").filter(F.col("batch") == batch)
+    added = written.groupBy("sale_month", "batch", "sale_date", "store_key").agg(
         F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")
     )
-    _replace(fresh.select("sale_key", "sale_month", "batch"), f"{folder}/keys", "sale_month", "batch")
     _replace(added, f"{folder}/additions", "sale_month", "batch")
     additions = spark.read.schema(ADDITIONS_SCHEMA).parquet(f"{folder}/additions").filter(F.col("batch") <= batch)
     daily = _in_months(additions, months).groupBy("sale_month", "sale_date", "store_key").agg(

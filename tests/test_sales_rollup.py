@@ -46,7 +46,7 @@ def test_waves_match_hand_worked_days(spark, scratch):
     assert {tuple(r) for r in found.collect()} == EXPECTED and found.count() == len(EXPECTED)
 
 
-@pytest.mark.parametrize("stops_at", ["keys", "additions", "daily_sales"])
+@pytest.mark.parametrize("stops_at", ["sales", "additions", "daily_sales"])
 def test_stop_in_mid_batch_loses_and_doubles_nothing(spark, scratch, monkeypatch, stops_at):
     land(spark, WAVES[0], f"{scratch}/in")
     rollup.refresh_daily_sales(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA)
