@@ -36,14 +36,31 @@ DROPPED = frozenset(
     "aside audio button canvas datalist dialog footer form head header iframe menu nav noscript object script select style "
     "svg template textarea video".split()
 )
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[\s_-])",
+#: Words that name what stands around an article in classes, ids and roles.
+AROUND = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|"
+    r"notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe",
     re.IGNORECASE,
 )
+#: Words that may stand beside them in such a name, as in ``site-footer``; any other makes it a name of its own.
+BESIDE = frozenset(
+    "area articles bar block bottom box buttons container content cookie form global inner left links list main mobile outer "
+    "page panel policy posts primary right secondary signup site slot stories top unit widget wrap wrapper".split()
+)
+FOREIGN = frozenset(("math", "svg"))
 ARTICLE = frozenset(("article", "main"))
 
 
+def names_surroundings(names: str) -> bool:
+    """Whether one of these class names, ids or roles stands, as a whole, for something around an article."""
+    for name in names.split():
+        words = [w for w in re.split(r"[_-]+", name) if w and not w.isdigit()]
+        around = [bool(AROUND.fullmatch(w)) for w in words]
+        if any(around) and all(a or w.lower() in BESIDE for a, w in zip(around, words)):
+            return True
+    return False
+
+
 @dataclass
 class Page:
     """``lines`` in page order, and for each whether it stands in an article."""
@@ -83,14 +100,15 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         named = tag not in ("html", "body", *ARTICLE) and any(
-            k in ("class", "id", "role") and v and DROPPED_NAMES.search(v) for k, v in attrs
+            k in ("class", "id", "role") and v and names_surroundings(v) for k, v in attrs
         )
         if tag in DROPPED or named:
             self.dropped, self.depth = tag, 1
         self.articles += tag in ARTICLE
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # a slash does not close an element in HTML
+        if tag not in FOREIGN:  # a slash does not close an element of HTML itself
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.dropped:
