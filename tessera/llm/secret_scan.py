@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONG_STRING = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]{0,40}[0-9])[A-Za-z0-9+/_=\-]{20,}"
+LONG_STRING = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]*+[0-9])[A-Za-z0-9+/_=\-]{20,}"
 ASSIGNED = (
     r"""(?i)(?:passwd|password|pwd|secret|token|api[_\-]?key|access[_\-]?key|credential)s?["']?\s{0,3}[=:]\s{0,3}["']?"""
     r"""([^\s"'<>,;]{8,})"""
@@ -87,14 +87,44 @@ def places(finding: str, text: str) -> Column:
     )
 
 
+def long_strings(texts: DataFrame) -> DataFrame:
+    """One row per long string of key characters: ``id``, ``path``, ``finding``, ``start``, ``before`` and ``after``.
+
+    Each text is searched once for the strings and once for the gaps between them. Places and neighbouring text follow
+    from those, so the time does not depend on how many strings a text holds.
+    """
+    cut = texts.select(
+        "id", "path", F.regexp_extract_all("text", F.lit(LONG_STRING), F.lit(0)).alias("keys"), F.split("text", LONG_STRING, -1).alias("gaps")
+    ).filter(F.size("keys") > 0)
+    sizes = F.zip_with(F.slice("gaps", F.lit(1), F.size("keys")), "keys", lambda gap, key: F.struct(F.length(gap).alias("gap"), F.length(key).alias("key")))
+    starts = F.aggregate(
+        sizes, F.struct(F.array().cast("array<bigint>").alias("starts"), F.lit(0).cast("bigint").alias("end")),
+        lambda so_far, size: F.struct(
+            F.array_append(so_far["starts"], so_far["end"] + size["gap"]).alias("starts"), (so_far["end"] + size["gap"] + size["key"]).alias("end")
+        ),
+        lambda done: done["starts"],
+    )
+    later = lambda column: F.slice(column, F.lit(2), F.size(column))
+    earlier = lambda column, by: F.concat(F.array(*[F.lit("")] * by), column)
+    # Two strings are at least as long as BEFORE, one as long as AFTER.
+    around = F.arrays_zip(
+        F.col("keys").alias("finding"), starts.alias("start"), earlier("keys", 2).alias("k2"), earlier("gaps", 1).alias("g1"),
+        earlier("keys", 1).alias("k1"), F.col("gaps").alias("g"), later("gaps").alias("next_gap"), later("keys").alias("next_key"),
+    )
+    return cut.select("id", "path", F.inline(around)).filter("finding is not null").select(
+        "id", "path", "finding", "start", F.right(F.concat("k2", "g1", "k1", "g"), F.lit(BEFORE)).alias("before"),
+        F.left(F.concat_ws("", "next_gap", "next_key"), F.lit(AFTER)).alias("after"),
+    )
+
+
 def candidates(docs: DataFrame, id_col: str, text_col: str, path: Column) -> DataFrame:
     """One row per place of a candidate in a document: ``id``, ``path``, ``finding``, ``start`` (characters before it)
     and the text right ``before`` and ``after`` it."""
     read = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), path.cast("string").alias("path"))
-    long_strings = F.regexp_extract_all("text", F.lit(LONG_STRING), F.lit(0))
     assigned = F.regexp_extract_all("text", F.lit(ASSIGNED), F.lit(1))
-    found = read.withColumn("findings", F.array_distinct(F.concat(long_strings, assigned))).filter(F.size("findings") > 0)
-    return (
+    others = F.filter(F.array_distinct(assigned), lambda value: ~value.rlike(f"^{LONG_STRING}$"))
+    found = read.withColumn("findings", others).filter(F.size("findings") > 0)
+    return long_strings(read).unionAll(
         found.withColumn("finding", F.explode("findings")).withColumn("start", F.explode(places("finding", "text").cast("array<bigint>")))
         .select(
             "id", "path", "finding", "start",
