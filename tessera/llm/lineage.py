@@ -12,11 +12,13 @@ from tessera.session import run_folder
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the folder in ``spark.checkpoint.dir``, so that a lost executor takes nothing with it.
 
-    A session without that setting, as on a single machine, gets a fresh temporary folder.
+    On a single machine a session without that setting gets a fresh temporary folder; on a cluster it is an error.
     """
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return df.checkpoint()
 

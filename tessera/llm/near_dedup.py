@@ -274,5 +274,6 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows without an id stay. Rows that repeat an id stay or go together.
     """
-    copies = near_copies(docs, id_col, text_col, percent).filter("not kept").select(F.col(id_col).alias("copy_id")).distinct()
-    return docs.join(copies, F.col(f"`{id_col}`") == F.col("copy_id"), "left_anti")
+    copy = next(c for c in ("copy_id", *(f"copy_id_{k}" for k in range(len(docs.columns)))) if c not in docs.columns)
+    copies = near_copies(docs, id_col, text_col, percent).filter("not kept").select(F.col(id_col).alias(copy)).distinct()
+    return docs.join(copies, F.col(f"`{id_col}`") == F.col(copy), "left_anti")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
+import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -245,3 +248,33 @@ def test_pipeline_stages_on_odd_rows(spark, scratch):
     assert cut[3].text == " ".join(texts[3].split()[:45]) and cut[3].n_chars == len(cut[3].text) and cut[2].text == texts[2]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
     assert {r.doc_id for r in packed.collect()} == {1, 2, 3, 5}
+
+
+def test_article_parts_with_names_of_their_own_stay():
+    html = (
+        b'<article><header class="site-header">Menu</header><h2 id="related-work">Related work</h2><h2 class="section-header">Part</h2>'
+        b'<p><svg class="icon"/>After a sign</p><div class="cookie-notice">Cookies</div><div class="nav_menu top">Links</div><p>End</p></article>'
+    )
+    assert html_text.read_page(html).lines == ["Related work", "Part", "After a sign", "End"]
+
+
+def test_places_and_surroundings_of_long_strings(spark):
+    """Every string here is made up."""
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randint(60, 80))) + "7" * rng.randint(1, 3)
+    keys = [key()[-rng.randint(20, 80):] for _ in range(40)] + ["no" * 40]
+    text = "é " + "".join(rng.choice(keys) + rng.choice([" ", "\n", ' is "', ", and then some more words that are long: "]) for _ in range(200))
+    found = secret_scan.candidates(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string"), "doc_id", "text", F.lit(None)).collect()
+    expected = [(m.start(), m[0]) for m in re.finditer(r"[a-z0-9]{20,}", text) if m[0] != keys[-1]]
+    assert sorted((r.start, r.finding) for r in found) == expected
+    for r in found:
+        assert r.before == text[max(0, r.start - 40) : r.start] and r.after == text[r.start + len(r.finding) :][:20]
+
+
+def test_many_long_strings_take_little_time(spark):
+    """Hashes of a made-up lock file."""
+    text = "\n".join(f"package-{k} sha256:{hashlib.sha256(str(k).encode()).hexdigest()}" for k in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    assert secret_scan.candidates(docs, "doc_id", "text", F.lit(None)).count() == 20_000
+    assert time.monotonic() - began < 30
