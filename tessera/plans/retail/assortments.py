@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def product_mix(sales: DataFrame) -> DataFrame:
@@ -17,6 +18,18 @@ def product_mix(sales: DataFrame) -> DataFrame:
     return units.join(totals, "store_key").select("store_key", "sku_number", "units", (F.col("units") / F.col("total")).alias("share"))
 
 
+def sparse_vector(entries: str, size: int) -> Column:
+    """A sparse vector from a column of (``place``, ``share``) entries in order of place.
+
+    Spark has no function for this, but it reads vectors from JSON.
+    """
+    parts = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), F.transform(entries, lambda e: e["place"].cast("int")).alias("indices"),
+        F.transform(entries, lambda e: e["share"]).alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), T.StructType([T.StructField("vector", VectorUDT())]))["vector"]
+
+
 def grouped_stores(mix: DataFrame, groups: int = 4, tries: int = 12) -> DataFrame:
     """``store_key`` and its ``cluster``, so that stores lie close to the mean mix of their cluster.
 
@@ -24,10 +37,8 @@ def grouped_stores(mix: DataFrame, groups: int = 4, tries: int = 12) -> DataFram
     with the least squared distance stays. A store's mix is a sparse vector, with one entry for each product it sells.
     """
     places = StringIndexer(inputCol="sku_number", outputCol="place", stringOrderType="alphabetAsc").fit(mix)
-    size = len(places.labels)
-    vector = F.udf(lambda entries: Vectors.sparse(size, [(int(e["place"]), e["share"]) for e in entries]), VectorUDT())
     stores = places.transform(mix).groupBy("store_key").agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("entries"))
-    features = stores.select("store_key", vector("entries").alias("features"))
+    features = stores.select("store_key", sparse_vector("entries", len(places.labels)).alias("features"))
     models = [KMeans(k=groups, seed=seed, maxIter=50, tol=1e-9).fit(features) for seed in range(tries)]
     best = min(models, key=lambda m: m.summary.trainingCost)
     return best.transform(features).select("store_key", F.col("prediction").alias("cluster"))
