@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera import sinks
 from tessera.operators import ranges
+from tessera.operators.dependencies import column_dependencies as find_dependencies
 from tessera.plans.retail import analytics as A
 from tessera.plans.retail import assortments
 from tessera.plans.retail import checks as C
@@ -292,6 +293,18 @@ def changed_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return ranges.changed_ranges(spark.read.parquet(lines), "order_number", 100, list(EXPORT_COLUMNS))
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the raw lines that determine others for at least 98% of lines.
+
+    The search reads the lines many times, so they are first spread over files that tasks can share out.
+    """
+    lines = f"{run_folder(spark, 'column-dependencies')}/lines"
+    spread = _raw(spark, folder).drop("ingested_at").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    sinks.write_parquet(spread, lines)
+    written = spark.read.parquet(lines)
+    return find_dependencies(written, written.columns)
+
+
 def store_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Stores in four groups of similar product mix; each group's units per product are written beside."""
     out = run_folder(spark, "store-clusters")
