@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera import sinks
-from tessera.plans.customers import access_log
+from tessera.plans.customers import access_log, anonymity, erasure
 from tessera.plans.customers import checks as C
 from tessera.plans.customers import core as K
 from tessera.plans.customers import privacy as P
@@ -305,3 +306,23 @@ def subject_access_report(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_folder(spark, 'subject-access')}/restricted/subject_access_report"
     sinks.write_parquet(P.subject_access_report(_requests(spark, folder), _flat(spark, folder)), out)
     return spark.read.parquet(out)
+
+
+ERASURE_PURPOSE = "marketing opt-out"
+
+
+def erasure_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole erasure run: publish both customer tables, then erase everyone who opted out; one row per request."""
+    run = run_folder(spark, "erasure")
+    suffix = run.rsplit("-", 1)[-1]
+    secure, reference = f"secure_customers_{suffix}", f"email_reference_{suffix}"
+    flat = _flat(spark, folder)
+    sinks.save_table(K.secure_customers(flat, AS_OF), secure, path=f"{run}/secure_customers")
+    sinks.save_table(K.email_reference(flat, AS_OF), reference, path=f"{run}/restricted/email_reference")
+    asked = _requests(spark, folder).filter(F.col("purpose") == ERASURE_PURPOSE).select("request_id", "email_hash")
+    return erasure.run_erasure(spark, asked, flat, secure, reference, f"{run}/restricted/erasure")
+
+
+def anonymized_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer counts in which every published combination of details stands for at least five people."""
+    return anonymity.anonymized_customers(spark, _flat(spark, folder), f"{run_folder(spark, 'anonymized-customers')}/restricted")

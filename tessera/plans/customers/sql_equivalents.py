@@ -230,3 +230,42 @@ FROM r, e WHERE asked >= oldest
 """,
     ["requested_at"],
 )
+
+ERASURE_REPORT_SQL = f"""
+WITH f AS (SELECT company_id, email, lower(trim(email, ' ')) AS address FROM ({FLAT})),
+r AS (SELECT request_id, email_hash FROM lookup_requests WHERE purpose = 'marketing opt-out'),
+named AS (SELECT DISTINCT r.request_id, f.address FROM r JOIN f ON sha256(f.email) = r.email_hash WHERE f.address <> '')
+SELECT r.request_id, r.email_hash, count(f.address) AS records_erased, count(DISTINCT f.company_id) AS companies
+FROM r LEFT JOIN named USING (request_id) LEFT JOIN f ON f.address = named.address
+GROUP BY r.request_id, r.email_hash
+"""
+
+
+def _published_levels(least: int) -> str:
+    """Levels 1 to 7 of ever less detail; each starts from the customers that the one before left unpublished."""
+    kept = {  # level: birth, place_of_birth, company_id and role as shown there
+        1: ("day", "place_of_birth", "company_id", "role"),
+        2: ("day[:4]", "place_of_birth", "company_id", "role"),
+        3: ("day[:3] || '0s'", "place_of_birth", "company_id", "role"),
+        4: ("day[:3] || '0s'", "NULL", "company_id", "role"),
+        5: ("day[:3] || '0s'", "NULL", "NULL", "role"),
+        6: ("day[:3] || '0s'", "NULL", "NULL", "NULL"),
+        7: ("NULL", "NULL", "NULL", "NULL"),
+    }
+    steps, shown = [], []
+    for level, values in kept.items():
+        keys = ", ".join(f"CAST({v} AS VARCHAR)" for v in values)
+        steps.append(f"g{level} AS (SELECT *, count(*) OVER (PARTITION BY {keys}) AS size FROM r{level - 1})")
+        steps.append(f"r{level} AS (SELECT * EXCLUDE size FROM g{level} WHERE size < {least})")
+        names = [f"CAST({v} AS VARCHAR) AS {n}" for v, n in zip(values, ("birth", "place_of_birth", "company_id", "role"))]
+        shown.append(
+            f"SELECT {level} AS level, {names[2]}, {names[0]}, {names[1]}, {names[3]}, count(*) AS customers "
+            f"FROM g{level} WHERE size >= {least} GROUP BY {keys}"
+        )
+    people = f"""
+p AS (SELECT DISTINCT * EXCLUDE company_name FROM ({FLAT})),
+r0 AS (SELECT company_id, place_of_birth, role, CAST({iso_date('date_of_birth')} AS VARCHAR) AS day FROM p)"""
+    return f"WITH {people}, {', '.join(steps)} {' UNION ALL '.join(shown)}"
+
+
+ANONYMIZED_CUSTOMERS_SQL = _published_levels(5)

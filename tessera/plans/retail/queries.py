@@ -24,6 +24,7 @@ from tessera.plans.retail import trends as T
 from tessera.plans.retail.buyers import buyers_by_period, daily_buyers
 from tessera.plans.retail.export_job import run_export_job
 from tessera.plans.retail.landing import EXPORT_COLUMNS, landed_lines
+from tessera.plans.retail.star import run_star_job
 from tessera.session import run_folder
 from tessera.sources.landed import LANDED_SCHEMAS
 from tessera.sources.tables import read_named
@@ -273,6 +274,11 @@ def retail_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_export_job(spark, exports, _stores(spark, folder), _products(spark, folder), run_folder(spark, "retail-exports"), RULES_AS_OF)
 
 
+def retail_star_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole modelling run from landed lines to a star schema; returns the fact table."""
+    return run_star_job(spark, _raw(spark, folder), _stores(spark, folder), _products(spark, folder), run_folder(spark, "retail-star"))
+
+
 def distinct_buyers_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Different customers per day, week, month, quarter and year, from each day's set of buyers, which is kept."""
     days = f"{run_folder(spark, 'daily-buyers')}/days"

@@ -287,3 +287,14 @@ SELECT store_region, trim(store_region, ' ') AS trimmed_region, CAST(count(*) AS
 FROM store_details WHERE store_region IS NULL OR trim(store_region, ' ') <> store_region
 GROUP BY store_region
 """
+
+SALES_FACTS_SQL = f"""
+WITH sale AS (SELECT DISTINCT * EXCLUDE ingested_at FROM txn_lines),
+l AS (SELECT *, trim(sku_number, ' ') AS sku, {cents('cost')} AS unit_cost, {cents('price')} AS unit_price FROM sale)
+SELECT ({sale_time()})::DATE AS sale_date, order_number,
+       CASE WHEN sku IN (SELECT trim(sku_number, ' ') FROM product_catalog) THEN sku ELSE 'unknown' END AS product_key,
+       CASE WHEN store_key IN (SELECT store_key FROM store_details) THEN store_key ELSE -1 END AS store_key,
+       cust_key, quantity, CAST(quantity * unit_price AS DOUBLE) AS revenue,
+       CAST(quantity * (unit_price - unit_cost) AS DOUBLE) AS profit
+FROM l
+"""

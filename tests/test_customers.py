@@ -34,6 +34,8 @@ CASES = [
     (Q.repeated_email_hashes, S.REPEATED_EMAIL_HASHES_SQL),
     (Q.customer_row_count_check, S.CUSTOMER_ROW_COUNT_CHECK_SQL),
     (Q.lookup_outcomes_by_purpose, S.LOOKUP_OUTCOMES_BY_PURPOSE_SQL),
+    (Q.erasure_job, S.ERASURE_REPORT_SQL),
+    (Q.anonymized_customers, S.ANONYMIZED_CUSTOMERS_SQL),
 ]
 
 

@@ -35,6 +35,7 @@ CASES = [
     (Q.landing_delay_profile, S.LANDING_DELAY_PROFILE_SQL),
     (Q.key_skew_report, S.KEY_SKEW_REPORT_SQL),
     (Q.region_label_check, S.REGION_LABEL_CHECK_SQL),
+    (Q.retail_star_job, S.SALES_FACTS_SQL),
     (Q.region_month_trend, TS.REGION_MONTH_TREND_SQL),
     (Q.customer_cohorts, TS.CUSTOMER_COHORTS_SQL),
     (Q.loss_leader_review, TS.LOSS_LEADER_REVIEW_SQL),
