@@ -82,12 +82,18 @@ def card(found: str, p: Permutation, back: bool) -> str | None:
     return refill(found, body + str(luhn_digit(body)))
 
 
+#: Country codes of one and two digits; all others have three.
+COUNTRY_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+
+
 def phone(found: str, p: Permutation, back: bool) -> str | None:
-    """Country code and punctuation stay; the last ten digits are permuted."""
+    """Country code and punctuation stay; the other digits, at most the last ten, are permuted."""
     digits = re.sub(r"\D", "", found)
     if not 10 <= len(digits) <= 15:
         return None
-    return refill(found, digits[:-10] + move_digits(digits[-10:], p, back))
+    code = COUNTRY_CODE.match(digits) if found.startswith("+") else None
+    kept = max(len(digits) - 10, code.end() if code else 0)
+    return refill(found, digits[:kept] + move_digits(digits[kept:], p, back))
 
 
 def address_v4(found: str, p: Permutation, back: bool) -> str | None:
@@ -134,35 +140,49 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # 1900-01-01 to 2099-1
 
 
 def date(found: str, p: Permutation, back: bool) -> str | None:
-    """yyyy-mm-dd or dd/mm/yyyy with -, / or . between; a real day from 1900 to 2099."""
+    """yyyy-mm-dd, dd/mm/yyyy or mm/dd/yyyy with -, / or . between; a real day from 1900 to 2099.
+
+    What can be read as dd/mm is. So a date that can only be mm/dd becomes one that can't be read as dd/mm either.
+    """
     a, mark, b, _, c = re.split(r"([-/.])", found)
+    month_first = len(a) == 2 and int(b) > 12
+    year, month, day = (a, b, c) if len(a) == 4 else (c, a, b) if month_first else (c, b, a)
     try:
-        day = dt.date(int(a), int(b), int(c)) if len(a) == 4 else dt.date(int(c), int(b), int(a))
+        place = dt.date(int(year), int(month), int(day)).toordinal() - FIRST_DAY
     except ValueError:
         return None
-    if not FIRST_DAY <= day.toordinal() < FIRST_DAY + DAYS:
+    if not 0 <= place < DAYS:
         return None
-    day = dt.date.fromordinal(FIRST_DAY + p.move(day.toordinal() - FIRST_DAY, DAYS, back))
-    return day.strftime(f"%Y{mark}%m{mark}%d" if len(a) == 4 else f"%d{mark}%m{mark}%Y")
+    place = p.move(place, DAYS, back)
+    while month_first and dt.date.fromordinal(FIRST_DAY + place).day <= 12:
+        place = p.move(place, DAYS, back)
+    form = ("%Y", "%m", "%d") if len(a) == 4 else ("%m", "%d", "%Y") if month_first else ("%d", "%m", "%Y")
+    return dt.date.fromordinal(FIRST_DAY + place).strftime(mark.join(form))
 
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: So many letters and digits are permuted as one number.
+NAME_PART = 48
 
 
 def mailbox(found: str, p: Permutation, back: bool) -> str:
     """The name before the @ keeps its length and which places hold letters, digits and marks; the domain stays."""
     name, _, domain = found.partition("@")
-    places = [(LETTERS if c.isascii() and c.isalpha() else "0123456789", c) for c in name if c.isascii() and c.isalnum()]
-    size, value = 1, 0
-    for alphabet, c in places:
-        value = value * len(alphabet) + alphabet.index(c.lower())
-        size *= len(alphabet)
-    value = p.move(value, size, back)
-    moved = []
-    for alphabet, c in reversed(places):
-        value, k = divmod(value, len(alphabet))
-        moved.append(alphabet[k].upper() if c.isupper() else alphabet[k])
-    return "".join(moved.pop() if c.isascii() and c.isalnum() else c for c in name) + "@" + domain
+    places = [(LETTERS if c.isalpha() else "0123456789", c) for c in name if c.isalnum()]
+    moved: list[str] = []
+    for start in range(0, len(places), NAME_PART):
+        part = places[start : start + NAME_PART]
+        size, value = 1, 0
+        for alphabet, c in part:
+            value = value * len(alphabet) + alphabet.index(c.lower())
+            size *= len(alphabet)
+        value, new = p.move(value, size, back), []
+        for alphabet, c in reversed(part):
+            value, k = divmod(value, len(alphabet))
+            new.append(alphabet[k].upper() if c.isupper() else alphabet[k])
+        moved += reversed(new)
+    left = iter(moved)
+    return "".join(next(left) if c.isalnum() else c for c in name) + "@" + domain
 
 
 @dataclass(frozen=True)
@@ -175,7 +195,7 @@ class Kind:
 
 
 KINDS = (
-    Kind("email", r"[A-Za-z0-9][A-Za-z0-9._%+\-]{0,63}@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+", mailbox),
+    Kind("email", r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+", mailbox),
     Kind("account", r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", account),
     Kind("address_v4", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", address_v4),
     Kind("date", r"(?<![\d\-/.])(?:\d{4}([\-/.])\d{2}\1\d{2}|\d{2}([\-/.])\d{2}\2\d{4})(?![\-/.]?\d)", date),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +50,15 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PSEUDONYM_KEY_CONF = "spark.tessera.pseudonymKey"
-TRIAL_KEY = "trial run, not for release"
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced under the key in ``spark.tessera.pseudonymKey``.
 
-    Without that setting a fixed trial key is used, whose pseudonyms anyone can reverse.
+    Without that setting each run draws a key that it keeps to itself: its pseudonyms link the documents of that run
+    alone, and nobody can reverse them.
     """
-    key = spark.conf.get(PSEUDONYM_KEY_CONF, TRIAL_KEY).encode()
+    key = (spark.conf.get(PSEUDONYM_KEY_CONF, None) or secrets.token_hex(32)).encode()
     return pseudonyms.pseudonymise(read_named(spark, folder, "documents"), key)
 
 

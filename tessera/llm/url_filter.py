@@ -24,6 +24,8 @@ ROUNDS = 10
 BLOCK_FROM = 0.5
 #: A host's place in a domain says less about it than a link does.
 DOMAIN_LINKS = 0.5
+#: Names such as co.uk and com.au, under which anyone can register a domain.
+SHARED_NAME = r"^(ac|co|com|edu|gob|gov|go|gouv|ltd|me|mil|ne|net|nom|or|org|plc|sch)[.][a-z]{2}$"
 #: No host has a longer name.
 HOST_CHARS = 253
 
@@ -54,12 +56,13 @@ def longest_rule(rules: Sequence[UrlRule]) -> tuple[Column, Column]:
     return F.coalesce(*names, none), F.coalesce(*verdicts, none)
 
 
-def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
+def host_edges(pages: DataFrame, hosts: DataFrame, shared: Sequence[str] = ()) -> DataFrame:
     """``source``, ``target`` and weight (``links``) of the edges between different hosts.
 
     Edges are links in the pages, each page counting once per host it links to, and steps between a host and every
     domain above it, both ways. Linked hosts and domains take part without pages of their own, so the hosts of one
-    domain are joined through it. A top-level name such as ``com`` joins nothing, as its hosts have nothing in common.
+    domain are joined through it. A top-level name such as ``com`` joins nothing, as its hosts have nothing in common; nor do
+    names such as ``co.uk`` and those in ``shared``, for hosting services that give each customer a name below their own.
     """
     linked = pages.select(
         F.col("host").alias("source"), F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))).alias("target")
@@ -72,7 +75,7 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     )
     steps = levels.filter("size(labels) > 2").select(
         F.explode(F.expr("transform(sequence(1, size(labels) - 2), k -> struct(levels[k - 1] as low, levels[k] as high))")).alias("step")
-    ).select("step.low", "step.high").distinct()
+    ).select("step.low", "step.high").filter(~F.col("high").rlike(SHARED_NAME) & ~F.col("high").isin(*shared)).distinct()
     up = steps.select(F.col("low").alias("source"), F.col("high").alias("target"), F.lit(DOMAIN_LINKS).alias("links"))
     down = steps.select(F.col("high").alias("source"), F.col("low").alias("target"), F.lit(DOMAIN_LINKS).alias("links"))
     return linked.unionAll(up).unionAll(down).groupBy("source", "target").agg(F.sum("links").alias("links"))
@@ -117,11 +120,11 @@ def spread(hosts: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping: fl
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_id", url_col: str = "url",
-               html_col: str = "html", block_from: float = BLOCK_FROM) -> DataFrame:
+               html_col: str = "html", block_from: float = BLOCK_FROM, shared: Sequence[str] = ()) -> DataFrame:
     """Per page: id, ``host``, ``path``, the ``rule`` that decides (else NULL), ``trust`` and ``distrust`` of its host,
     and ``verdict``: the rule's, else block where distrust exceeds trust by ``block_from``, else allow.
 
-    Seeds are each host's share of pages that rules allow or block. A URL that is NULL or has no :// has an empty host
+    Seeds are each host's share of pages that rules allow or block. Hosts below a name in ``shared`` are not related by it. A URL that is NULL or has no :// has an empty host
     and path and is allowed. Rows that repeat each get their row; an empty table gives none.
     """
     host, path = host_and_path("url")
@@ -136,7 +139,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], id_col: str = "page_i
             F.avg(F.when(F.col("ruled") == "block", 1.0).otherwise(0.0)).alias("bad"),
         )
     )
-    edges = checkpointed(host_edges(read.filter("host <> ''"), hosts))
+    edges = checkpointed(host_edges(read.filter("host <> ''"), hosts, shared))
     ranks = spread(hosts, edges)
     suspect = F.coalesce(F.col("distrust") - F.col("trust") >= block_from, F.lit(False))
     return judged.join(ranks, "host", "left").select(

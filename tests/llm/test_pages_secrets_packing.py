@@ -119,6 +119,14 @@ def test_hosts_of_one_domain_are_joined_without_pages_of_the_domain(spark):
     assert got == dict.fromkeys(range(9), "block") | dict.fromkeys((9, 10, 11), "allow")
 
 
+def test_hosts_below_a_shared_name_are_not_related(spark):
+    rules = [url_filter.UrlRule(f"bad{k}.{name}", "/", "block") for k in range(3) for name in ("co.uk", "pages.example")]
+    hosts = [r.host for r in rules] + ["innocent.co.uk", "www.innocent.co.uk", "innocent.pages.example", "www.bad1.co.uk"]
+    pages = spark.createDataFrame([(h, f"http://{h}/", "") for h in hosts], "page_id string, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, shared=["pages.example"]).collect()}
+    assert {h for h, v in got.items() if v == "allow"} == {"innocent.co.uk", "www.innocent.co.uk", "innocent.pages.example"}
+
+
 def made_up_findings(spark, seed: str):
     """Invented keys in assignments, and checksums and names elsewhere; none is a real credential."""
     key = F.sha2(F.concat(F.lit(seed), F.col("id")), 256)

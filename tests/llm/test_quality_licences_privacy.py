@@ -78,7 +78,7 @@ def test_licence_labels(spark):
 
 # Made-up personal data: documented test card and account numbers, 555 phone numbers, example hosts.
 PRIVATE = ["4111111111111111", "4111 1111 1111 1111", "+1 (212) 555-0143", "212-555-0143", "ann.lee7@mail.example.com", "10.20.30.40",
-           "1984-02-29", "31/12/1999", "078-05-1120", "GB82 WEST 1234 5698 7654 32"]
+           "1984-02-29", "31/12/1999", "03/25/2024", "+47 22 12 34 56", "+4722123456", "a" * 70 + ".b9@mail.example.com", "078-05-1120", "GB82 WEST 1234 5698 7654 32"]
 HARMLESS = ["4111111111111112", "1.2.3.999", "1985-02-29", "000-12-3456", "version 1.2.3", "GB82 WEST 1234 5698 7654 33", "12345"]
 
 
@@ -91,11 +91,27 @@ def test_pseudonyms_keep_the_format_link_equal_values_and_reverse():
         if "." not in value or "@" in value:
             assert re.sub(r"\d", "9", re.sub(r"[a-z]", "a", first)) == re.sub(r"\d", "9", re.sub(r"[a-z]", "a", value))
         assert change(first)[1], "a pseudonym is valid itself"
+        assert not value.startswith("+47") or first.startswith("+47"), "the country code stays"
         assert change(text, back=True)[0] == f"before {value} after {value}."
     for value in HARMLESS:
         assert change(f"see {value} here") == (f"see {value} here", [])
 
 
+def test_long_names_and_month_first_dates_change_throughout():
+    change = pseudonyms.Pseudonyms(b"k").change
+    name = change("a" * 500 + "@mail.example.com")[0].partition("@")[0]
+    assert len(name) == 500 and all(set(name[k : k + 20]) != {"a"} for k in range(0, 500, 20))
+    days = [f"{m:02}/{d}/2001" for m in range(1, 13) for d in range(13, 29)]
+    moved = [change(d)[0] for d in days]
+    assert len(set(moved)) == len(days) and all(int(d[3:5]) > 12 for d in moved)
+    assert [change(d, back=True)[0] for d in moved] == days
+
+
+def test_text_without_spaces_takes_time_in_proportion():
+    text = "a1b2c3.d" * 200_000
+    assert pseudonyms.Pseudonyms(b"k").change(text) == (text, [])
+
+
 @given(st.integers(2, 10**6), st.data())
 def test_permutation_reverses_for_any_size(size, data):
     p = pseudonyms.Permutation(b"k", "kind")
