@@ -17,6 +17,7 @@ from tessera.plans.customers import access_log, anonymity, erasure
 from tessera.plans.customers import checks as C
 from tessera.plans.customers import core as K
 from tessera.plans.customers import privacy as P
+from tessera.plans.customers import people
 from tessera.session import run_folder
 from tessera.sources.tables import read_named
 
@@ -326,3 +327,8 @@ def erasure_job(spark: SparkSession, folder: str) -> DataFrame:
 def anonymized_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customer counts in which every published combination of details stands for at least five people."""
     return anonymity.anonymized_customers(spark, _flat(spark, folder), f"{run_folder(spark, 'anonymized-customers')}/restricted")
+
+
+def person_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer record with the person it belongs to, in restricted storage."""
+    return people.person_index(spark, _flat(spark, folder), f"{run_folder(spark, 'person-index')}/restricted")
