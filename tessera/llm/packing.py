@@ -141,6 +141,10 @@ def powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
     return out
 
 
+#: Byte-level vocabularies spell bytes that are no visible Latin-1 character with letters from U+0100 on.
+BYTE_LETTERS = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+
+
 def is_clean(word: str) -> bool:
     """Small letters only, in composed form."""
     return word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word)
@@ -155,16 +159,13 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str, most_words: int = 400_000):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         #: for words that cleaning and splitting leave as they are
-        self.bare = Tokenizer.from_file(path)
-        self.bare.encode_special_tokens = True
-        self.bare.normalizer = normalizers.Sequence([])
-        self.bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
         self.most_words = most_words
         self.known: dict[bytes, bytes] = {}
 
@@ -175,13 +176,17 @@ class WordTokenizer:
         stopped = [w for w in new if w[-1] in b".," and w[:-1].isalnum()]
         new.difference_update(stopped)
         new.update({w[:-1] for w in stopped} | {w[-1:] for w in stopped})
-        bare, other = [], []
+        tokenize = self.model.tokenize
+        other = []
         for word in new - self.known.keys():
             text = word.decode()
-            (bare if word.isalpha() or is_clean(text) else other).append(text)
-        for tokenizer, texts in ((self.bare, bare), (self.tokenizer, other)):
-            for text, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                self.known[text.encode()] = array("I", e.ids).tobytes()
+            if word.isalpha() or is_clean(text):
+                spelt = text if word.isascii() else word.decode("latin-1").translate(BYTE_LETTERS)
+                self.known[word] = array("I", [t.id for t in tokenize(spelt)]).tobytes()
+            else:
+                other.append(text)
+        for text, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[text.encode()] = array("I", e.ids).tobytes()
         for word in stopped:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
 

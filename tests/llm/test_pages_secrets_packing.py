@@ -202,6 +202,14 @@ def test_words_tokenize_as_their_text(texts):
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no vocabulary file")
+def test_words_in_letters_of_any_script_have_the_ids_of_the_vocabulary():
+    small = [c for c in map(chr, range(0x20000)) if c.isalpha() and c.islower()]
+    words = ["".join(small[k : k + 3]) for k in range(0, len(small), 3)]
+    tokenizer = packing.WordTokenizer(TOKENIZER)
+    expected = [tokenizer.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokenizer.encode([w.encode() for w in words])] == expected
+
+
 def test_packed_documents_can_be_put_together_again(spark):
     rng = random.Random(2)
     texts = {k: " ".join("".join(rng.choices("abcdef", k=4)) for _ in range(rng.randint(1, 900))) for k in range(60)}
