product_pairs: shuffle retail lines once, into one set of SKUs per order

Symptom: product_pairs moved far more data between tasks than it read from its table.
Evidence: On 1.9 million lines (70 MB) it wrote 98 MB of shuffle data and read 135 MB; every order and SKU was shuffled once to drop repeats and again to join each order with itself.
Fix: Lines are grouped into one set of SKUs per order, and pairs are made inside the set, so the second shuffle and the self-join are gone.
Effect: at 1 GB of input CPU 517 -> 350 s, shuffle 0.64 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 170 MB; at 6 GB of input CPU 1784 -> 1358 s, shuffle 4.59 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 423 -> 461 s, shuffle 0.64 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 436 -> 170 MB.

@@ -77,16 +77,18 @@ def loss_leader_review(lines: DataFrame) -> DataFrame:
 def product_pairs(lines: DataFrame) -> DataFrame:
     """SKUs bought in the same order, with how often, and how much more often than by chance (``lift``).
 
-    Pairs are made within single orders only, and partial sums per pair leave each task.
+    Lines are shuffled once, into one set of SKUs per order. Pairs are made within these sets, and partial sums per pair
+    leave each task.
     """
-    baskets = lines.filter("order_number is not null and sku_number is not null").select("order_number", "sku_number").distinct()
-    per_sku = baskets.groupBy("sku_number").agg(F.count("*").alias("orders"))
-    total = baskets.select("order_number").distinct().agg(F.count("*")).scalar()
-    one, other = (baskets.select("order_number", F.col("sku_number").alias(s)) for s in ("sku_a", "sku_b"))
-    together = one.join(other, "order_number").filter("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(
+    sold = lines.filter("order_number is not null and sku_number is not null")
+    total = sold.select("order_number").distinct().agg(F.count("*")).scalar()
+    baskets = sold.groupBy("order_number").agg(F.collect_set("sku_number").alias("skus"))
+    one = baskets.select("skus", F.explode("skus").alias("sku_a"))
+    per_sku = one.groupBy("sku_a").agg(F.count("*").alias("orders"))
+    together = one.select("sku_a", F.explode("skus").alias("sku_b")).filter("sku_a < sku_b").groupBy("sku_a", "sku_b").agg(
         F.count("*").alias("orders_together")
     )
     for s in "ab":
-        together = together.join(per_sku.select(F.col("sku_number").alias(f"sku_{s}"), F.col("orders").alias(f"orders_{s}")), f"sku_{s}")
+        together = together.join(per_sku.select(F.col("sku_a").alias(f"sku_{s}"), F.col("orders").alias(f"orders_{s}")), f"sku_{s}")
     lift = F.col("orders_together") * total / (F.col("orders_a") * F.col("orders_b"))
     return together.select("sku_a", "sku_b", "orders_together", "orders_a", "orders_b", lift.cast("double").alias("lift"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -28,6 +29,7 @@ from tessera.operators.quality import compare_runs, null_profile, rule_counts
 from tessera.plans.customers import core as K
 from tessera.plans.retail import analytics as A
 from tessera.plans.retail import queries as RQ
+from tessera.plans.retail.trends import product_pairs
 
 LINE_COLUMNS = (
     "date string, order_number bigint, product_name string, sku_number string, quantity int, cost double, "
@@ -309,3 +311,17 @@ def test_round_ratio_matches_exact_fractions(spark):
             continue
         assert r["r"] == half_away(Fraction(r["n"], r["d"])), (r["n"], r["d"], r["r"])
         assert r["p"] == half_away(Fraction(r["n"] * 100, r["d"])), (r["n"], r["d"], r["p"])
+
+
+def test_product_pairs_known_answer_from_one_shuffle_by_order(spark):
+    # made-up orders: a repeated line, lines without an order or SKU, an order of one SKU, SKUs that differ in case or are empty
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "a"), (2, "b"), (2, "B"), (3, "a"), (4, None), (None, "a"), (None, "b"), (5, ""), (5, "b")]
+    lines = spark.createDataFrame(rows, "order_number long, sku_number string")
+    pairs = product_pairs(lines)
+    assert sorted(tuple(r) for r in pairs.collect()) == [
+        ("", "b", 1, 1, 3, 4 / 3), ("B", "a", 1, 1, 3, 4 / 3), ("B", "b", 1, 1, 3, 4 / 3), ("a", "b", 2, 3, 3, 8 / 9),
+    ]
+    assert product_pairs(lines.limit(0)).collect() == []
+    plan = _plan(pairs)
+    assert "Join [order_number" not in plan and "hashpartitioning(order_number#" in plan
+    assert not re.search(r"hashpartitioning\(order_number#\d+L?, sku_number", plan)
