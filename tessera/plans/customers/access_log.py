access_log_job: let each monthly run read its own requests and the addresses asked for

Symptom: access_log_job read all requests and all customer addresses again, twice for every month it served.
Evidence: 24 runs over 16,000 requests and 124,000 addresses read 6,234,647 rows and wrote 257 MB of shuffle data; each run also hashed every address anew and read the whole log twice.
Fix: Requests are split by month once and addresses that nobody asks for are left out once; a run takes its outcomes from the addresses it has found and looks only at the months of the log that can matter.
Effect: at 1 GB of input CPU 803 -> 472 s, shuffle 2.63 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 0.43 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 71 -> 42 MB; at 6 GB of input CPU 2301 -> 663 s, shuffle 30.82 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 18.36 -> 2.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 118 -> 187 MB; with hot keys, at 1 GB of input CPU 916 -> 495 s, shuffle 2.63 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 0.43 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 71 -> 42 MB.

@@ -42,6 +42,14 @@ def months_of(requests: DataFrame) -> list[dt.date]:
     return months
 
 
+def split_by_month(requests: DataFrame, path: str) -> DataFrame:
+    """Write requests to ``path``, split by their calendar month (UTC) as ``run_month``, so that a run can read its own alone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86400).cast("int"))
+    by_month = requests.withColumn("run_month", F.trunc(day, "month"))
+    by_month.hint("rebalance", F.col("run_month")).write.partitionBy("run_month").parquet(path)
+    return requests.sparkSession.read.schema(by_month.schema).parquet(path)
+
+
 def _replace_month(spark: SparkSession, log: str, month: dt.date, rows: DataFrame) -> None:
     spark.sql(
         f"INSERT OVERWRITE TABLE {log} PARTITION (run_month = DATE'{month}') SELECT {', '.join(LOG_COLUMNS)} FROM {{rows}}", rows=rows
@@ -50,7 +58,8 @@ def _replace_month(spark: SparkSession, log: str, month: dt.date, rows: DataFram
 
 def delete_expired(spark: SparkSession, log: str, limit: dt.datetime) -> None:
     """Delete all entries requested before ``limit`` from the log."""
-    held = [r["run_month"] for r in spark.table(log).select("run_month").distinct().collect()]  # one for each month
+    old = spark.table(log).filter(F.col("run_month") <= F.lit(limit.date()))
+    held = [r["run_month"] for r in old.select("run_month").distinct().collect()]  # one for each month
     for month in held:
         if _midnight(next_month(month)) <= limit:
             spark.sql(f"ALTER TABLE {log} DROP IF EXISTS PARTITION (run_month = DATE'{month}')")
@@ -66,16 +75,17 @@ def serve_month(spark: SparkSession, month: dt.date, requests: DataFrame, refere
                 days: int = RETENTION_DAYS) -> None:
     """Answer the requests of the month that starts at ``month``, log them, and delete expired entries.
 
-    ``reference`` maps hashes to addresses (``email_hash``, ``original_email``). Found addresses are written below
-    ``restricted`` alone. Entries older than ``days`` at the end of the latest month in the log are deleted. Repeating a
-    run changes nothing.
+    ``reference`` maps hashes to addresses (``email_hash``, ``original_email``). It is read once: found addresses are
+    written below ``restricted`` alone, and the log's outcomes follow from these. Entries older than ``days`` at the end of
+    the latest month in the log are deleted. Repeating a run changes nothing.
     """
     columns = ", ".join(f"{name} {kind}" for name, kind in LOG_COLUMNS.items())
     spark.sql(f"CREATE TABLE IF NOT EXISTS {log} ({columns}, run_month date) USING parquet PARTITIONED BY (run_month)")
     at = F.col("requested_at")
     asked = requests.filter((at >= timestamp_literal(_midnight(month))) & (at < timestamp_literal(_midnight(next_month(month)))))
-    K.lookup_by_hash(reference, asked).write.mode("overwrite").parquet(f"{restricted}/run_month={month}")
-    audited = K.audit_lookups(asked, reference.select(F.col("original_email").alias("email")), keep=["purpose"])
-    _replace_month(spark, log, month, audited)
-    latest = spark.table(log).agg(F.max("run_month")).first()[0] or month
-    delete_expired(spark, log, _midnight(next_month(max(latest, month))) - dt.timedelta(days=days))
+    answers = K.lookup_by_hash(reference, asked)
+    answers.write.mode("overwrite").parquet(f"{restricted}/run_month={month}")
+    found = spark.read.schema(answers.schema).parquet(f"{restricted}/run_month={month}")
+    _replace_month(spark, log, month, K.audit_lookups(asked, found.select(F.col("original_email").alias("email")), keep=["purpose"]))
+    latest = spark.table(log).filter(F.col("run_month") > F.lit(month)).agg(F.max("run_month")).first()[0] or month
+    delete_expired(spark, log, _midnight(next_month(latest)) - dt.timedelta(days=days))

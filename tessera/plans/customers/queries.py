@@ -101,8 +101,13 @@ def access_log_job(spark: SparkSession, folder: str) -> DataFrame:
     reference = f"{run}/restricted/email_reference"
     sinks.write_parquet(K.email_reference(_flat(spark, folder), AS_OF), reference)
     requests = _requests(spark, folder)
+    # Addresses that no request asks for are left out once, not again in every run.
+    asked = f"{run}/restricted/asked"
+    sinks.write_parquet(K.lookup_by_hash(spark.read.parquet(reference), requests), asked)
+    addresses, by_month = spark.read.parquet(asked), access_log.split_by_month(requests, f"{run}/requests")
     for month in access_log.months_of(requests):
-        access_log.serve_month(spark, month, requests, spark.read.parquet(reference), log, f"{run}/restricted/found")
+        own = by_month.filter(F.col("run_month") == F.lit(month))
+        access_log.serve_month(spark, month, own, addresses, log, f"{run}/restricted/found")
     return spark.table(log).select("request_id", "run_month", "requester", "requested_at", "email_hash", "purpose", "outcome")
 
 

@@ -51,3 +51,32 @@ def test_months_append_expire_and_repeat(run):
     assert run(4) == {3: "invalid", 4: "not_found"}  # 90 days before May start on 1 February
     assert run(5) == {5: "found", 6: "found"}
     assert run(5) == {5: "found", 6: "found"} and run(2) == {5: "found", 6: "found"}
+
+
+def test_outcomes_need_only_the_addresses_found(run, monkeypatch):
+    audit, given = L.K.audit_lookups, []
+
+    def counted(requests, flat, keep):
+        given.append(flat.count())
+        return audit(requests, flat, keep)
+
+    monkeypatch.setattr(L.K, "audit_lookups", counted)
+    assert run(1) == {1: "found", 2: "invalid"} and run(2)[4] == "not_found"
+    assert given == [1, 0]
+
+
+def test_requests_split_by_month_in_utc(spark, scratch):
+    # made-up requests around the turn of a month; one comes twice, one has no time
+    times = ["2024-01-31T23:59:59.999999Z", "2024-02-01T00:00:00Z", "2024-02-01T00:00:00Z", None, "1969-12-31T23:59:59.5Z"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)] + [(0, times[0])], "request_id long, t string")
+    requests = rows.selectExpr("request_id", "cast(t as timestamp) as requested_at")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        split = L.split_by_month(requests, f"{scratch}/requests")
+        found = {m: sorted(r.request_id for r in split.filter(f"run_month <=> {m}").collect())
+                 for m in ("date'2024-01-01'", "date'2024-02-01'", "date'1969-12-01'", "null")}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [*found.values()] == [[0, 0], [1, 2], [4], [3]]
+    january = spark.read.parquet(f"{scratch}/requests/run_month=2024-01-01")
+    assert sorted(r.request_id for r in january.collect()) == [0, 0]
