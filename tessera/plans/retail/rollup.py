@@ -64,10 +64,10 @@ def _in_months(table: DataFrame, months: list) -> DataFrame:
 def add_batch(lines: DataFrame, batch: int, folder: str) -> None:
     """Add one batch of landed lines to the rollup in ``folder``; doing it again changes nothing."""
     spark = lines.sparkSession
-    month = F.trunc(parse_timestamp("date"), "month").alias("month")
-    months = [r["month"] for r in lines.select(month).distinct().collect()]  # of the calendar, so few
     fresh = sales_of(lines).withColumn("batch", F.lit(batch).cast("long"))
-    if batch:
+    if batch:  # the first one has no earlier months to look at, so its lines are read once
+        month = F.trunc(parse_timestamp("date"), "month").alias("month")
+        months = [r["month"] for r in lines.select(month).distinct().collect()]  # of the calendar, so few
         known = spark.read.schema(SALES_SCHEMA).parquet(f"{folder}/sales").filter(F.col("batch") < batch)
         fresh = fresh.join(_in_months(known, months).select("sale_key"), "sale_key", "left_anti")
     _replace(fresh, f"{folder}/sales", "sale_month", "batch")
@@ -77,7 +77,8 @@ def add_batch(lines: DataFrame, batch: int, folder: str) -> None:
     )
     _replace(added, f"{folder}/additions", "sale_month", "batch")
     additions = spark.read.schema(ADDITIONS_SCHEMA).parquet(f"{folder}/additions").filter(F.col("batch") <= batch)
-    daily = _in_months(additions, months).groupBy("sale_month", "sale_date", "store_key").agg(
+    changed = _in_months(additions, months) if batch else additions
+    daily = changed.groupBy("sale_month", "sale_date", "store_key").agg(
         F.sum("sales").alias("sales"), F.sum("units").alias("units"),
         double_from_cents(F.sum("revenue")).alias("revenue"), double_from_cents(F.sum("profit")).alias("profit"),
     )

@@ -64,3 +64,18 @@ def test_stop_in_mid_batch_loses_and_doubles_nothing(spark, scratch, monkeypatch
             rollup.refresh_daily_sales(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA)
     found = rollup.refresh_daily_sales(spark, f"{scratch}/in", f"{scratch}/out", SCHEMA)
     assert {tuple(r) for r in found.collect()} == EXPECTED and found.count() == len(EXPECTED)
+
+
+def test_first_batch_reads_its_lines_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(WAVES[0], 2).map(counted), SCHEMA)
+    rollup.add_batch(lines, 0, f"{scratch}/out")
+    assert read.value == len(WAVES[0])
+    assert {tuple(r) for r in rollup.daily_sales(spark, f"{scratch}/out").collect()} == {
+        (None, 1, 1, 1, 2.5, 1.5), (dt.date(2023, 1, 1), 1, 2, 2, 5.0, 3.0), (dt.date(2023, 1, 2), 1, 2, 1, 0.0, -1.0),
+    }
